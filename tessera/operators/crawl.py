@@ -14,7 +14,7 @@ from tessera.operators.payloads import json_int32, json_string, latest_payloads,
 
 
 def _success():
-    return (F.col("status") == 200) & F.col("payload").isNotNull()
+    return F.coalesce((F.col("status") == 200) & F.col("payload").isNotNull(), F.lit(False))
 
 
 def url_ids(fetches: DataFrame) -> DataFrame:

@@ -46,6 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        if path:
+            spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
     return path.rstrip("/")
