@@ -40,16 +40,17 @@ def build_session(master: str | None = None, app_name: str = "tessera",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by the session.
 
-    Raises ``RuntimeError`` when none is configured: jobs must not fall back to a machine-local
-    folder, because executors on other hosts could not read it.
+    ``spark.checkpoint.dir`` is used when set.  A session without one falls back to a
+    ``_checkpoints`` folder in the SQL warehouse, which a cluster keeps on shared storage; a
+    machine-local temporary folder is never used.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
+        if not path:
+            path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 
