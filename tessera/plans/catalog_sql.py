@@ -262,3 +262,13 @@ SELECT url_id, reason IS NULL AS valid, reason,
   CASE WHEN reason IS NULL THEN CAST(COALESCE(json_array_length(j, '$.stats'), 0) AS INTEGER) END AS metrics,
   CASE WHEN reason IS NULL THEN CAST(COALESCE(json_array_length(j, '$.abilities'), 0) AS INTEGER) END AS traits
 FROM r"""
+
+CATALOG_RUN_UPSERT_SQL = SELECTED_CTE + "\nSELECT url_id, fetch_id, crawl_run, fetched_at, payload FROM selected"
+
+CATALOG_INGEST_SQL = PARSED_CTE + """
+SELECT 'entity_id_not_null' AS "check", COUNT(*) FILTER (WHERE entity_id IS NULL) AS violations FROM entity_table
+UNION ALL SELECT 'category_keys_not_null', COUNT(*) FILTER (WHERE entity_id IS NULL OR category IS NULL) FROM category_table
+UNION ALL SELECT 'category_entity_exists', COUNT(*) FROM (SELECT DISTINCT entity_id FROM category_table) c
+  WHERE entity_id IS NULL OR entity_id NOT IN (SELECT entity_id FROM entity_table WHERE entity_id IS NOT NULL)
+UNION ALL SELECT 'metric_count_is_6', COUNT(*) FROM (SELECT entity_id FROM metric_table GROUP BY entity_id HAVING COUNT(*) <> 6)"""
+CATALOG_INGEST_SQL = "SELECT \"check\", violations, violations = 0 AS passed FROM (" + CATALOG_INGEST_SQL + "\n)"

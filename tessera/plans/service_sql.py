@@ -169,3 +169,13 @@ SELECT seq, model AS model_name, model_version,
        CAST(len(output) AS INTEGER) AS num_entities, CAST(length(input_text) AS INTEGER) AS input_length,
        'prediction' AS event
 FROM hv2"""
+
+HISTORY_APPEND_SQL = REQUESTS_CTE + """
+SELECT (SELECT COALESCE(MAX(seq), 0) FROM prediction_history) + row_number() OVER (ORDER BY ts, request_id) AS seq,
+       CAST((SELECT COALESCE(MAX(seq), 0) FROM prediction_history) + row_number() OVER (ORDER BY ts, request_id) AS VARCHAR) AS id,
+       request_id, stripped AS input_text, model, ts
+FROM v WHERE outcome = 'ok'"""
+
+REQUEST_RATE_STREAM_SQL = REQUESTS_CTE + """
+SELECT model, to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600) AS window_start, COUNT(*) AS requests
+FROM v WHERE outcome = 'ok' GROUP BY ALL"""

@@ -1,7 +1,8 @@
-"""Shared fixtures: one local Spark session and the folder of test tables.
+"""Shared fixtures: one local Spark session and the folders of test tables.
 
-``TEST_DATA_DIR`` names the folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1``; it has no
-default.  Scratch output goes to a fresh folder per test session.
+``TEST_DATA_DIR`` names the folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` (and ``odd``, a
+small copy with nulls, repeated rows and repeated keys); it has no default.  Scratch output goes
+to a fresh folder per test session.
 """
 
 from __future__ import annotations
@@ -42,5 +43,4 @@ def sf001():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")
