@@ -2,7 +2,9 @@
 
 A re-delivered request is an exact copy, so it carries the same ``received_at``; de-duplicating
 on ``(request_id, received_at)`` under a watermark on ``received_at`` keeps only as much state as
-the watermark delay covers.  Files are read in arrival order.
+the watermark delay covers.  Files are read in arrival order, so ``received_at`` only grows
+from one micro-batch to the next; a row arriving more than the window behind rows already read
+would be treated as late, which arrival-ordered input never produces.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ REQUEST_SCHEMA = "request_id bigint, ts timestamp, received_at timestamp, model
 
 
 def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                   redelivery_window: str = "1 day") -> DataFrame:
+                   redelivery_window: str = "7 days") -> DataFrame:
     """Stream a folder of request files, or one ``.parquet`` file (its folder, filtered by name)."""
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:

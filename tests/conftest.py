@@ -30,7 +30,8 @@ def scratch():
 @pytest.fixture(scope="session")
 def spark(scratch):
     session = build_session("local[4]", app_name="tessera-tests", shuffle_partitions=8,
-                            checkpoint_dir=os.path.join(scratch, "checkpoints"))
+                            checkpoint_dir=os.path.join(scratch, "checkpoints"),
+                            warehouse_dir=os.path.join(scratch, "warehouse"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
