@@ -16,15 +16,22 @@ given text, sorted by start, without overlaps).  Three kinds are provided:
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.spans import SPANS_TYPE, pattern_spans
 from tessera.operators.sizing import broadcast_if_small
 
+# Code of this module runs inside Python tasks; ship it with the task so that executors
+# need not have the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Punctuation that may trail a name in running text and is not part of it.
 _TRAILING = r"[.,;:!?]+$"
 # Runs of non-space and of space characters, which together cover a text.
