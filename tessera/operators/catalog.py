@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import display_label
 from tessera.operators.approx import approx_distinct_by
 from tessera.operators.payloads import trait_table
+from tessera.operators.rollups import has_key
 from tessera.operators.topk import top_k
 
 
@@ -51,7 +52,8 @@ def above_average_multi_category(rollup: DataFrame) -> DataFrame:
 
 def above_average_leaders(rollup: DataFrame, k: int = 15) -> DataFrame:
     """The k question-1 entities with the highest totals, ties by id, with name and label."""
-    q1 = above_average_multi_category(rollup).join(rollup.select("entity_id", "name"), "entity_id")
+    mean = rollup.agg(F.avg(F.col("metric_total").cast("double"))).scalar()
+    q1 = rollup.where((F.col("category_count") > 1) & (F.col("metric_total") > mean))
     best = top_k(q1, [F.col("metric_total").desc(), F.col("entity_id").asc()], k)
     return best.select("rank", "entity_id", "name", display_label(F.col("name")).alias("label"),
                        "metric_total", "category_count")
@@ -59,29 +61,33 @@ def above_average_leaders(rollup: DataFrame, k: int = 15) -> DataFrame:
 
 def trait_holders(parsed: DataFrame) -> DataFrame:
     """Distinct holders and rows per non-null trait name (exact)."""
-    traits = trait_table(parsed).where(F.col("entity_id").isNotNull() & F.col("trait").isNotNull())
-    per_holder = traits.groupBy("trait", "entity_id").agg(F.count(F.lit(1)).alias("n"))
+    per_holder = (trait_table(parsed).groupBy("trait", "entity_id")
+                  .agg(F.count(F.lit(1)).alias("n"), has_key("trait", "entity_id"))
+                  .where("_keyed"))
     return per_holder.groupBy("trait").agg(F.count(F.lit(1)).alias("holders"),
                                            F.sum("n").alias("rows"))
 
 
 def approx_trait_holders(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct holders per trait from a HyperLogLog++ sketch, exact under 100."""
-    traits = trait_table(parsed).where(F.col("entity_id").isNotNull() & F.col("trait").isNotNull())
-    return approx_distinct_by(traits, ["trait"], "entity_id", "holders", rsd=rsd)
+    traits = trait_table(parsed)
+    estimates = approx_distinct_by(traits, ["trait"], "entity_id", "holders", rsd=rsd)
+    # Rows without an entity id are ignored: a trait held only by such rows has no holder.
+    return estimates.where(F.col("trait").isNotNull() & (F.col("holders") > 0))
 
 
 def trait_sets(parsed: DataFrame) -> DataFrame:
     """Per entity: category count and its distinct non-null trait names."""
     names = F.filter(F.transform("traits", lambda t: t["name"]), lambda n: n.isNotNull())
-    per_record = parsed.where(F.col("entity_id").isNotNull()).select(
+    per_record = parsed.select(
         "entity_id",
         F.when(F.col("categories").isNotNull(),
                F.size(F.filter("categories", lambda c: c.isNotNull()))).otherwise(0).alias("cats"),
         F.coalesce(names, F.array().cast("array<string>")).alias("names"))
     return per_record.groupBy("entity_id").agg(
         F.sum("cats").alias("category_count"),
-        F.array_distinct(F.flatten(F.collect_list("names"))).alias("traits"))
+        F.array_distinct(F.flatten(F.collect_list("names"))).alias("traits"),
+        has_key("entity_id")).where("_keyed").drop("_keyed")
 
 
 def trait_category_profile(parsed: DataFrame) -> DataFrame:
@@ -109,12 +115,13 @@ def exclusive_trait_popularity(parsed: DataFrame, k: int = 15) -> DataFrame:
                        "holders")
 
 
-def entity_profile(rollup: DataFrame) -> DataFrame:
+def entity_profile(rollup: DataFrame, with_name: bool = False) -> DataFrame:
     """Per entity: category count, trait count and metric total, zero when missing."""
     return rollup.select("entity_id",
                          F.coalesce("category_count", F.lit(0)).cast("bigint").alias("category_count"),
                          F.coalesce("trait_count", F.lit(0)).cast("bigint").alias("trait_count"),
-                         F.coalesce("metric_total", F.lit(0)).cast("bigint").alias("metric_total"))
+                         F.coalesce("metric_total", F.lit(0)).cast("bigint").alias("metric_total"),
+                         *(["name"] if with_name else []))
 
 
 def _score_key():
@@ -126,7 +133,7 @@ def weighted_top_k(rollup: DataFrame, k: int = 5) -> DataFrame:
 
     Ranking uses the exact integer ``200c + 100t + total``; the score divides it by 100 once.
     """
-    profile = entity_profile(rollup).join(rollup.select("entity_id", "name"), "entity_id")
+    profile = entity_profile(rollup, with_name=True)
     scored = profile.withColumn("_key", _score_key())
     best = top_k(scored, [F.col("_key").desc(), F.col("entity_id").asc()], k)
     return best.select("rank", "entity_id", "name", (F.col("_key") / F.lit(100)).cast("double").alias("score"),
@@ -146,9 +153,10 @@ def score_breakdown(top: DataFrame) -> DataFrame:
 def category_combinations(parsed: DataFrame) -> DataFrame:
     """Entities per sorted set of distinct category names."""
     cats = F.filter("categories", lambda c: c.isNotNull())
-    per_entity = (parsed.where(F.col("entity_id").isNotNull() & F.col("categories").isNotNull())
-                  .select("entity_id", cats.alias("c"))
-                  .groupBy("entity_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("c")))).alias("categories")))
+    per_entity = (parsed.select("entity_id", F.coalesce(cats, F.array().cast("array<string>")).alias("c"))
+                  .groupBy("entity_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("c")))).alias("categories"),
+                                            has_key("entity_id"))
+                  .where("_keyed"))
     return (per_entity.where(F.size("categories") > 0)
             .groupBy("categories").agg(F.count(F.lit(1)).alias("entities")))
 
@@ -161,13 +169,14 @@ def metric_means_by_category(parsed: DataFrame) -> DataFrame:
     """
     values = F.filter("metrics", lambda m: m["value"].isNotNull())
     cats = F.filter("categories", lambda c: c.isNotNull())
-    per_entity = (parsed.where(F.col("entity_id").isNotNull())
+    per_entity = (parsed
                   .select("entity_id",
                           F.coalesce(cats, F.array().cast("array<string>")).alias("c"),
                           F.coalesce(values, F.array().cast("array<struct<name:string,value:int>>")).alias("m"))
                   .groupBy("entity_id")
                   .agg(F.array_distinct(F.flatten(F.collect_list("c"))).alias("cats"),
-                       F.flatten(F.collect_list("m")).alias("metrics")))
+                       F.flatten(F.collect_list("m")).alias("metrics"), has_key("entity_id"))
+                  .where("_keyed"))
     per_metric = (per_entity.select("entity_id", "cats", F.explode("metrics").alias("m"))
                   .groupBy("entity_id", F.col("m.name").alias("metric"))
                   .agg(F.first("cats").alias("cats"), F.sum(F.col("m.value").cast("bigint")).alias("s"),

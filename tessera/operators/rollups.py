@@ -4,6 +4,9 @@ Every analysis of the catalog needs a few numbers per entity: how many categorie
 lists, and the sum of its metric values.  They are derived from the parsed records' arrays with
 higher-order functions, then summed per ``entity_id`` in a single partially aggregated shuffle.
 Records with a NULL ``entity_id`` are ignored, and two payloads carrying one id pool their rows.
+The NULL group is dropped after the aggregate (see :func:`has_key`) rather than filtered before
+it: a filter on the parsed id would be pushed below the parse as a second, id-only JSON parse
+of every payload.
 """
 
 from __future__ import annotations
@@ -12,6 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def has_key(*keys: str) -> Column:
+    """Aggregate flag ``_keyed``: the group's keys are all non-null.
+
+    Filtering on this aggregated flag, rather than on the grouping keys themselves, keeps the
+    optimizer from pushing the filter below the aggregate into the JSON parse, where it would
+    become a second parse of every payload.
+    """
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return F.bool_and(cond).alias("_keyed")
+
+
 def _rows(arr: Column) -> Column:
     return F.when(arr.isNotNull(), F.size(arr)).otherwise(F.lit(0)).cast("bigint")
 
@@ -35,7 +51,7 @@ def entity_rollup(parsed: DataFrame) -> DataFrame:
     the same for traits and metrics, ``metric_total`` (sum of non-null values, NULL when none)
     and ``name`` (smallest non-null name).
     """
-    per_record = parsed.where(F.col("entity_id").isNotNull()).select(
+    per_record = parsed.select(
         "entity_id", "name",
         _rows(F.col("categories")).alias("category_rows"),
         _named(F.col("categories"), lambda c: c).alias("category_count"),
@@ -52,4 +68,5 @@ def entity_rollup(parsed: DataFrame) -> DataFrame:
         F.sum("metric_rows").alias("metric_rows"),
         F.sum("metric_sum").alias("metric_total"),
         F.min("name").alias("name"),
-    )
+        has_key("entity_id"),
+    ).where("_keyed").drop("_keyed")

@@ -16,6 +16,7 @@ from tessera.operators import crawl
 from tessera.operators import payloads as P
 from tessera.operators import quality as Q
 from tessera.operators.rollups import entity_rollup
+from tessera.session import shared_dir
 from tessera.sources.tables import catalog_fetches
 
 
@@ -27,6 +28,16 @@ def _rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entity_rollup(_parsed(spark, tables_dir))
 
 
+def _rollup_read_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rollup materialised once, for queries that read it for the mean and again per row.
+
+    It holds one small row per entity, so the checkpoint is cheap next to parsing the payloads
+    a second time.
+    """
+    shared_dir(spark)
+    return _rollup(spark, tables_dir).checkpoint(eager=True)
+
+
 # Crawl log ---------------------------------------------------------------------------------
 
 def id_from_url(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,11 +166,11 @@ def approx_trait_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def above_average_multi_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.above_average_multi_category(_rollup(spark, tables_dir))
+    return C.above_average_multi_category(_rollup_read_twice(spark, tables_dir))
 
 
 def above_average_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.above_average_leaders(_rollup(spark, tables_dir))
+    return C.above_average_leaders(_rollup_read_twice(spark, tables_dir))
 
 
 def exclusive_traits(spark: SparkSession, tables_dir: str) -> DataFrame:
