@@ -118,3 +118,8 @@ def label_distribution_by_version(spark: SparkSession, tables_dir: str) -> DataF
 
 def prediction_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.prediction_metrics(prediction_history(spark, tables_dir), model_lifecycle(spark, tables_dir))
+
+
+def history_decode_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serialised records skipped by the decoder, per first column at fault."""
+    return H.history_decode_faults(prediction_dump(spark, tables_dir))

@@ -179,3 +179,20 @@ FROM v WHERE outcome = 'ok'"""
 REQUEST_RATE_STREAM_SQL = REQUESTS_CTE + """
 SELECT model, to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600) AS window_start, COUNT(*) AS requests
 FROM v WHERE outcome = 'ok' GROUP BY ALL"""
+
+HISTORY_DECODE_FAULTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM prediction_dump),
+j AS (SELECT *, TRY_CAST(output AS JSON) AS oj FROM d),
+f AS (
+  SELECT CASE
+    WHEN NOT COALESCE(regexp_full_match(id, '[0-9]+'), false) THEN 'id'
+    WHEN input_text IS NULL THEN 'input_text'
+    WHEN model IS NULL THEN 'model'
+    WHEN COALESCE(json_type(oj), '') <> 'ARRAY' OR NOT COALESCE(list_bool_and(list_transform(json_extract(oj, '$[*]'),
+           lambda e: COALESCE(json_type(e, '$.label') = 'VARCHAR' AND json_type(e, '$.text') = 'VARCHAR'
+             AND json_type(e, '$.start') IN ('UBIGINT', 'BIGINT') AND json_type(e, '$.end') IN ('UBIGINT', 'BIGINT'), false))), true)
+      THEN 'output'
+    WHEN NOT regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})')
+      OR TRY_CAST(timestamp AS TIMESTAMPTZ) IS NULL THEN 'timestamp'
+  END AS "column" FROM j)
+SELECT "column", COUNT(*) AS records FROM f WHERE "column" IS NOT NULL GROUP BY 1"""
