@@ -16,7 +16,9 @@ given text, sorted by start, without overlaps).  Three kinds are provided:
 
 from __future__ import annotations
 
+import importlib.util
 import sys
+import uuid
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -82,16 +84,96 @@ def dictionary_from_history(history: DataFrame, labels=("PERSON", "ORG", "GPE"))
     return best.select("text", "label", F.size(F.split("text", r"\s+")).alias("words"))
 
 
+# Characters that separate words, as Java's \s sees them.
+_SPACE = " \t\n\x0b\f\r"
+_TRAIL = ".,;:!?"
+
+
+def _automaton_available() -> bool:
+    return importlib.util.find_spec("ahocorasick") is not None
+
+
+def _word_matches(automaton, t: str):
+    """Dictionary hits that start at a word start and end at a word end (trailing punctuation
+    allowed), as (label, text, start, end) in code points."""
+    out = []
+    n = len(t)
+    for last, (name, label) in automaton.iter(t):
+        start, end = last - len(name) + 1, last + 1
+        if start > 0 and t[start - 1] not in _SPACE:
+            continue
+        j = end
+        while j < n and t[j] in _TRAIL:
+            j += 1
+        if j < n and t[j] not in _SPACE:
+            continue
+        out.append({"label": label, "text": name, "start": start, "end": end})
+    return out
+
+
+_AUTOMATA: dict = {}
+
+
+def _dictionary_matcher(entries_bc):
+    """A vectorised UDF matching the broadcast dictionary; one automaton per worker and broadcast."""
+    token = uuid.uuid4().hex
+
+    @F.pandas_udf(SPANS_TYPE)
+    def match(texts):
+        import ahocorasick
+        import pandas as pd
+        automaton = _AUTOMATA.get(token)
+        if automaton is None:
+            automaton = ahocorasick.Automaton()
+            for name, label in entries_bc.value:
+                automaton.add_word(name, (name, label))
+            automaton.make_automaton()
+            _AUTOMATA[token] = automaton
+        empty = len(entries_bc.value) == 0
+        return pd.Series([None if t is None else ([] if empty else _word_matches(automaton, t)) for t in texts])
+
+    return match
+
+
 @dataclass(frozen=True)
 class DictionaryExtractor:
-    """Dictionary names plus MONEY/DATE rules, resolved leftmost-longest."""
+    """Dictionary names plus MONEY/DATE rules, resolved leftmost-longest.
+
+    A dictionary of at most ``broadcast_entries`` names (checked by counting) is broadcast and
+    matched inside Arrow batches with an Aho-Corasick automaton; a larger one is matched by
+    joining candidate word sequences with it.  Both match whole words only: a name must start at
+    the text start or after a space and end at the text end, before a space, or before trailing
+    punctuation (``.,;:!?``) that itself ends at a space or the text end.
+    """
 
     dictionary: DataFrame = field(hash=False, compare=False)
     max_words: int = 4
+    broadcast_entries: int = 200_000
     name: str = "dictionary"
     version: str = "1"
 
     def extract(self, df: DataFrame, key: str, text: str) -> DataFrame:
+        entries = None
+        if _automaton_available():
+            entries = [(r["text"], r["label"]) for r in
+                       self.dictionary.select("text", "label").limit(self.broadcast_entries + 1).collect()]
+            if len(entries) > self.broadcast_entries:
+                entries = None
+        if entries is None:
+            return self._extract_by_join(df, key, text)
+        # Names a whole-word candidate can never equal (too many words, surrounding space or
+        # trailing punctuation, which candidates shed) are left out, as the join path would.
+        usable = [(t, lab) for t, lab in entries
+                  if t and len(t.split()) <= self.max_words and t[0] not in _SPACE
+                  and t[-1] not in _SPACE + _TRAIL]
+        names = _dictionary_matcher(df.sparkSession.sparkContext.broadcast(usable))
+        allspans = F.concat(F.coalesce(names(F.col(text)), F.array().cast(SPANS_TYPE)),
+                            F.coalesce(pattern_spans(F.col(text)), F.array().cast(SPANS_TYPE)))
+        return df.select(key, F.when(F.col(text).isNull(), F.lit(None).cast(SPANS_TYPE))
+                         .otherwise(_sorted_without_overlaps(allspans)).alias("spans"))
+
+    def _extract_by_join(self, df: DataFrame, key: str, text: str) -> DataFrame:
+        """Dictionary matching as a join, for dictionaries too large to broadcast."""
         k = self.max_words
         # Contiguous word and space pieces; a running sum of their lengths gives code-point offsets.
         pieces = F.regexp_extract_all(F.col(text), F.lit(_PIECES), 1)

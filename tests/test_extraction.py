@@ -56,3 +56,16 @@ def test_held_out_recall_on_stored_predictions(spark, sf001):
     hits = p.intersect(g).count()
     assert hits / g.count() >= 0.9
     assert hits / p.count() >= 0.8
+
+
+def test_broadcast_and_join_paths_agree(spark, sf001):
+    history = prediction_history(spark, sf001)
+    names = dictionary_from_history(history)
+    texts = history.select(F.col("seq").alias("k"), F.col("input_text").alias("t"))
+    edge = _texts(spark, ["Keldar Bay., and Keldar Bayou", "(Keldar Bay) Keldar  Bay", "Sabeth!? Sabeth's",
+                          "\U0001F600Sabeth Sabeth"]).withColumn("k", F.col("k") - 100)
+    texts = texts.unionByName(edge)
+    fast = {r.k: r.spans for r in DictionaryExtractor(names).extract(texts, "k", "t").collect()}
+    slow = {r.k: r.spans for r in DictionaryExtractor(names, broadcast_entries=0).extract(texts, "k", "t").collect()}
+    assert fast == slow
+    assert [(s.text, s.start) for s in fast[-100]] == [("Keldar Bay", 0)]
