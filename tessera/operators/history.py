@@ -13,11 +13,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.spans import span_labels, spans_from_json, spans_to_json
+from tessera.functions.spans import span_labels, spans_to_json
 from tessera.functions.text import code_points
 from tessera.functions.timefmt import iso_utc, parse_iso_offset
 from tessera.operators.approx import approx_distinct_by
 from tessera.operators.lifecycle import last_events, state_at
+from tessera.operators.payloads import json_int32, json_string, variant_path
 from tessera.operators.sequence import consecutive_ids
 from tessera.operators.topk import top_k_per_group
 
@@ -71,8 +72,17 @@ def history_export(history: DataFrame) -> DataFrame:
                           iso_utc(F.col("ts")).alias("timestamp"))
 
 
+def _typed_span(e):
+    """A span from one JSON element: string label and text, 32-bit integer start and end."""
+    return F.struct(json_string(variant_path(e, "$.label")).alias("label"),
+                    json_string(variant_path(e, "$.text")).alias("text"),
+                    json_int32(variant_path(e, "$.start")).alias("start"),
+                    json_int32(variant_path(e, "$.end")).alias("end"))
+
+
 def _decode_columns(dump: DataFrame) -> DataFrame:
-    spans = spans_from_json(F.col("output"))
+    elements = F.from_json(F.col("output"), "array<variant>")
+    spans = F.transform(elements, _typed_span)
     complete = F.forall(spans, lambda s: s["label"].isNotNull() & s["text"].isNotNull()
                         & s["start"].isNotNull() & s["end"].isNotNull())
     ts = parse_iso_offset(F.col("timestamp"))

@@ -27,9 +27,13 @@ HISTORY_COLUMNS = ["seq", "id", "input_text", "output", "model", "ts"]
 _EMPTY_SCHEMA = f"seq bigint, id string, input_text string, output {SPANS_TYPE.simpleString()}, model string, ts timestamp"
 
 
+def _is_local(path: str) -> bool:
+    return "://" not in path or path.startswith("file:")
+
+
 def _may_exist(path: str) -> bool:
     """False when a local path is missing; remote paths are tried by reading them."""
-    if "://" in path and not path.startswith("file:"):
+    if not _is_local(path):
         return True
     return os.path.isdir(local_path(path))
 
@@ -86,9 +90,14 @@ class HistoryStore:
     def lock(self):
         """Exclusive writer lock: a lock file created atomically next to the batches.
 
-        Only local and mounted file systems are supported here; on object stores use the
-        catalog's own locking.  The lock file made by this call is removed on exit.
+        The lock is taken on local and mounted file systems.  Remote stores (``hdfs://``,
+        ``s3://``, ...) have no atomic create that every one of them honours, so there the job
+        scheduler must run one writer at a time and this lock does nothing.  The lock file made
+        by this call is removed on exit.
         """
+        if not _is_local(self.root):
+            yield
+            return
         folder = local_path(self.root)
         os.makedirs(folder, exist_ok=True)
         path = os.path.join(folder, "_writer.lock")

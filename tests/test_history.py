@@ -39,13 +39,15 @@ def test_decode_skips_and_reports_faults(spark):
             ("prediction:4", "4", "t", '[{"label": "ORG", "text": "t", "start": 0}]', "m", "2024-04-01T10:00:00+0000"),
             ("prediction:5", "5", "t", '[{"label": "ORG"', "m", "2024-04-01T10:00:00+00:00"),
             ("prediction:6", "6", "t", "[]", "m", "yesterday"),
-            ("prediction:7", "7", "t", "[]", "m", "2024-04-01T12:00:00.5+02:00")]
+            ("prediction:7", "7", "t", "[]", "m", "2024-04-01T12:00:00.5+02:00"),
+            ("prediction:8", "8", "t", '[{"label": 5, "text": "t", "start": 0, "end": 1}]', "m", "2024-04-01T10:00:00Z"),
+            ("prediction:9", "9", "t", '[{"label": "A", "text": "t", "start": 0.0, "end": 1}]', "m", "2024-04-01T10:00:00Z")]
     dump = spark.createDataFrame(rows + rows[:1], "record_key string, id string, input_text string, output string, model string, timestamp string")
     decoded = {r.seq: r for r in H.history_decode(dump).collect()}
     assert sorted(decoded) == [1, 7]
     assert str(decoded[7].ts) == "2024-04-01 10:00:00.500000"
     faults = {r.column: r.records for r in H.history_decode_faults(dump).collect()}
-    assert faults == {"id": 1, "input_text": 1, "output": 2, "timestamp": 1}
+    assert faults == {"id": 1, "input_text": 1, "output": 4, "timestamp": 1}
 
 
 def test_approx_holders_within_bounds(spark, sf001):
