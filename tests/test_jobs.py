@@ -45,6 +45,9 @@ def test_upsert_resumes_and_reruns_change_nothing(spark, scratch):
     log = spark.createDataFrame(rows, FETCH_DDL)
     root = _fresh(scratch, "snap")
     upsert_runs(spark, log, root, runs=(1, 2))
+    for table in spark.catalog.listTables():
+        if table.name.startswith("snapshot_"):
+            spark.sql(f"DROP TABLE {table.name}")   # as a new session would find it: data only
     final = upsert_runs(spark, log, root)
     assert sorted((r.url_id, r.fetch_id) for r in final.collect()) == [(1, 20), (2, 10), (3, 21)]
     again = upsert_runs(spark, log, root)
