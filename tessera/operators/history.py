@@ -7,7 +7,6 @@ span array.  Rows are never ordered by the ``id`` string.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame

@@ -6,15 +6,12 @@ parses it once and computes its answer.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import catalog as C
 from tessera.operators import crawl
 from tessera.operators import payloads as P
-from tessera.operators import quality as Q
 from tessera.operators.rollups import entity_rollup
 from tessera.session import shared_dir
 from tessera.sources.tables import catalog_fetches

@@ -6,7 +6,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators.quality import QualityGateError
 from tessera.plans.ingest import ingest_catalog
