@@ -25,11 +25,17 @@ DEFAULT_TTL_SECONDS = 7 * 24 * 3600
 DEFAULT_AS_OF = "2024-07-01T00:00:00Z"
 
 
-def history_list(history: DataFrame) -> DataFrame:
-    """Every record, newest first (``ts`` then ``seq`` descending), with position and total."""
+def history_list(history: DataFrame, order: str = "newest") -> DataFrame:
+    """Every record with its position and the total.
+
+    ``order`` is ``newest`` (``ts`` then ``seq`` descending, the default), ``oldest`` (the
+    reverse) or ``insertion`` (``seq`` ascending).  The id string is never sorted.
+    """
+    keys = {"newest": [F.col("ts").desc(), F.col("seq").desc()],
+            "oldest": [F.col("ts").asc(), F.col("seq").asc()],
+            "insertion": [F.col("seq").asc()]}[order]
     total = history.agg(F.count(F.lit(1))).scalar()
-    ordered = consecutive_ids(history.select("seq", "id", "model", "ts"),
-                              [F.col("ts").desc(), F.col("seq").desc()], out="position")
+    ordered = consecutive_ids(history.select("seq", "id", "model", "ts"), keys, out="position")
     return ordered.select("position", "seq", "id", "model", "ts", total.alias("total"))
 
 

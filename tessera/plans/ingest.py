@@ -11,8 +11,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.operators.payloads import catalog_tables, latest_payloads, parse_payloads
+from tessera.operators.payloads import catalog_tables, latest_payloads, normalize_strict, parse_payloads
 from tessera.operators.quality import QualityGateError, catalog_quality_report, enforce
 from tessera.session import shared_dir
 from tessera.sources.sinks import save_tables, sql_views
@@ -52,4 +53,21 @@ def catalog_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_catalog(spark, catalog_fetches(spark, tables_dir), raise_on_failure=False).report
 
 
-__all__ = ["IngestResult", "QualityGateError", "catalog_ingest", "ingest_catalog"]
+__all__ = ["IngestResult", "QualityGateError", "catalog_ingest", "ingest_catalog", "write_strict_catalog"]
+
+
+def write_strict_catalog(spark: SparkSession, fetches: DataFrame, out_root: str) -> dict[str, int]:
+    """Strict normalisation written out: the four tables keyed by the URL id for accepted records,
+    and a quarantine table with the reason of every rejected one.  Returns row counts."""
+    shared_dir(spark)
+    selected = latest_payloads(fetches)
+    outcomes = normalize_strict(selected).checkpoint(eager=True)
+    accepted = outcomes.where("valid").select("url_id", "payload")
+    parsed = parse_payloads(accepted).withColumn("entity_id", F.col("url_id")).drop("url_id")
+    tables = dict(catalog_tables(parsed))
+    tables["quarantine"] = outcomes.where(~F.col("valid")).select("url_id", "reason", "payload")
+    counts = {}
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{out_root}/{name}")
+        counts[name] = spark.read.parquet(f"{out_root}/{name}").count()
+    return counts

@@ -99,3 +99,14 @@ def test_stream_restart_adds_nothing_and_matches_batch(spark, scratch):
     batch = predict_requests(spark, requests(spark), lifecycle(spark), HistoryStore(root=f"{work}/b"), "x", f"{work}/bo")
     assert sorted(map(tuple, out.select("request_id", "outcome", "model_version").collect())) == \
         sorted(map(tuple, batch.select("request_id", "outcome", "model_version").collect()))
+
+
+def test_strict_tables_and_quarantine(spark, scratch):
+    from tessera.plans.ingest import write_strict_catalog
+    rows = fetch_rows({1: (["a"], [1] * 6, ["t"]), 2: (["b", "c"], [2] * 6, None)})
+    rows.append((9, 1, "https://catalog.example.test/api/v2/entity/3/", 1, 200, None, rows[0][6], '{"name": "x"}'))
+    out = _fresh(scratch, "strict")
+    counts = write_strict_catalog(spark, spark.createDataFrame(rows, FETCH_DDL), out)
+    assert counts == {"entity": 2, "category": 3, "metric": 12, "trait": 1, "quarantine": 1}
+    q = spark.read.parquet(f"{out}/quarantine").first()
+    assert (q.url_id, q.reason) == (3, "missing_field")
