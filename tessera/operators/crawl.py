@@ -23,13 +23,14 @@ def url_ids(fetches: DataFrame) -> DataFrame:
 
 
 def _attempts(fetches: DataFrame) -> DataFrame:
-    """One row per distinct attempt, without the payload."""
+    """One row per distinct attempt, without the payload.
+
+    Copies of an attempt are identical rows, so ``distinct`` over the narrow columns removes
+    them as a hash aggregate (with map-side de-duplication) instead of a sort.
+    """
     return (fetches.select("crawl_run", "url", "fetch_id", "attempt", "status", "error", "fetched_at",
                            _success().alias("ok"))
-            .groupBy("crawl_run", "url", "fetch_id")
-            .agg(F.first("attempt").alias("attempt"), F.first("status").alias("status"),
-                 F.first("error").alias("error"), F.first("fetched_at").alias("fetched_at"),
-                 F.bool_or("ok").alias("ok")))
+            .distinct())
 
 
 def fetch_outcomes(fetches: DataFrame) -> DataFrame:

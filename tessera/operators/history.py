@@ -97,7 +97,8 @@ def _decode_columns(dump: DataFrame) -> DataFrame:
              .when(F.col("model").isNull(), F.lit("model"))
              .when(spans.isNull() | ~complete, F.lit("output"))
              .when(ts.isNull(), F.lit("timestamp")))
-    return dump.dropDuplicates(["record_key"]).select(
+    # Rows sharing a record key are exact copies: distinct is a hash aggregate, no sort.
+    return dump.distinct().select(
         seq.alias("seq"), "id", "input_text", "model", ts.alias("ts"), spans.alias("spans"), fault.alias("fault"))
 
 

@@ -26,8 +26,8 @@ DEFAULT_MODELS = ("ner_web_sm", "ner_web_md", "ner_web_lg", "ner_web_trf")
 
 
 def lifecycle_events(lifecycle: DataFrame) -> DataFrame:
-    """Events without repeated copies."""
-    return lifecycle.select("event_id", "ts", "model", "action", "description").dropDuplicates(["event_id"])
+    """Events without repeated copies (copies are identical rows)."""
+    return lifecycle.select("event_id", "ts", "model", "action", "description").distinct()
 
 
 def _ordered(events: DataFrame) -> DataFrame:
