@@ -77,17 +77,24 @@ def approx_trait_holders(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def trait_sets(parsed: DataFrame) -> DataFrame:
-    """Per entity: category count and its distinct non-null trait names."""
-    names = F.filter(F.transform("traits", lambda t: t["name"]), lambda n: n.isNotNull())
-    per_record = parsed.select(
-        "entity_id",
-        F.when(F.col("categories").isNotNull(),
-               F.size(F.filter("categories", lambda c: c.isNotNull()))).otherwise(0).alias("cats"),
-        F.coalesce(names, F.array().cast("array<string>")).alias("names"))
-    return per_record.groupBy("entity_id").agg(
-        F.sum("cats").alias("category_count"),
-        F.array_distinct(F.flatten(F.collect_list("names"))).alias("traits"),
-        has_key("entity_id")).where("_keyed").drop("_keyed")
+    """Per entity: category count and its distinct non-null trait names.
+
+    Each record contributes one row with its category count and one per trait name; a first
+    aggregate per (entity, name) removes repeats on the map side, so an entity carried by very
+    many payloads still collects at most one row per distinct name.
+    """
+    cats = F.when(F.col("categories").isNotNull(),
+                  F.size(F.filter("categories", lambda c: c.isNotNull()))).otherwise(0)
+    names = F.coalesce(F.filter(F.transform("traits", lambda t: t["name"]), lambda n: n.isNotNull()),
+                       F.array().cast("array<string>"))
+    rows = F.concat(F.array(F.struct(F.lit(None).cast("string").alias("name"), cats.alias("cats"))),
+                    F.transform(names, lambda n: F.struct(n.alias("name"), F.lit(0).alias("cats"))))
+    per_name = (parsed.select("entity_id", F.explode(rows).alias("r"))
+                .groupBy("entity_id", F.col("r.name").alias("name")).agg(F.sum("r.cats").alias("cats")))
+    return (per_name.groupBy("entity_id")
+            .agg(F.sum("cats").alias("category_count"), F.collect_list("name").alias("traits"),
+                 has_key("entity_id"))
+            .where("_keyed").drop("_keyed"))
 
 
 def trait_category_profile(parsed: DataFrame) -> DataFrame:
@@ -151,39 +158,45 @@ def score_breakdown(top: DataFrame) -> DataFrame:
 
 
 def category_combinations(parsed: DataFrame) -> DataFrame:
-    """Entities per sorted set of distinct category names."""
-    cats = F.filter("categories", lambda c: c.isNotNull())
-    per_entity = (parsed.select("entity_id", F.coalesce(cats, F.array().cast("array<string>")).alias("c"))
-                  .groupBy("entity_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("c")))).alias("categories"),
-                                            has_key("entity_id"))
+    """Entities per sorted set of distinct category names.
+
+    (entity, category) pairs are de-duplicated before they are collected per entity, so a group
+    holds at most one row per distinct category.
+    """
+    pairs = (parsed.select("entity_id", F.explode(F.filter("categories", lambda c: c.isNotNull())).alias("category"))
+             .distinct())
+    per_entity = (pairs.groupBy("entity_id")
+                  .agg(F.array_sort(F.collect_list("category")).alias("categories"), has_key("entity_id"))
                   .where("_keyed"))
-    return (per_entity.where(F.size("categories") > 0)
-            .groupBy("categories").agg(F.count(F.lit(1)).alias("entities")))
+    return per_entity.groupBy("categories").agg(F.count(F.lit(1)).alias("entities"))
 
 
 def metric_means_by_category(parsed: DataFrame) -> DataFrame:
     """Mean of each metric over the entities of each category.
 
-    Metric rows are summed per (entity, metric) before being paired with the entity's distinct
-    categories, so the pairing emits one row per (entity, category, metric name).
+    Categories and non-null metric values of every record are exploded together and summed per
+    (entity, kind, name) first, so each entity then holds one row per distinct category and per
+    metric name; pairing them emits one row per (entity, category, metric).
     """
-    values = F.filter("metrics", lambda m: m["value"].isNotNull())
-    cats = F.filter("categories", lambda c: c.isNotNull())
-    per_entity = (parsed
-                  .select("entity_id",
-                          F.coalesce(cats, F.array().cast("array<string>")).alias("c"),
-                          F.coalesce(values, F.array().cast("array<struct<name:string,value:int>>")).alias("m"))
-                  .groupBy("entity_id")
-                  .agg(F.array_distinct(F.flatten(F.collect_list("c"))).alias("cats"),
-                       F.flatten(F.collect_list("m")).alias("metrics"), has_key("entity_id"))
+    cats = F.transform(F.filter("categories", lambda c: c.isNotNull()), lambda c: F.struct(
+        F.lit("c").alias("kind"), c.alias("name"), F.lit(None).cast("int").alias("value")))
+    mets = F.transform(F.filter("metrics", lambda m: m["value"].isNotNull()), lambda m: F.struct(
+        F.lit("m").alias("kind"), m["name"].alias("name"), m["value"].alias("value")))
+    items = F.concat(F.coalesce(cats, F.array().cast("array<struct<kind:string,name:string,value:int>>")),
+                     F.coalesce(mets, F.array().cast("array<struct<kind:string,name:string,value:int>>")))
+    per_name = (parsed.select("entity_id", F.explode(items).alias("x"))
+                .groupBy("entity_id", F.col("x.kind").alias("kind"), F.col("x.name").alias("name"))
+                .agg(F.sum(F.col("x.value").cast("bigint")).alias("s"), F.count("x.value").alias("n")))
+    per_entity = (per_name.groupBy("entity_id")
+                  .agg(F.collect_list(F.when(F.col("kind") == "c", F.col("name"))).alias("cats"),
+                       F.collect_list(F.when(F.col("kind") == "m", F.struct(F.col("name").alias("metric"), "s", "n")))
+                       .alias("metrics"),
+                       has_key("entity_id"))
                   .where("_keyed"))
-    per_metric = (per_entity.select("entity_id", "cats", F.explode("metrics").alias("m"))
-                  .groupBy("entity_id", F.col("m.name").alias("metric"))
-                  .agg(F.first("cats").alias("cats"), F.sum(F.col("m.value").cast("bigint")).alias("s"),
-                       F.count(F.lit(1)).alias("n")))
-    return (per_metric.select(F.explode("cats").alias("category"), "metric", "entity_id", "s", "n")
-            .groupBy("category", "metric")
-            .agg((F.sum("s") / F.sum("n")).cast("double").alias("mean_value"),
+    pairs = (per_entity.select(F.explode("cats").alias("category"), "metrics")
+             .select("category", F.explode("metrics").alias("m")))
+    return (pairs.groupBy("category", F.col("m.metric").alias("metric"))
+            .agg((F.sum("m.s") / F.sum("m.n")).cast("double").alias("mean_value"),
                  F.count(F.lit(1)).alias("entities")))
 
 
