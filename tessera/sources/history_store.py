@@ -76,14 +76,43 @@ class HistoryStore:
             out = out.unionByName(p)
         return out
 
-    def last_seq(self, spark: SparkSession, exclude_batch: str | None = None):
-        """Scalar column: the largest stored ``seq`` (0 when empty), other than ``exclude_batch``."""
-        return self.read(spark, exclude_batch).agg(F.coalesce(F.max("seq"), F.lit(0)).cast("bigint")).scalar()
+    def _commits(self, spark: SparkSession) -> DataFrame | None:
+        path = f"{self.root.rstrip('/')}/_commits"
+        if not _may_exist(path):
+            return None
+        try:
+            return spark.read.parquet(path)
+        except (AnalysisException, IllegalArgumentException, Py4JJavaError):
+            return None
+
+    def _commit(self, spark: SparkSession, batch_id: str, last: int | None) -> None:
+        spark.createDataFrame([(batch_id, last)], "batch string, last_seq bigint") \
+            .write.mode("append").parquet(f"{self.root.rstrip('/')}/_commits")
+
+    def last_seq(self, spark: SparkSession, exclude_batch: str | None = None) -> int:
+        """The largest stored ``seq`` (0 when empty), not counting ``exclude_batch``.
+
+        Read from the small commit log, not from the records: the base table's largest value is
+        recorded once, and every written batch records its own.
+        """
+        commits = self._commits(spark)
+        if self.base and (commits is None or commits.where(F.col("batch") == "_base").limit(1).count() == 0):
+            base_max = spark.read.parquet(self.base).agg(F.max("seq")).first()[0]
+            self._commit(spark, "_base", base_max)
+            commits = self._commits(spark)
+        if commits is None:
+            return 0
+        if exclude_batch is not None:
+            commits = commits.where(F.col("batch") != exclude_batch)
+        return int(commits.agg(F.coalesce(F.max("last_seq"), F.lit(0))).first()[0])
 
     def write_batch(self, records: DataFrame, batch_id: str) -> str:
+        """Write (or replace) one batch, then record its largest ``seq`` in the commit log."""
         path = self.batch_path(batch_id)
         records.select(*HISTORY_COLUMNS, *[c for c in records.columns if c not in HISTORY_COLUMNS]) \
             .write.mode("overwrite").parquet(path)
+        last = records.sparkSession.read.parquet(path).agg(F.max("seq")).first()[0]
+        self._commit(records.sparkSession, batch_id, last)
         return path
 
     @contextmanager
