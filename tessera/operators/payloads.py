@@ -22,8 +22,6 @@ from tessera.functions.urls import url_id
 PAYLOAD_SCHEMA = ("id bigint, name variant, height int, weight int, base_experience int, "
                   "types array<variant>, stats array<variant>, abilities array<variant>")
 
-SELECTED_COLUMNS = ["url_id", "url", "fetch_id", "crawl_run", "fetched_at", "payload"]
-
 
 def successful_fetches(fetches: DataFrame) -> DataFrame:
     """Status-200 attempts with a body, keyed by the URL id (URLs without one are skipped)."""
