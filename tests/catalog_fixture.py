@@ -1,4 +1,4 @@
-"""A hand-made five-entity crawl log with known answers.
+"""A hand-made five-entity crawl log with known answers; names and values are made up for the tests.
 
 | id | categories | metrics  | total | traits     | score |
 |----|------------|----------|-------|------------|-------|
