@@ -117,3 +117,28 @@ def state_at(facts: DataFrame, lifecycle: DataFrame, ts_col: str = "ts", model_c
         F.when(ok_model & (loads > 0), loads.cast("string")).otherwise(F.lit("unknown")).alias("model_version"),
         (ok_model & F.coalesce(F.col("_i.last_action") == "load", F.lit(False))).alias("available"),
         F.when(ok_model, F.col("_i.last_action")).alias("last_action")).drop("_day")
+
+
+def unavailable_windows(lifecycle: DataFrame, assessed: DataFrame) -> DataFrame:
+    """Per model, each interval from a delete to the next load, with the requests it rejected.
+
+    A window opens at a delete that follows a load (or is the model's first event) and closes at
+    the next load (NULL while the model stays deleted).  The number of loads is constant inside
+    a window and differs between windows, so requests rejected as ``deleted`` are attributed by
+    ``(model, model_version)`` -- an equi-join, no range condition.
+    """
+    ordered = _ordered(lifecycle_events(lifecycle))
+    w = Window.partitionBy("model").orderBy("ts", "event_id")
+    opens = (ordered.withColumn("_prev", F.lag("action").over(w))
+             .where((F.col("action") == "delete") & (F.col("_prev").isNull() | (F.col("_prev") == "load")))
+             .select("model", F.col("loads").alias("version_number"), F.col("ts").alias("unavailable_from")))
+    closes = (ordered.where(F.col("action") == "load")
+              .select("model", (F.col("loads") - 1).alias("version_number"), F.col("ts").alias("unavailable_until")))
+    windows = opens.join(closes, ["model", "version_number"], "left")
+    rejected = (assessed.where(F.col("outcome") == "deleted")
+                .select("model", F.when(F.col("model_version") == "unknown", F.lit(0))
+                        .otherwise(F.col("model_version").cast("int")).alias("version_number"))
+                .groupBy("model", "version_number").agg(F.count(F.lit(1)).alias("rejected_requests")))
+    return (windows.join(rejected, ["model", "version_number"], "left")
+            .select("model", "unavailable_from", "unavailable_until",
+                    F.coalesce("rejected_requests", F.lit(0)).alias("rejected_requests")))

@@ -123,3 +123,8 @@ def prediction_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_decode_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serialised records skipped by the decoder, per first column at fault."""
     return H.history_decode_faults(prediction_dump(spark, tables_dir))
+
+
+def model_unavailable_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model, each interval from a delete to the next load, with the requests it rejected."""
+    return L.unavailable_windows(model_lifecycle(spark, tables_dir), _assessed(spark, tables_dir))

@@ -41,3 +41,19 @@ def test_copies_count_once(spark):
     assert R.assess_requests(requests(spark), lifecycle(spark)).count() == 32
     late = R.late_requests(requests(spark)).collect()
     assert [(r.request_id, r.deliveries) for r in late] == [(0, 2)]
+
+
+def test_unavailable_windows(spark):
+    rows = sorted((r.model, r.unavailable_from, r.unavailable_until, r.rejected_requests)
+                  for r in L.unavailable_windows(lifecycle(spark), R.assess_requests(requests(spark), lifecycle(spark))).collect())
+    assert rows == [("ner_web_md", T0 + timedelta(days=1), T0 + timedelta(days=1, hours=1), 0),
+                    ("ner_web_md", T0 + timedelta(days=5), T0 + timedelta(days=5), 0),
+                    ("ner_web_sm", T0 + timedelta(days=2), T0 + timedelta(days=3), 1)]
+
+
+def test_unavailable_windows_account_for_every_deleted_request(spark, sf001):
+    from tessera.plans import service
+    windows = service.model_unavailable_windows(spark, sf001)
+    deleted = service.validate_requests(spark, sf001).where("outcome = 'deleted'").count()
+    assert windows.agg({"rejected_requests": "sum"}).first()[0] == deleted
+    assert windows.where("unavailable_until < unavailable_from").count() == 0
