@@ -13,6 +13,8 @@ from tessera.functions.text import display_label
 from tessera.operators.approx import approx_distinct_by
 from tessera.operators.payloads import trait_table
 from tessera.operators.rollups import has_key
+from tessera.operators.sizing import broadcast_if_small
+from tessera.session import shared_dir
 from tessera.operators.topk import top_k
 
 
@@ -211,3 +213,28 @@ def display_labels(parsed: DataFrame) -> DataFrame:
     return distinct.select("kind", "name",
                            F.when(F.col("kind") == "trait", display_label(F.col("name"), dashes_to_spaces=True))
                            .otherwise(display_label(F.col("name"))).alias("label"))
+
+
+def metric_outliers(parsed: DataFrame, z: float = 3.0) -> DataFrame:
+    """Entities whose value of a metric lies more than ``z`` population standard deviations from
+    that metric's mean over all entities.
+
+    An entity's value is the mean of its non-null values of the metric (an id carried by several
+    payloads pools them).  Those values are checkpointed once; the per-metric statistics hold one
+    row per metric name and are broadcast after a size check.
+    """
+    values = F.filter("metrics", lambda m: m["value"].isNotNull())
+    per_entity = (parsed.select("entity_id", F.explode(values).alias("m"))
+                  .groupBy("entity_id", F.col("m.name").alias("metric"))
+                  .agg(F.avg(F.col("m.value").cast("double")).alias("value"), has_key("entity_id"))
+                  .where("_keyed").drop("_keyed"))
+    # Read twice (statistics, then every value): materialise the small per-entity values once
+    # rather than parse the payloads twice.
+    shared_dir(parsed.sparkSession)
+    per_entity = per_entity.checkpoint(eager=True)
+    stats = per_entity.groupBy(F.col("metric").alias("_metric")).agg(
+        F.avg("value").alias("mean_value"), F.stddev_pop("value").alias("stddev"))
+    joined = per_entity.join(broadcast_if_small(stats), on=F.col("metric").eqNullSafe(F.col("_metric")))
+    score = (F.col("value") - F.col("mean_value")) / F.col("stddev")
+    return (joined.where((F.col("stddev") > 0) & (F.abs(score) > z))
+            .select("entity_id", "metric", "value", "mean_value", "stddev", score.alias("z_score")))

@@ -200,3 +200,8 @@ def metric_means_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def display_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.display_labels(_parsed(spark, tables_dir))
+
+
+def metric_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entities more than three standard deviations from a metric's mean."""
+    return C.metric_outliers(_parsed(spark, tables_dir))

@@ -272,3 +272,11 @@ UNION ALL SELECT 'category_entity_exists', COUNT(*) FROM (SELECT DISTINCT entity
   WHERE entity_id IS NULL OR entity_id NOT IN (SELECT entity_id FROM entity_table WHERE entity_id IS NOT NULL)
 UNION ALL SELECT 'metric_count_is_6', COUNT(*) FROM (SELECT entity_id FROM metric_table GROUP BY entity_id HAVING COUNT(*) <> 6)"""
 CATALOG_INGEST_SQL = "SELECT \"check\", violations, violations = 0 AS passed FROM (" + CATALOG_INGEST_SQL + "\n)"
+
+METRIC_OUTLIERS_SQL = PARSED_CTE + """, ev AS (
+  SELECT entity_id, metric, AVG(value) AS value FROM metric_table
+  WHERE entity_id IS NOT NULL AND value IS NOT NULL GROUP BY entity_id, metric
+), st AS (SELECT metric, AVG(value) AS mean_value, STDDEV_POP(value) AS stddev FROM ev GROUP BY metric)
+SELECT ev.entity_id, ev.metric, ev.value, st.mean_value, st.stddev, (ev.value - st.mean_value) / st.stddev AS z_score
+FROM ev JOIN st ON ev.metric IS NOT DISTINCT FROM st.metric
+WHERE st.stddev > 0 AND abs((ev.value - st.mean_value) / st.stddev) > 3"""
