@@ -115,16 +115,22 @@ def history_decode_faults(dump: DataFrame) -> DataFrame:
 
 
 def history_span_audit(history: DataFrame) -> DataFrame:
-    """Records with at least one span that does not match its text."""
-    length = code_points(F.col("input_text"))
+    """Records with at least one span that does not match its text.
 
-    def bad(s):
+    The text's code-point length is computed once per record and carried in the fold's
+    accumulator, instead of once per span.
+    """
+    def bad(s, length):
         return (s["label"].isNull() | s["text"].isNull() | s["start"].isNull() | s["end"].isNull()
                 | (s["start"] < 0) | (s["end"] < s["start"]) | (s["end"] > length)
                 | (F.substring(F.col("input_text"), s["start"] + 1, s["end"] - s["start"]) != s["text"]))
 
-    return (history.select("seq", F.size("output").alias("spans"),
-                           F.size(F.filter("output", lambda s: F.coalesce(bad(s), F.lit(True)))).alias("bad"))
+    init = F.struct(code_points(F.col("input_text")).alias("length"), F.lit(0).alias("bad"))
+    counted = F.aggregate("output", init, lambda acc, s: F.struct(
+        acc["length"].alias("length"),
+        (acc["bad"] + F.when(F.coalesce(bad(s, acc["length"]), F.lit(True)), 1).otherwise(0)).alias("bad")),
+        lambda acc: acc["bad"])
+    return (history.select("seq", F.size("output").alias("spans"), counted.alias("bad"))
             .where(F.col("bad") > 0)
             .select("seq", F.col("spans").cast("int").alias("spans"), F.col("bad").cast("int").alias("bad")))
 

@@ -106,3 +106,12 @@ def test_history_list_positions_follow_time_then_seq(spark, stamps):
 
 def test_dump_reads(spark, sf001):
     assert prediction_dump(spark, sf001).count() > 0
+
+
+def test_span_audit_counts_bad_spans(spark):
+    # Records made up for the test: one good span, several bad ones, offsets in code points.
+    rows = [(1, "Apple pie", [("ORG", "Apple", 0, 5)]),
+            (2, "Apple pie", [("ORG", "pie", 0, 3), ("ORG", "x", 5, 99), (None, "a", 0, 1)]),
+            (3, "\U0001F600 Zoë", [("PERSON", "Zoë", 2, 5)]), (4, "x", [])]
+    df = spark.createDataFrame(rows, "seq long, input_text string, output array<struct<label:string,text:string,start:int,end:int>>")
+    assert [(r.seq, r.spans, r.bad) for r in H.history_span_audit(df).collect()] == [(2, 3, 3)]
