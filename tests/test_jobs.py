@@ -110,3 +110,18 @@ def test_strict_tables_and_quarantine(spark, scratch):
     assert counts == {"entity": 2, "category": 3, "metric": 12, "trait": 1, "quarantine": 1}
     q = spark.read.parquet(f"{out}/quarantine").first()
     assert (q.url_id, q.reason) == (3, "missing_field")
+
+
+def test_batch_on_odd_tables_numbers_like_the_append(spark, odd_dir, scratch):
+    from tessera.plans.predict import history_append, predict_requests
+    from tessera.sources.tables import model_lifecycle, ner_requests, prediction_history, table_path
+    work = _fresh(scratch, "odd")
+    store = HistoryStore(root=f"{work}/history", base=table_path(odd_dir, "prediction_history"))
+    out = predict_requests(spark, ner_requests(spark, odd_dir), model_lifecycle(spark, odd_dir), store, "b", work).collect()
+    top = prediction_history(spark, odd_dir).agg({"seq": "max"}).first()[0]
+    ok = sorted((int(r.record_id), r.request_id) for r in out if r.outcome == "ok")
+    assert [i for i, _ in ok] == list(range(top + 1, top + 1 + len(ok)))
+    assert len({r.request_id for r in out}) == len(out)
+    appended = sorted((int(r.id), r.request_id) for r in history_append(spark, odd_dir).collect())
+    assert appended == ok
+    assert all(r.record_id is None and r.spans is None for r in out if r.outcome != "ok")
