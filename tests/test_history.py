@@ -115,3 +115,9 @@ def test_span_audit_counts_bad_spans(spark):
             (3, "\U0001F600 Zoë", [("PERSON", "Zoë", 2, 5)]), (4, "x", [])]
     df = spark.createDataFrame(rows, "seq long, input_text string, output array<struct<label:string,text:string,start:int,end:int>>")
     assert [(r.seq, r.spans, r.bad) for r in H.history_span_audit(df).collect()] == [(2, 3, 3)]
+
+
+def test_history_list_insertion_order(spark, sf001):
+    listed = H.history_list(prediction_history(spark, sf001), order="insertion").orderBy("position").collect()
+    assert [r.seq for r in listed] == sorted(r.seq for r in listed)
+    assert [r.position for r in listed] == list(range(1, len(listed) + 1))
