@@ -125,3 +125,21 @@ def test_batch_on_odd_tables_numbers_like_the_append(spark, odd_dir, scratch):
     appended = sorted((int(r.id), r.request_id) for r in history_append(spark, odd_dir).collect())
     assert appended == ok
     assert all(r.record_id is None and r.spans is None for r in out if r.outcome != "ok")
+
+
+def test_rate_stream_restart_does_not_double_count(spark, scratch):
+    from tessera.functions.timefmt import utc_hour
+    from tessera.operators.requests import assess_requests
+    from tessera.streaming.request_rate import run_request_rate
+    from pyspark.sql import functions as F
+    work = _fresh(scratch, "rate")
+    rows = sorted(request_rows(), key=lambda r: r[2])
+    spark.createDataFrame(rows[:15], REQUEST_DDL).coalesce(1).write.parquet(f"{work}/in/part0")
+    run_request_rate(spark, f"{work}/in/*", lifecycle(spark), f"{work}/out", f"{work}/ckpt")
+    spark.createDataFrame(rows[15:], REQUEST_DDL).coalesce(1).write.parquet(f"{work}/in/part1")
+    run_request_rate(spark, f"{work}/in/*", lifecycle(spark), f"{work}/out", f"{work}/ckpt")
+    run_request_rate(spark, f"{work}/in/*", lifecycle(spark), f"{work}/out", f"{work}/ckpt")
+    got = sorted((r.model, r.window_start, r.requests) for r in spark.read.parquet(f"{work}/out").collect())
+    want = (assess_requests(requests(spark), lifecycle(spark)).where("outcome = 'ok'")
+            .groupBy("model", utc_hour(F.col("ts")).alias("w")).count().collect())
+    assert got == sorted((r.model, r.w, r["count"]) for r in want)
