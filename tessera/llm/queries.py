@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm import byte_bpe, packing, token_files
 from tessera.llm.common import tokenizer_file
+from tessera.llm.near_duplicates import near_duplicate_components
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
@@ -30,3 +31,8 @@ def token_file_index(spark: SparkSession, tables: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, tables, "documents"), path,
                                   tokenizer_file(WORD_TOKENIZER), WORD_VOCABULARY)
     return token_files.read_token_files(spark, path)
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Components of documents whose sets of three-word shingles are at least 85 % alike."""
+    return near_duplicate_components(read_table(spark, tables, "documents"), words=3, percent=85)
