@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.llm import byte_bpe, packing, token_files
 from tessera.llm.common import tokenizer_file
 from tessera.llm.near_duplicates import near_duplicate_components
+from tessera.llm.shared_substrings import remove_repeated_passages
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
@@ -36,3 +37,9 @@ def token_file_index(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Components of documents whose sets of three-word shingles are at least 85 % alike."""
     return near_duplicate_components(read_table(spark, tables, "documents"), words=3, percent=85)
+
+
+def remove_shared_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Take out of every document what a document with a smaller id holds in 50 bytes or more."""
+    left = remove_repeated_passages(read_table(spark, tables, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
