@@ -37,7 +37,7 @@ CACHED_WORDS = 400_000
 _SKETCHES = "doc_id long, n_shingles long, content binary, bands array<binary>"
 
 
-class _WordHashes(dict):
+class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
@@ -46,9 +46,9 @@ class _WordHashes(dict):
 
 
 @lru_cache(maxsize=1)
-def _word_hashes() -> _WordHashes:
+def word_hashes() -> WordHashes:
     """One table of word hashes for each worker process."""
-    return _WordHashes()
+    return WordHashes()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -69,7 +69,7 @@ def shingle_set(text: str, words: int) -> np.ndarray:
     own = text.encode("utf-8", "surrogatepass").lower().split()
     if not own:
         return np.empty(0, dtype=np.uint64)
-    hashes = np.fromiter(map(_word_hashes().__getitem__, own), dtype=np.uint64, count=len(own))
+    hashes = np.fromiter(map(word_hashes().__getitem__, own), dtype=np.uint64, count=len(own))
     size = min(words, len(own))
     total = np.full(len(own) - size + 1, size, dtype=np.uint64)
     for place in range(size):

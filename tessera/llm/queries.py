@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.llm import byte_bpe, packing, token_files
 from tessera.llm.common import tokenizer_file
 from tessera.llm.near_duplicates import near_duplicate_components
+from tessera.llm.quality_model import score_quality
+from tessera.llm.quality_rules import apply_quality_rules
 from tessera.llm.shared_substrings import remove_repeated_passages
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
@@ -43,3 +45,13 @@ def remove_shared_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Take out of every document what a document with a smaller id holds in 50 bytes or more."""
     left = remove_repeated_passages(read_table(spark, tables, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """The probability that a reader would call each document good."""
+    return score_quality(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+
+
+def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Judge all documents by base rules and a decision list learnt from the labels."""
+    return apply_quality_rules(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
