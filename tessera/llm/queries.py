@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm import byte_bpe, packing, token_files
 from tessera.llm.common import tokenizer_file
+from tessera.llm.fingerprints import fingerprint_versions
 from tessera.llm.near_duplicates import near_duplicate_components
 from tessera.llm.quality_model import score_quality
 from tessera.llm.quality_rules import apply_quality_rules
 from tessera.llm.shared_substrings import remove_repeated_passages
+from tessera.llm.url_trust import UrlRule, judge_urls
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
@@ -55,3 +57,18 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Judge all documents by base rules and a decision list learnt from the labels."""
     return apply_quality_rules(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+
+
+def version_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprint all documents and an edited version of each, and compare them."""
+    return fingerprint_versions(read_table(spark, tables, "documents"))
+
+
+#: Which sites to take pages from: most of ``net`` and the German part of one site are out.
+URL_RULES = (UrlRule("block", "net"), UrlRule("allow", "example.net", "/en/"),
+             UrlRule("block", "example.com", "/de/"), UrlRule("allow", "org", "/fr/"))
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return judge_urls(read_table(spark, tables, "pages"), URL_RULES)
