@@ -224,3 +224,12 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     return (sketched.select("doc_id", "n_shingles", "content").join(joined, "content", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row for each component of near duplicates: that with the smallest ``doc_id``; nothing else changes."""
+    ids = docs.where("doc_id is not null").select("doc_id")
+    if not ids.groupBy("doc_id").count().where("count > 1").isEmpty():
+        docs = docs.dropDuplicates(["doc_id", "text"])
+    copies = near_duplicate_components(docs, words, percent).where("doc_id is not null and not kept").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

@@ -204,3 +204,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, keep_from: float = 0.3) ->
     return whole_texts(docs).mapInArrow(score, "doc_id long, score double").select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= keep_from).cast("int").alias("predicted"))
+
+
+def drop_low_quality(docs: DataFrame, labels: DataFrame, keep_from: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text scores ``keep_from`` or more."""
+    vectors, network = train_quality_model(docs, labels)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                pooled = np.stack([text_vector(t.as_py() or "", vectors) for t in batch.column("text")])
+                yield batch.filter(pa.array(network.score(pooled) >= keep_from))
+
+    return docs.mapInArrow(choose, docs.schema)

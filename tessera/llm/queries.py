@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.llm import byte_bpe, packing, token_files
 from tessera.llm.common import tokenizer_file
@@ -10,6 +11,7 @@ from tessera.llm.fingerprints import fingerprint_versions
 from tessera.llm.near_duplicates import near_duplicate_components
 from tessera.llm.quality_model import score_quality
 from tessera.llm.quality_rules import apply_quality_rules
+from tessera.llm.secret_scan import scan_secrets
 from tessera.llm.shared_substrings import remove_repeated_passages
 from tessera.llm.url_trust import UrlRule, judge_urls
 from tessera.session import new_work_dir
@@ -46,7 +48,7 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def remove_shared_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Take out of every document what a document with a smaller id holds in 50 bytes or more."""
     left = remove_repeated_passages(read_table(spark, tables, "documents"))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    return left.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,3 +74,10 @@ URL_RULES = (UrlRule("block", "net"), UrlRule("allow", "example.net", "/en/"),
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return judge_urls(read_table(spark, tables, "pages"), URL_RULES)
+
+
+def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every string in the documents that could be a credential, judged; only its first characters are shown."""
+    found = scan_secrets(read_table(spark, tables, "documents"))
+    return found.select("doc_id", "place", F.left("candidate", F.lit(4)).alias("starts_with"),
+                        F.length("candidate").alias("length"), "probability", "is_secret")

@@ -26,6 +26,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.llm.common import stored
 
@@ -39,7 +40,8 @@ FLUSH = 300_000
 RANGE_BYTES = 16 << 20
 SAMPLED_TEXTS = 2_000
 _REMOVED = "doc_id long, version long, start long, stop long"
-_RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
+_RESULT = [StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")] + [
+    StructField(n, StringType()) for n in ("kept_sha256", "kept")]
 
 
 class Stretches:
@@ -293,20 +295,21 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """What is left of every document once passages of smaller documents are taken out.
 
-    One row for each row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (separate removed
-    runs), ``kept_sha256`` of the remaining bytes, and ``kept``, those bytes as text; where a cut runs
+    One row for each row of ``docs``, which is in ``row``, with ``n_bytes``, ``n_removed``, ``n_spans`` (separate
+    removed runs), ``kept_sha256`` of the remaining bytes, and ``kept``, those bytes as text; where a cut runs
     through a character, its loose bytes are left out of ``kept``.  Null texts count as empty.  Rows
     without ``doc_id`` are neither cut nor compared; rows with one id are not compared with each other.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "version", F.xxhash64("text"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = rows.select("row", "text", F.col("row.doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text, starts, stops in zip(batch.column("doc_id").to_pylist(), batch.column("text"),
-                                                   batch.column("starts"), batch.column("stops")):
-                data = text.as_buffer().to_pybytes() if len(text.as_buffer() or b"") else b""
+            if not batch.num_rows:
+                continue
+            found = []
+            for text, starts, stops in zip(batch.column("text"), batch.column("starts"), batch.column("stops")):
+                data = text.as_buffer().to_pybytes()
                 removed, spans, kept, at = 0, 0, [], 0
                 if starts.is_valid:
                     order = np.argsort(starts.values.to_numpy(), kind="stable")
@@ -316,15 +319,21 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                         kept.append(data[at:a])
                         removed, spans, at = removed + b - a, spans + 1, b
                 left = b"".join([*kept, data[at:]])
-                rows.append((doc_id, len(data), removed, spans, hashlib.sha256(left).hexdigest(), left.decode("utf-8", "ignore")))
-            if rows:
-                types = [pa.int64()] * 4 + [pa.string()] * 2
-                names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+                found.append((len(data), removed, spans, hashlib.sha256(left).hexdigest(), left.decode("utf-8", "ignore")))
+            types = [pa.int64()] * 3 + [pa.string()] * 2
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *[pa.array(c, t) for c, t in zip(zip(*found), types)]],
+                                             ["row", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    spans = stored(repeated_passages(texts).distinct(), "passages")
+    spans = stored(repeated_passages(texts.select("doc_id", "version", "text")), "passages")
     # One entry per document, as long as the document at most.
-    spans = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return (texts.join(spans, ["doc_id", "version"], "left")
-            .select("doc_id", "text", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
-            .mapInArrow(cut, _RESULT))
+    spans = spans.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    joined = texts.join(spans, ["doc_id", "version"], "left").select(
+        "row", "text", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
+    return joined.mapInArrow(cut, StructType([joined.schema["row"], *_RESULT]))
+
+
+def without_repeated_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` with such passages cut out of ``text`` and ``n_chars`` brought up to date; every row stays."""
+    changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
+    left = remove_repeated_passages(docs)
+    return left.select(*[changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns])
