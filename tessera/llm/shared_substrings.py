@@ -36,8 +36,8 @@ ANCHORS = WINDOW - GRAM + 1
 #: Whatever 50 bytes around an anchor two texts share, they share one of these sides of it.
 RIGHT, LEFT = 29, 21
 SLICE = 1 << 18
-FLUSH = 300_000
-RANGE_BYTES = 16 << 20
+FLUSH = 150_000
+RANGE_BYTES = 4 << 20
 SAMPLED_TEXTS = 2_000
 _REMOVED = "doc_id long, version long, start long, stop long"
 _RESULT = [StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")] + [
