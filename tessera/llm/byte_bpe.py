@@ -25,7 +25,7 @@ from tessera.llm.common import whole_texts
 
 #: How the vocabulary's tokenizer splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 _OUT = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -62,8 +62,9 @@ class ByteBpe:
             self._rank[whole], self._halves[whole] = rank, pair
         self._automaton = ahocorasick.Automaton()
         for token, number in self._id.items():
-            self._automaton.add_word(token.decode("latin-1"), (len(token), number))
+            self._automaton.add_word(token.decode("latin-1"), number)
         self._automaton.make_automaton()
+        self._reach = max(map(len, self._id))
         self._fits: dict[tuple[int, int], bool] = {}
         self._shorter: dict[int, int] = {}
         self._words: dict[str, bytes] = {}
@@ -102,19 +103,23 @@ class ByteBpe:
             self._shorter[token] = found
         return found
 
+    def _longest(self, text: str, at: int) -> int:
+        """The longest token that starts at ``at``."""
+        return next(self._automaton.iter_long(text[at:at + self._reach]))[1]
+
     def encode_bytes(self, data: bytes) -> list[int]:
         """Ids of one piece of text that the split pattern gives."""
         whole = self._id.get(data)
         if whole is not None:
             return [whole]
-        longest = [(0, -1)] * len(data)
-        for end, match in self._automaton.iter(data.decode("latin-1")):
-            start = end - match[0] + 1
-            if match > longest[start]:
-                longest[start] = match
+        text = data.decode("latin-1")
+        ids = [token for _, token in self._automaton.iter_long(text)]
+        # Taking the longest token each time is right more often than not.
+        if all(map(self.fits, ids, ids[1:])):
+            return ids
         open_ends = bytearray(b"\1") * (len(data) + 1)
-        ids: list[int] = []
-        at, token = 0, longest[0][1]
+        at, token = 0, ids[0]
+        ids = []
         while at < len(data):
             while token >= 0:
                 end = at + len(self._bytes[token])
@@ -124,7 +129,7 @@ class ByteBpe:
             if token >= 0:
                 ids.append(token)
                 at = end
-                token = longest[at][1] if at < len(data) else -1
+                token = self._longest(text, at) if at < len(data) else -1
             else:
                 open_ends[at] = 0
                 last = ids.pop()

@@ -25,6 +25,7 @@ from tessera.llm.common import range_bounds, range_number, shuffle_partitions, w
 from tessera.llm.near_duplicates import mix
 
 CELLS = 24
+_SHIFTS, _PARTS = (np.array(v, dtype=np.uint64)[:, None] for v in ((0, 21, 42), (0, 1, 2)))
 _PIECE = regex.compile(r"[^\n.!?|*&]{1,80}[\n.!?|*&]*|[\n.!?|*&]+")
 _OUT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double")
@@ -48,13 +49,12 @@ class Sketch:
         self._add(digests, np.ones(len(digests), dtype=np.int64))
 
     def _add(self, digests: np.ndarray, times: np.ndarray) -> None:
-        third, checks = self.cells // 3, mix(digests)
-        for part, shift in enumerate((0, 21, 42)):
-            place = (checks >> np.uint64(shift) & np.uint64(0x1FFFFF)) % np.uint64(third) + np.uint64(part * third)
-            place = place.astype(np.int64)
-            np.add.at(self.counts, place, times)
-            np.bitwise_xor.at(self.keys, place, digests)
-            np.bitwise_xor.at(self.checks, place, checks)
+        third, checks = np.uint64(self.cells // 3), mix(digests)
+        place = ((checks >> _SHIFTS) & np.uint64(0x1FFFFF)) % third + _PARTS * third
+        place = place.astype(np.int64).ravel()
+        np.add.at(self.counts, place, np.tile(times, 3))
+        np.bitwise_xor.at(self.keys, place, np.tile(digests, 3))
+        np.bitwise_xor.at(self.checks, place, np.tile(checks, 3))
 
     def __sub__(self, other: Sketch) -> Sketch:
         left = Sketch(np.empty(0, dtype=np.uint64), self.cells)
@@ -89,8 +89,7 @@ def differing_paragraphs(a: np.ndarray, b: np.ndarray, first: Sketch | None = No
     """Digests that only ``a`` and only ``b`` has; ``first`` is a difference of small tables to try first."""
     found, cells = (first.peel() if first else None), CELLS
     while found is None:
-        # The next size holds a difference of half of all digests; after that sizes double.
-        cells = max(2 * cells, 3 * ((len(a) + len(b)) // 4))
+        cells *= 3
         found = (Sketch(a, cells) - Sketch(b, cells)).peel()
     return found
 

@@ -9,8 +9,9 @@ probability equal to the similarity of the sets.
 Sketches are cut into bands.  Documents that agree on a band are candidates, and every candidate pair
 that is needed to tell components apart is verified on the full sets.  Groups of thousands of copies do
 not turn into all their pairs: equal sets are merged first, and in a band the documents are sorted by
-the sketch from that band on, where each is paired with the next few only.  Neighbours there agree
-on the most coordinates, the order differs from band to band, and links join what they reach.
+the sketch from that band on, where each is paired with the next few and with the one most like all
+of them.  Neighbours there agree on the most coordinates, the order differs from band to band, and links join
+what they reach.
 """
 
 from __future__ import annotations
@@ -31,9 +32,10 @@ from tessera.llm.components import connected_components
 
 ROWS = 5
 MISSED = 1e-6
-NEIGHBOURS = 8
+NEIGHBOURS = 2
 PAIRS_PER_TASK = 5_000
-CACHED_WORDS = 400_000
+_KEY = 10 + 2 * ROWS
+CACHED_WORDS = 1_000_000
 _SKETCHES = "doc_id long, n_shingles long, content binary, bands array<binary>"
 
 
@@ -139,25 +141,45 @@ def sketch_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return whole_texts(docs).mapInArrow(describe, _SKETCHES)
 
 
+def _with_centre(bands: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Pairs of each document with the centre of its band: one whose following rows are the most common.
+
+    Edited copies of one text agree with it more than with each other, row by row.
+    """
+    block = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    size = np.diff(block, append=len(keys))
+    run = np.cumsum(np.append(True, bands[1:] != bands[:-1])) - 1
+    order = np.lexsort((-size, run[block]))
+    _, first = np.unique(run[block][order], return_index=True)
+    centre = ids[block[order[first]]][run]
+    apart = centre != ids
+    return np.stack([ids[apart], centre[apart]])
+
+
 def candidate_pairs(sketched: DataFrame) -> DataFrame:
     """Distinct pairs ``a < b`` of documents that share a band and lie close in its order."""
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, keys = np.empty(0, dtype=np.int64), np.empty(0, dtype="S9")
+        ids, keys = np.empty(0, dtype=np.int64), np.empty(0, dtype=f"S{_KEY}")
         for batch in batches:
-            own = np.array([k[:9] + b"\1" for k in batch.column("key").to_pylist()], dtype="S10")
+            # numpy drops zero bytes at the end, hence the closing 1.
+            own = np.array([k + b"\1" for k in batch.column("key").to_pylist()], dtype=f"S{_KEY}")
             if len(keys):
                 own, owners = np.concatenate([keys, own]), np.concatenate([ids, batch.column("doc_id").to_numpy()])
             else:
                 owners = batch.column("doc_id").to_numpy()
+            if not len(own):
+                continue
             old, found = len(ids), []
+            full, own = own, np.array([k[:9] + b"\1" for k in own.tolist()], dtype="S10")
+            found.append(_with_centre(own, full, owners))
             for step in range(1, NEIGHBOURS + 1):
                 later = np.arange(max(step, old), len(own))
                 later = later[own[later] == own[later - step]]
                 found.append(np.stack([owners[later], owners[later - step]]))
             pairs = np.concatenate(found, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0))], ["a", "b"])
-            ids, keys = owners[-NEIGHBOURS:], own[-NEIGHBOURS:]
+            ids, keys = owners[-NEIGHBOURS:], full[-NEIGHBOURS:]
 
     rows = sketched.select("doc_id", F.explode("bands").alias("key"))
     ordered = rows.repartitionByRange(shuffle_partitions(sketched.sparkSession), "key", "doc_id")

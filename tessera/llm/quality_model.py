@@ -30,7 +30,7 @@ MARKS = 4
 REACH = 2
 TRAINING_TEXTS = 20_000
 HIDDEN = 32
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 _LOWER, _UPPER, _DIGIT = (regex.compile(p) for p in (r"\p{Ll}+|\p{Lo}+", r"\p{Lu}+", r"\d+"))
 
 
