@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -36,6 +37,21 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class _Words(dict):
+    """Maps a piece of text to its ids as little-endian 32-bit bytes, filled when first asked for."""
+
+    def __init__(self, coder: ByteBpe):
+        super().__init__()
+        self._encode = coder.encode_bytes
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        ids = self._encode(word.encode("utf-8"))
+        found = self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
+
 class ByteBpe:
     """Encoder and decoder for one vocabulary file; also a cache from word to ids."""
 
@@ -67,7 +83,7 @@ class ByteBpe:
         self._reach = max(map(len, self._id))
         self._fits: dict[tuple[int, int], bool] = {}
         self._shorter: dict[int, int] = {}
-        self._words: dict[str, bytes] = {}
+        self._words = _Words(self)
         self._special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self._word = regex.compile(SPLIT)
         self._decimal = [b"%d" % i for i in range(len(self._bytes))]
@@ -137,20 +153,14 @@ class ByteBpe:
                 token = last
         return ids
 
-    def _word_ids(self, word: str) -> bytes:
-        if len(self._words) >= CACHED_WORDS:
-            self._words.clear()
-        found = self._words[word] = np.array(self.encode_bytes(word.encode("utf-8")), dtype="<u4").tobytes()
-        return found
-
     def encode(self, text: str) -> np.ndarray:
         """All ids of a text; the strings of special tokens give their ids."""
-        known, parts = self._words, []
+        parts = []
         for part in self._special_split.split(text):
             if part in self.special:
                 parts.append(np.array([self.special[part]], dtype="<u4").tobytes())
                 continue
-            parts += [known.get(w) or self._word_ids(w) for m in self._word.finditer(part) if (w := m[0])]
+            parts.append(b"".join(map(self._words.__getitem__, self._word.findall(part))))
         return np.frombuffer(b"".join(parts), dtype="<u4")
 
     def decode(self, ids: np.ndarray, step: int = 1 << 18) -> bytes:

@@ -5,7 +5,7 @@ A text's paragraphs (pieces that end at a line or sentence end, 80 characters at
 the XOR of its digests and the XOR of their check sums.  Subtracting two tables cancels all common
 paragraphs.  What is left is peeled: a cell with a single digest gives it away, and taking that digest out of its other
 cells opens more of them.  If the tables are too small for the difference, larger ones are made from
-the digests and subtracted again, until all differing digests are recovered.
+the digests, as large as the failed difference suggests, and subtracted again, until all differing digests are recovered.
 """
 
 from __future__ import annotations
@@ -52,9 +52,9 @@ class Sketch:
         third, checks = np.uint64(self.cells // 3), mix(digests)
         place = ((checks >> _SHIFTS) & np.uint64(0x1FFFFF)) % third + _PARTS * third
         place = place.astype(np.int64).ravel()
-        np.add.at(self.counts, place, np.tile(times, 3))
-        np.bitwise_xor.at(self.keys, place, np.tile(digests, 3))
-        np.bitwise_xor.at(self.checks, place, np.tile(checks, 3))
+        np.add.at(self.counts, place, np.concatenate([times] * 3))
+        np.bitwise_xor.at(self.keys, place, np.concatenate([digests] * 3))
+        np.bitwise_xor.at(self.checks, place, np.concatenate([checks] * 3))
 
     def __sub__(self, other: Sketch) -> Sketch:
         left = Sketch(np.empty(0, dtype=np.uint64), self.cells)
@@ -62,8 +62,14 @@ class Sketch:
         left.keys, left.checks = self.keys ^ other.keys, self.checks ^ other.checks
         return left
 
+    def estimate(self) -> float:
+        """About how many digests differ: in a difference each adds or takes one at three random cells."""
+        return float((self.counts ** 2).sum()) / 3
+
     def peel(self) -> tuple[np.ndarray, np.ndarray] | None:
         """Digests only in the first text and only in the second; None if the table is too small."""
+        if self.estimate() > self.cells:
+            return None
         mine, theirs = [], []
         for _ in range(self.cells):
             single = np.flatnonzero((np.abs(self.counts) == 1) & (self.checks == mix(self.keys)))
@@ -87,11 +93,13 @@ class Sketch:
 
 def differing_paragraphs(a: np.ndarray, b: np.ndarray, first: Sketch | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Digests that only ``a`` and only ``b`` has; ``first`` is a difference of small tables to try first."""
-    found, cells = (first.peel() if first else None), CELLS
-    while found is None:
-        cells *= 3
-        found = (Sketch(a, cells) - Sketch(b, cells)).peel()
-    return found
+    left = first or Sketch(a) - Sketch(b)
+    while True:
+        needed, found = left.estimate(), left.peel()
+        if found is not None:
+            return found
+        cells = 3 * int(max(2 * left.cells, 2 * needed) / 3 + 1)
+        left = Sketch(a, cells) - Sketch(b, cells)
 
 
 def likeness(a: np.ndarray, b: np.ndarray, first: Sketch | None = None) -> float:
