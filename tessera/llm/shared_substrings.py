@@ -39,7 +39,7 @@ SLICE = 1 << 18
 FLUSH = 150_000
 RANGE_BYTES = 4 << 20
 SAMPLED_TEXTS = 2_000
-_REMOVED = "doc_id long, version long, start long, stop long"
+_REMOVED = "doc_id long, version long, starts array<long>, stops array<long>"
 _RESULT = [StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")] + [
     StructField(n, StringType()) for n in ("kept_sha256", "kept")]
 
@@ -243,9 +243,9 @@ def _splitters(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Byte ranges (``doc_id``, ``version``, ``start``, ``stop``) that a smaller document also holds.
+    """Byte ranges that a smaller document also holds: ``doc_id``, ``version``, ``starts`` and ``stops``.
 
-    Ranges may overlap.  ``docs`` has ``doc_id``, ``text`` and ``version``, which tells rows with one id apart.
+    A document may have several rows, and ranges may overlap.  ``docs`` has ``doc_id``, ``text`` and ``version``, which tells rows with one id apart.
     """
     texts = docs.where("doc_id is not null")
     splitters, frequent = _splitters(texts)
@@ -285,8 +285,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [Stretches.unpack(p.as_py()) for batch in batches for p in batch.column("packed")]
         if parts:
-            for found in repeated_spans(Stretches.join(parts)):
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["doc_id", "version", "start", "stop"])
+            found = [np.concatenate(x) for x in zip(*repeated_spans(Stretches.join(parts)))]
+            if found and len(found[0]):
+                doc, version, start, stop = (x[np.lexsort(found[:2])] for x in found)
+                first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (version[1:] != version[:-1])))
+                bounds = pa.array(np.append(first, len(doc)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc[first]), pa.array(version[first]), pa.ListArray.from_arrays(bounds, pa.array(start)),
+                     pa.ListArray.from_arrays(bounds, pa.array(stop))], ["doc_id", "version", "starts", "stops"])
 
     sent = texts.mapInArrow(send, "range int, packed binary")
     return sent.repartitionById(ranges, "range").mapInArrow(compare, _REMOVED)
@@ -326,9 +332,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     spans = stored(repeated_passages(texts.select("doc_id", "version", "text")), "passages")
     # One entry per document, as long as the document at most.
-    spans = spans.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    spans = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("starts", "stops")).alias("spans"))
     joined = texts.join(spans, ["doc_id", "version"], "left").select(
-        "row", "text", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
+        "row", "text", F.flatten("spans.starts").alias("starts"), F.flatten("spans.stops").alias("stops"))
     return joined.mapInArrow(cut, StructType([joined.schema["row"], *_RESULT]))
 
 

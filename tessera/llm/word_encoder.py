@@ -47,7 +47,7 @@ class WordEncoder(dict):
         elif (small := word.lower()) != word and small.isalpha() and "\u03a3" not in word:
             # Capital sigma has two small forms, between which the tokenizer does not choose as Python does.
             found = self[small]
-        elif word.isalpha() and is_normalized("NFC", word):
+        elif small == word and word.isalpha() and is_normalized("NFC", word):
             # Small letters are one piece for the tokenizer's model, which reads their bytes as letters.
             letters = word if word.isascii() else word.encode().decode("latin-1").translate(_LETTERS)
             found = self._bytes([t.id for t in self._model.tokenize(letters)])
