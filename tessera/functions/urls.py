@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text after the last slash once every trailing slash is removed.
-_LAST_SEGMENT = r"([^/]*)/*$"
+_LAST_SEGMENT = r"([^/]*)/*\z"
 
 
 def last_path_segment(url: Column) -> Column:
@@ -21,4 +21,4 @@ def url_id(url: Column) -> Column:
     the expression safe under ANSI mode.
     """
     segment = last_path_segment(url)
-    return F.when(segment.rlike(r"^[0-9]+$"), segment.try_cast("bigint"))
+    return F.when(segment.rlike(r"^[0-9]+\z"), segment.try_cast("bigint"))

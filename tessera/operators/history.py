@@ -91,7 +91,7 @@ def _decode_columns(dump: DataFrame) -> DataFrame:
     complete = F.forall(spans, lambda s: s["label"].isNotNull() & s["text"].isNotNull()
                         & s["start"].isNotNull() & s["end"].isNotNull())
     ts = parse_iso_offset(F.col("timestamp"))
-    seq = F.when(F.col("id").rlike(r"^[0-9]+$"), F.col("id").try_cast("bigint"))
+    seq = F.when(F.col("id").rlike(r"^[0-9]+\z"), F.col("id").try_cast("bigint"))
     fault = (F.when(seq.isNull(), F.lit("id"))
              .when(F.col("input_text").isNull(), F.lit("input_text"))
              .when(F.col("model").isNull(), F.lit("model"))

@@ -1,62 +1,60 @@
-"""An append-only prediction history stored as Parquet batches.
+"""An append-only prediction history stored as Parquet batches with gap-free ids.
 
 The store is an optional read-only *base* table (for example an imported history) plus a root
-folder with one sub-folder per appended batch, ``batch=<id>``.  Writing a batch overwrites only
-its own folder, so re-running a batch replaces its rows instead of adding more.  Appends take
-their first sequence number from the base and the *other* batches, which makes a replayed batch
-get the same ids.  Parquet has no transactions: one writer at a time must append, which
-:meth:`HistoryStore.lock` helps enforce.
+folder with one sub-folder per appended batch, ``batch=<id>``.  A small state file holds the last
+sequence number and the batch that is being written:
+
+* :meth:`HistoryStore.reserve` records a batch's range of numbers *before* its data is written.  After a
+  crash the same batch gets the same range again, and no other batch may start until it is finished.
+* Running a finished batch again gives it its old numbers.  Only the latest batch may change its size;
+  a different size of an earlier one would tear a hole or collide, so it is refused.
+
+One writer at a time may append; :meth:`HistoryStore.lock` sees to that, and lets the lock of a dead writer
+lapse.  All files are reached through Spark's file systems.
 """
 
 from __future__ import annotations
 
-import os
+import json
+import threading
 import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, IllegalArgumentException
 
 from tessera.functions.spans import SPANS_TYPE
-from tessera.session import local_path
+from tessera.sources.files import SharedFile
 
 HISTORY_COLUMNS = ["seq", "id", "input_text", "output", "model", "ts"]
 _EMPTY_SCHEMA = f"seq bigint, id string, input_text string, output {SPANS_TYPE.simpleString()}, model string, ts timestamp"
 
 
-def _is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def _may_exist(path: str) -> bool:
-    """False when a local path is missing; remote paths are tried by reading them."""
-    if not _is_local(path):
-        return True
-    return os.path.isdir(local_path(path))
-
-
 class StoreBusyError(RuntimeError):
     """Another writer holds the store's lock."""
 
 
+class UnfinishedBatchError(RuntimeError):
+    """An earlier batch was interrupted and must be run again first."""
+
+
 @dataclass(frozen=True)
 class HistoryStore:
     root: str
     base: str | None = None
+    lock_seconds: float = 60.0
+
+    def _file(self, name: str) -> SharedFile:
+        return SharedFile(SparkSession.active(), f"{self.root.rstrip('/')}/{name}")
 
     def batch_path(self, batch_id: str) -> str:
         return f"{self.root.rstrip('/')}/batch={batch_id}"
 
     def _batches(self, spark: SparkSession) -> DataFrame | None:
-        if not _may_exist(self.root):
-            return None
-        try:
-            df = spark.read.option("basePath", self.root).parquet(f"{self.root.rstrip('/')}/batch=*")
-        except (AnalysisException, IllegalArgumentException, Py4JJavaError):
+        if not SharedFile(spark, self.root).any_child("batch="):
             return None
+        df = spark.read.option("basePath", self.root).parquet(f"{self.root.rstrip('/')}/batch=*")
         return df.withColumn("batch", F.col("batch").cast("string"))
 
     def read(self, spark: SparkSession, exclude_batch: str | None = None) -> DataFrame:
@@ -76,71 +74,70 @@ class HistoryStore:
             out = out.unionByName(p)
         return out
 
-    def _commits(self, spark: SparkSession) -> DataFrame | None:
-        path = f"{self.root.rstrip('/')}/_commits"
-        if not _may_exist(path):
-            return None
-        try:
-            return spark.read.parquet(path)
-        except (AnalysisException, IllegalArgumentException, Py4JJavaError):
-            return None
-
-    def _commit(self, spark: SparkSession, batch_id: str, last: int | None) -> None:
-        spark.createDataFrame([(batch_id, last)], "batch string, last_seq bigint") \
-            .write.mode("append").parquet(f"{self.root.rstrip('/')}/_commits")
-
-    def last_seq(self, spark: SparkSession, exclude_batch: str | None = None) -> int:
-        """The largest stored ``seq`` (0 when empty), not counting ``exclude_batch``.
-
-        Read from the small commit log, not from the records: the base table's largest value is
-        recorded once, and every written batch records its own.
-        """
-        commits = self._commits(spark)
-        if self.base and (commits is None or commits.where(F.col("batch") == "_base").limit(1).count() == 0):
-            base_max = spark.read.parquet(self.base).agg(F.max("seq")).first()[0]
-            self._commit(spark, "_base", base_max)
-            commits = self._commits(spark)
-        if commits is None:
-            return 0
-        if exclude_batch is not None:
-            commits = commits.where(F.col("batch") != exclude_batch)
-        return int(commits.agg(F.coalesce(F.max("last_seq"), F.lit(0))).first()[0])
+    def _state(self, spark: SparkSession) -> dict:
+        text = self._file("_state.json").read()
+        if text is not None:
+            return json.loads(text)
+        last = spark.read.parquet(self.base).agg(F.max("seq")).first()[0] if self.base else 0
+        return {"last": last or 0, "latest": None, "before_latest": last or 0, "open": None}
+
+    def reserve(self, spark: SparkSession, batch_id: str, rows: int) -> int:
+        """Record that ``batch_id`` takes the next ``rows`` numbers; returns the number before its first."""
+        state = self._state(spark)
+        open_batch = state["open"]
+        if open_batch and open_batch["batch"] != batch_id:
+            raise UnfinishedBatchError(f"batch {open_batch['batch']} of {self.root} was interrupted; run it again first")
+        latest = batch_id == state["latest"]
+        if latest:
+            before = state["before_latest"]
+        elif open_batch or SharedFile(spark, self.batch_path(batch_id)).exists():
+            if open_batch:
+                before, stored = open_batch["before"], open_batch["rows"]
+            else:
+                first, stored = spark.read.parquet(self.batch_path(batch_id)).agg(F.min("seq"), F.count("seq")).first()
+                before = (first or 1) - 1
+            if stored != rows:
+                raise ValueError(f"batch {batch_id} had {stored} records and now has {rows}, but later batches follow it")
+        else:
+            before, latest = state["last"], True
+        if latest:
+            state |= {"latest": batch_id, "before_latest": before, "last": before + rows}
+        state["open"] = {"batch": batch_id, "before": before, "rows": rows}
+        self._file("_state.json").replace(json.dumps(state))
+        return before
 
     def write_batch(self, records: DataFrame, batch_id: str) -> str:
-        """Write (or replace) one batch, then record its largest ``seq`` in the commit log."""
+        """Write (or replace) a batch whose numbers were reserved, then mark it as finished."""
         path = self.batch_path(batch_id)
         records.select(*HISTORY_COLUMNS, *[c for c in records.columns if c not in HISTORY_COLUMNS]) \
             .write.mode("overwrite").parquet(path)
-        last = records.sparkSession.read.parquet(path).agg(F.max("seq")).first()[0]
-        self._commit(records.sparkSession, batch_id, last)
+        state = self._state(records.sparkSession)
+        self._file("_state.json").replace(json.dumps(state | {"open": None}))
         return path
 
     @contextmanager
     def lock(self):
-        """Exclusive writer lock: a lock file created atomically next to the batches.
-
-        The lock is taken on local and mounted file systems.  Remote stores (``hdfs://``,
-        ``s3://``, ...) have no atomic create that every one of them honours, so there the job
-        scheduler must run one writer at a time and this lock does nothing.  The lock file made
-        by this call is removed on exit.
-        """
-        if not _is_local(self.root):
-            yield
-            return
-        folder = local_path(self.root)
-        os.makedirs(folder, exist_ok=True)
-        path = os.path.join(folder, "_writer.lock")
-        token = uuid.uuid4().hex
-        try:
-            fd = os.open(path, os.O_CREAT | os.O_EXCL | os.O_WRONLY)
-        except FileExistsError as exc:
-            raise StoreBusyError(f"history store {self.root} is locked by another writer") from exc
-        with os.fdopen(fd, "w") as fh:
-            fh.write(token)
+        """Exclusive writer lock.  Its holder renews it; unrenewed for ``lock_seconds``, it may be taken over."""
+        file, token = self._file("_writer.lock"), uuid.uuid4().hex
+        if not file.create(token):
+            age = file.age_seconds()
+            if age is not None and age < self.lock_seconds:
+                raise StoreBusyError(f"history store {self.root} is locked by another writer")
+            file.replace(token)
+            if file.read() != token:
+                raise StoreBusyError(f"history store {self.root} was just locked by another writer")
+        done = threading.Event()
+
+        def renew() -> None:
+            while not done.wait(self.lock_seconds / 4):
+                file.touch()
+
+        keeper = threading.Thread(target=renew, daemon=True)
+        keeper.start()
         try:
             yield
         finally:
-            with open(path) as fh:
-                mine = fh.read() == token
-            if mine:
-                os.remove(path)
+            done.set()
+            keeper.join()
+            if file.read() == token:
+                file.delete()

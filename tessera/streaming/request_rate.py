@@ -1,7 +1,7 @@
 """Streaming count of accepted requests per model and UTC hour of request time.
 
-Late rows still count in their own hour, however late: the hourly counts are kept as state
-(bounded by models x hours, not by traffic) and the whole small result is rewritten each trigger.
+Late rows still count in their own hour, however late.  Each micro-batch writes the hourly counts of its new
+requests, and the sum over all micro-batches, one row per model and hour, is rewritten after each.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tessera.operators.lifecycle import DEFAULT_MODELS
 from tessera.operators.requests import assess_requests
 from tessera.session import new_work_dir
 from tessera.sources.tables import model_lifecycle, table_path
-from tessera.streaming.requests_stream import request_stream
+from tessera.streaming.requests_stream import new_requests, request_stream
 
 
 def hourly_accepted(requests: DataFrame, lifecycle: DataFrame, allowed: Sequence[str] = DEFAULT_MODELS) -> DataFrame:
@@ -28,12 +28,15 @@ def hourly_accepted(requests: DataFrame, lifecycle: DataFrame, allowed: Sequence
 
 def run_request_rate(spark: SparkSession, requests_path: str, lifecycle: DataFrame, out_path: str,
                      checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True):
-    counts = hourly_accepted(request_stream(spark, requests_path, max_files_per_trigger), lifecycle)
+    parts = f"{out_path}-parts"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        fresh = new_requests(batch, batch_id, f"{out_path}-seen")
+        hourly_accepted(fresh, lifecycle).write.mode("overwrite").parquet(f"{parts}/batch={batch_id}")
+        (batch.sparkSession.read.parquet(f"{parts}/batch=*").groupBy("model", "window_start")
+         .agg(F.sum("requests").alias("requests")).write.mode("overwrite").parquet(out_path))
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(each_batch)
+    writer = (request_stream(spark, requests_path, max_files_per_trigger).writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()

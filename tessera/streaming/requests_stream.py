@@ -1,21 +1,22 @@
-"""Reading the request table as a stream, de-duplicated with bounded state.
+"""Reading the request table as a stream that counts every request once, however late it comes.
 
-A re-delivered request is an exact copy, so it carries the same ``received_at``; de-duplicating
-on ``(request_id, received_at)`` under a watermark on ``received_at`` keeps only as much state as
-the watermark delay covers.  Files are read in arrival order, so ``received_at`` only grows
-from one micro-batch to the next; a row arriving more than the window behind rows already read
-would be treated as late, which arrival-ordered input never produces.
+A queue may deliver a request again, as an exact copy and so with the same ``received_at``.  Each micro-batch
+drops copies of requests that earlier ones have recorded; the record is kept by day of arrival, and only the
+days that occur in the micro-batch are read.  No watermark drops late rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.operators.requests import distinct_requests
+from tessera.sources.files import SharedFile
 
 REQUEST_SCHEMA = "request_id bigint, ts timestamp, received_at timestamp, model string, text string"
 
 
-def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                   redelivery_window: str = "7 days") -> DataFrame:
+def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a folder of request files, or one ``.parquet`` file (its folder, filtered by name)."""
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
@@ -23,6 +24,22 @@ def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     if path.rstrip("/").endswith(".parquet"):
         folder, name = path.rstrip("/").rsplit("/", 1)
         reader, path = reader.option("pathGlobFilter", name), folder
-    return (reader.parquet(path)
-            .withWatermark("received_at", redelivery_window)
-            .dropDuplicates(["request_id", "received_at"]))
+    return reader.parquet(path)
+
+
+def new_requests(batch: DataFrame, batch_id: int, record: str) -> DataFrame:
+    """Requests of a micro-batch that no earlier one had; they are added to the folder ``record``.
+
+    Replaying a micro-batch gives the same requests and replaces its part of the record.
+    """
+    spark = batch.sparkSession
+    day = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("none"))
+    requests = distinct_requests(batch).withColumn("received_day", day)
+    if SharedFile(spark, record).any_child("batch="):
+        days = [r[0] for r in requests.select("received_day").distinct().collect()]
+        earlier = (spark.read.schema("request_id bigint, batch bigint, received_day string").option("basePath", record)
+                   .parquet(f"{record}/batch=*").where(F.col("received_day").isin(days) & (F.col("batch") < batch_id)))
+        requests = requests.join(earlier.select("received_day", "request_id"), ["received_day", "request_id"], "left_anti")
+    path = f"{record}/batch={batch_id}"
+    requests.select("request_id", "received_day").write.mode("overwrite").partitionBy("received_day").parquet(path)
+    return requests.drop("received_day")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import time
 import os
 import uuid
 
@@ -11,7 +13,7 @@ from tessera.operators.quality import QualityGateError
 from tessera.plans.ingest import ingest_catalog
 from tessera.plans.predict import predict_requests
 from tessera.plans.upsert import upsert_runs
-from tessera.sources.history_store import HistoryStore, StoreBusyError
+from tessera.sources.history_store import HistoryStore, StoreBusyError, UnfinishedBatchError
 from tessera.streaming.predict_stream import run_predict_stream, stream_results
 
 from .catalog_fixture import ENTITIES, FETCH_DDL, fetch_rows, fetches
@@ -70,7 +72,7 @@ def test_predictions_rerun_and_continue(spark, scratch):
     assert spans[10] is None and all(r.record_id for r in first if r.outcome == "ok")
 
 
-def test_store_allows_one_writer(scratch):
+def test_store_allows_one_writer(spark, scratch):
     store = HistoryStore(root=_fresh(scratch, "lock"))
     with store.lock():
         with pytest.raises(StoreBusyError):
@@ -80,6 +82,68 @@ def test_store_allows_one_writer(scratch):
         pass
 
 
+def _append(spark, store, batch, rows):
+    """Append made-up records; returns their numbers."""
+    from pyspark.sql import functions as F
+    from tessera.sources.history_store import HISTORY_COLUMNS
+    before = store.reserve(spark, batch, rows)
+    seq = (F.col("id") + before + 1).alias("seq")
+    empty = store.read(spark).schema
+    made = spark.range(rows).select(seq, *[F.lit(None).cast(empty[c].dataType).alias(c) for c in HISTORY_COLUMNS[1:]])
+    store.write_batch(made, batch)
+    return list(range(before + 1, before + rows + 1))
+
+
+def test_ids_stay_unique_without_gaps_through_reruns_and_crashes(spark, scratch):
+    store = HistoryStore(root=_fresh(scratch, "ids"))
+    assert _append(spark, store, "a", 3) == [1, 2, 3]
+    assert _append(spark, store, "b", 2) == [4, 5]
+    assert _append(spark, store, "a", 3) == [1, 2, 3]
+    with pytest.raises(ValueError, match="later batches"):
+        store.reserve(spark, "a", 2)
+    assert _append(spark, store, "b", 1) == [4]
+    assert store.reserve(spark, "c", 2) == 4  # the writer dies here
+    with pytest.raises(UnfinishedBatchError):
+        store.reserve(spark, "d", 1)
+    assert _append(spark, store, "c", 2) == [5, 6]
+    assert _append(spark, store, "d", 1) == [7]
+    assert sorted(r.seq for r in store.read(spark).collect()) == list(range(1, 8))
+
+
+def test_lock_of_a_dead_writer_lapses(spark, scratch):
+    store = HistoryStore(root=_fresh(scratch, "dead"), lock_seconds=1.0)
+    store._file("_writer.lock").create("left behind")
+    with pytest.raises(StoreBusyError):
+        with store.lock():
+            pass
+    time.sleep(1.5)
+    with store.lock():
+        time.sleep(1.5)
+        with pytest.raises(StoreBusyError):
+            with store.lock():
+                pass
+
+
+def test_stream_counts_requests_from_any_file_order_and_sees_new_deletes(spark, scratch):
+    from tessera.streaming.requests_stream import REQUEST_SCHEMA
+    work = _fresh(scratch, "order")
+    day = lambda n: dt.datetime(2024, 5, n, 12)
+    # Made-up requests; the second file arrived weeks before the first and repeats one of its rows later on.
+    files = [[(1, day(20), day(20), "ner_web_sm", "a"), (2, day(20), day(20), "ner_web_sm", "b")],
+             [(3, day(1), day(1), "ner_web_sm", "c")], [(3, day(1), day(1), "ner_web_sm", "c"), (4, day(25), day(25), "ner_web_sm", "d")]]
+    events = [(1, dt.datetime(2024, 4, 1), "ner_web_sm", "load", None)]
+    read = lambda: spark.createDataFrame(events, "event_id long, ts timestamp, model string, action string, description string")
+    store = HistoryStore(root=f"{work}/history")
+    for n, rows in enumerate(files):
+        if n == 2:
+            events.append((2, dt.datetime(2024, 5, 22), "ner_web_sm", "delete", None))
+        spark.createDataFrame(rows, REQUEST_SCHEMA).coalesce(1).write.parquet(f"{work}/in/part{n}")
+        run_predict_stream(spark, f"{work}/in/*", read, store, work, f"{work}/ckpt")
+    found = {r.request_id: r.outcome for r in stream_results(spark, work).collect()}
+    assert found == {1: "ok", 2: "ok", 3: "ok", 4: "deleted"}
+    assert stream_results(spark, work).count() == 4
+
+
 def test_stream_restart_adds_nothing_and_matches_batch(spark, scratch):
     work = _fresh(scratch, "stream")
     source = f"{work}/requests"
