@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.urls import url_id
-from tessera.operators.payloads import json_int32, json_string, latest_payloads, variant_path
+from tessera.operators.payloads import json_int32, json_object, json_string, latest_payloads, variant_path
 
 
 def _success():
@@ -75,10 +75,10 @@ def run_metrics(fetches: DataFrame) -> DataFrame:
     Metric names listed more than once in a payload are left out, as are NULL names.
     """
     selected = latest_payloads(fetches, by_run=True)
-    stats = F.from_json("payload", _STATS_SCHEMA)
-    parsed = (selected.where(F.json_object_keys("payload").isNotNull())
+    parsed = (selected.select("url_id", "crawl_run", json_object(F.col("payload"), _STATS_SCHEMA).alias("j"))
+              .where("j is not null")
               .select("url_id", "crawl_run",
-                      F.coalesce(F.transform(stats["stats"], lambda e: F.struct(
+                      F.coalesce(F.transform("j.stats", lambda e: F.struct(
                           json_string(variant_path(e, "$.stat.name")).alias("name"),
                           json_int32(variant_path(e, "$.base_stat")).alias("value"))),
                           F.array().cast("array<struct<name:string,value:int>>")).alias("m")))

@@ -57,6 +57,17 @@ def variant_path(v: Column, path: str) -> Column:
     return F.variant_get(v, path, "variant")
 
 
+def json_object(text: Column, fields: str) -> Column:
+    """``fields`` of a text that is one JSON object and nothing else, else NULL.
+
+    Spark stops reading at the end of the first value.  Inside brackets, whatever follows it makes the
+    array invalid or longer than one.
+    """
+    schema = ", ".join(":".join(f.split(" ", 1)) for f in fields.split(", "))
+    inside = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(inside) == 1, inside[0])
+
+
 def parse_payloads(selected: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Typed nested record per payload; a payload that is not a JSON object gives all-NULL fields.
 
@@ -64,7 +75,7 @@ def parse_payloads(selected: DataFrame, payload_col: str = "payload") -> DataFra
     JSON string; height, weight and base experience only when they are integers within 32 bits.
     Array order and repeats are kept; a missing or NULL array is NULL.
     """
-    j = F.from_json(F.col(payload_col), PAYLOAD_SCHEMA).alias("j")
+    j = json_object(F.col(payload_col), PAYLOAD_SCHEMA).alias("j")
     return (selected.select("url_id", j)
             .select(
                 "url_id",
@@ -130,8 +141,8 @@ def normalize_strict(selected: DataFrame, payload_col: str = "payload") -> DataF
     abilities present but not an array, or an element lacking a required path).  A missing
     array counts as empty.  Valid rows carry the element counts.
     """
-    keys = F.json_object_keys(F.col(payload_col))
-    arrays = F.from_json(F.col(payload_col), _STRICT_SCHEMA)
+    arrays = json_object(F.col(payload_col), _STRICT_SCHEMA)
+    keys = F.when(arrays.isNotNull(), F.json_object_keys(F.col(payload_col)))
     df = selected.select("url_id", "crawl_run", "fetch_id", F.col(payload_col).alias("payload"),
                          keys.alias("keys"), arrays.alias("a"))
     missing = F.lit(False)

@@ -13,12 +13,11 @@ requests, so :func:`fetch_payloads` checkpoints its result once.
 
 from __future__ import annotations
 
-import sys
-
+import http.client
 import json
+import sys
 import time
-import urllib.error
-import urllib.request
+import urllib.parse
 from collections.abc import Callable
 
 from pyspark import cloudpickle
@@ -36,16 +35,62 @@ LISTING_SCHEMA = "struct<count:bigint, next:string, results:array<struct<url:str
 
 
 class UrllibTransport:
-    """GET with the standard library; non-200 bodies are not kept."""
+    """GET with the standard library over one open connection per host; non-200 bodies are not kept.
+
+    Connections belong to a task and are not shipped with it.  A bad URL or body is an error, not an exception.
+    """
+
+    redirects = 5
+
+    def __init__(self, connect: Callable | None = None):
+        self._connect = connect
+        self._open: dict = {}
+
+    def __getstate__(self):
+        return {"_connect": self._connect, "_open": {}}
 
     def __call__(self, url: str, timeout: float, attempt: int, context=None):
         try:
-            with urllib.request.urlopen(url, timeout=timeout) as resp:
-                return resp.status, resp.read().decode("utf-8"), None
-        except urllib.error.HTTPError as exc:
-            return exc.code, None, f"HTTP {exc.code}"
-        except (urllib.error.URLError, TimeoutError, OSError) as exc:
-            return None, None, str(exc)
+            for _ in range(self.redirects + 1):
+                status, body, location = self._get(url, timeout)
+                if status not in (301, 302, 303, 307, 308) or not location:
+                    break
+                url = urllib.parse.urljoin(url, location)
+            return (200, body.decode("utf-8"), None) if status == 200 else (status, None, f"HTTP {status}")
+        except (OSError, ValueError, http.client.HTTPException) as exc:
+            return None, None, f"{type(exc).__name__}: {exc}"
+
+    def _get(self, url: str, timeout: float):
+        parts = urllib.parse.urlsplit(url)
+        if parts.scheme not in ("http", "https") or not parts.netloc:
+            raise ValueError(f"not an HTTP URL: {url!r}")
+        place = parts.scheme, parts.netloc
+        kept = place in self._open
+        if not kept:
+            kinds = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
+            self._open[place] = (self._connect or kinds[parts.scheme])(parts.netloc, timeout=timeout)
+        try:
+            self._open[place].request("GET", urllib.parse.urlunsplit(("", "", parts.path or "/", parts.query, "")))
+            response = self._open[place].getresponse()
+            return response.status, response.read(), response.getheader("Location")
+        except (OSError, ValueError, http.client.HTTPException) as exc:
+            self._open.pop(place).close()
+            # The server may have closed a connection that lay idle.
+            if kept and isinstance(exc, (ConnectionError, http.client.RemoteDisconnected)):
+                return self._get(url, timeout)
+            raise
+
+
+def is_json(text: str) -> bool:
+    """Whether a body is one JSON value and nothing else."""
+    def refuse(name: str):
+        raise ValueError(f"{name} is not JSON")
+
+    try:
+        json.loads(text, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return False
+    return True
 
 
 def get_with_retry(transport, url: str, context=None, attempts: int = 3, backoff: float = 2.0,
@@ -54,7 +99,10 @@ def get_with_retry(transport, url: str, context=None, attempts: int = 3, backoff
     waited = 0.0
     status = body = error = None
     for attempt in range(1, attempts + 1):
-        status, body, error = transport(url, timeout, attempt, context)
+        try:
+            status, body, error = transport(url, timeout, attempt, context)
+        except ValueError as exc:  # no retry mends a malformed URL or body
+            return None, None, attempt, waited, f"{type(exc).__name__}: {exc}"
         if status == 200 or status == 404 or attempt == attempts:
             return status, body if status == 200 else None, attempt, waited, error
         wait = backoff * 2 ** (attempt - 1)
@@ -89,10 +137,15 @@ def fetch_with_retry(urls: DataFrame, transport, url_col: str = "url", context_c
 
 
 def fetch_payloads(urls: DataFrame, transport, **options) -> DataFrame:
-    """Status-200 bodies as ``(url, payload)``, materialised once so that no request repeats."""
+    """Status-200 JSON bodies as ``(url, payload)``, materialised once so that no request repeats."""
     shared_dir(urls.sparkSession)
-    fetched = fetch_with_retry(urls, transport, **options).checkpoint(eager=True)
-    return fetched.where(F.col("status") == 200).select("url", "payload")
+
+    def only_json(batches):
+        for pdf in batches:
+            yield pdf[[p is not None and is_json(p) for p in pdf["payload"]]]
+
+    fetched = fetch_with_retry(urls, transport, **options).where(F.col("status") == 200).select("url", "payload")
+    return fetched.mapInPandas(only_json, "url string, payload string").checkpoint(eager=True)
 
 
 def page_urls(spark: SparkSession, base_url: str, total: int, page_size: int = 100) -> DataFrame:
@@ -111,12 +164,13 @@ def paged_listing(spark: SparkSession, base_url: str, transport, page_size: int
     Pages are fetched in parallel by offset.  ``total`` (the listing's ``count``) comes from the
     caller or from one request for the first page; ``limit`` keeps only the first URLs and pages
     past it are not fetched.  ``pages`` may supply the page frame (offset, page_url and the
-    context column) instead of building it.
+    context column) instead of building it.  A page that cannot be read fails the job: without it the
+    listing would silently lack URLs.
     """
     if pages is None:
         if total is None:
             policy = {k: v for k, v in options.items() if k in ("attempts", "backoff", "timeout", "sleep")}
-            first_page = f"{base_url}?limit={page_size}&offset=0"
+            first_page = page_urls(spark, base_url, 1, page_size).first()["page_url"]
             status, body, _, _, error = get_with_retry(transport, first_page, **policy)
             if status != 200:
                 raise RuntimeError(f"listing unavailable: {error}")
@@ -127,8 +181,10 @@ def paged_listing(spark: SparkSession, base_url: str, transport, page_size: int
         wanted = limit
     fetched = fetch_with_retry(pages, transport, url_col="page_url", context_col=context_col, **options)
     offsets = pages.select(F.col("page_url").alias("url"), "offset")
-    parsed = fetched.join(offsets, "url").select("offset", F.from_json("payload", LISTING_SCHEMA).alias("p"))
-    items = parsed.select("offset", F.posexplode("p.results").alias("pos", "r")) \
+    parsed = fetched.join(offsets, "url").select("offset", "url", "error", F.from_json("payload", LISTING_SCHEMA).alias("p"))
+    failure = F.concat(F.lit("listing page failed: "), "url", F.lit(" "), F.coalesce("error", F.lit("no list of results")))
+    results = F.when(F.col("p.results").isNull(), F.raise_error(failure)).otherwise(F.col("p.results"))
+    items = parsed.select("offset", F.posexplode(results).alias("pos", "r")) \
         .select((F.col("offset") + F.col("pos")).alias("position"), F.col("r.url").alias("url"))
     if wanted:
         items = items.where(F.col("position") < wanted)

@@ -31,9 +31,9 @@ def request_rows():
         ("ner_web_sm", "Send $45 to Michael on June 3."),
         ("ner_web_sm", "   "),
         ("ner_web_sm", None),
-        ("NER_WEB_SM", "Apple is in New York"),
+        ("NER_WEB_SM", "Norda sits by a lake"),
         ("ner_web_md", "\tPaid $1,200.50 on May 9\n"),
-        ("ner_web_md", "\U0001F600 Apple is in New York on March 2"),
+        ("ner_web_md", "\U0001F600 Norda sits by a lake on March 2"),
         ("ner_web_lg", "no model loaded yet"),
         (None, "model missing"),
     ]

@@ -92,3 +92,11 @@ def test_strict_normalisation_reasons(spark):
            for r in P.normalize_strict(P.latest_payloads(spark.createDataFrame(rows, FETCH_DDL))).collect()}
     assert out == {1: (None, 1, 6, 1), 2: ("missing_field", None, None, None), 3: ("bad_array", None, None, None),
                    4: ("bad_array", None, None, None), 5: (None, 0, 0, 0), 6: ("invalid_json", None, None, None)}
+
+
+def test_only_whole_json_objects_are_parsed(spark):
+    from tessera.operators.payloads import normalize_strict, parse_payloads
+    texts = ['{"id": 5, "name": "x", "height": 1, "weight": 2}', '{"id": 5} x', "{'id': 5}", '{"id": 5}, {"id": 6}', "[5]", None]
+    df = spark.createDataFrame([(i, 1, i, t) for i, t in enumerate(texts)], "url_id long, crawl_run int, fetch_id long, payload string")
+    assert [r.entity_id for r in parse_payloads(df).orderBy("url_id").collect()] == [5] + [None] * 5
+    assert [r.reason for r in normalize_strict(df).orderBy("url_id").collect()] == [None] + ["invalid_json"] * 5

@@ -14,11 +14,11 @@ def _texts(spark, texts):
 
 
 def test_dictionary_and_rules_leftmost_longest(spark):
-    names = spark.createDataFrame([("Apple", "ORG"), ("New York", "GPE"), ("York", "GPE"), ("Michael", "PERSON")],
+    names = spark.createDataFrame([("Norda", "ORG"), ("Far Quay", "GPE"), ("Quay", "GPE"), ("Ottilie", "PERSON")],
                                   "text string, label string")
     ex = DictionaryExtractor(names)
-    texts = ["Apple is in New York", "Apple is opening a store in New York.", "Can you send $45 to Michael on June 3?",
-             "", None, "\U0001F600 Apple, York"]
+    texts = ["Norda is by Far Quay", "Norda is renting a dock off Far Quay.", "We still owe $45 to Ottilie on June 3?",
+             "", None, "\U0001F600 Norda, Quay"]
     got = {r.k: r.spans for r in ex.extract(_texts(spark, texts), "k", "t").collect()}
     as_tuples = {k: [(s.label, s.start, s.end) for s in v] if v is not None else None for k, v in got.items()}
     assert as_tuples[0] == [("ORG", 0, 5), ("GPE", 12, 20)]

@@ -93,8 +93,8 @@ def test_pattern_spans_match_python(spark, texts):
 
 
 def test_pattern_spans_examples(spark):
-    spans = _one(spark, pattern_spans(F.col("v")), "Can you send $45 to Michael on June 3?")
-    assert [(s.label, s.start, s.end) for s in spans] == [("MONEY", 13, 16), ("DATE", 31, 37)]
+    spans = _one(spark, pattern_spans(F.col("v")), "Refund $310 before July 9, please.")
+    assert [(s.label, s.start, s.end) for s in spans] == [("MONEY", 7, 11), ("DATE", 19, 25)]
     assert _one(spark, pattern_spans(F.col("v")), "$.,!") == []
 
 

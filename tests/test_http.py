@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import sys
+from types import SimpleNamespace
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from tessera.sources.http import fetch_payloads, fetch_with_retry, paged_listing
+from tessera.sources.http import UrllibTransport, fetch_payloads, fetch_with_retry, is_json, paged_listing
 
 # Ship this module's classes with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -57,3 +59,56 @@ def test_listing_in_order_with_limit_and_payloads(spark):
     assert first.count() == 120 and first.agg(F.max("position")).first()[0] == 119
     payloads = fetch_payloads(first.select("url"), FlakyServer(), sleep=_no_wait)
     assert payloads.count() == 119
+
+
+class LostPage(FlakyServer):
+    def __call__(self, url, timeout, attempt, context=None):
+        return (503, None, "HTTP 503") if "offset=100" in url else super().__call__(url, timeout, attempt, context)
+
+
+def test_a_lost_listing_page_fails_the_job(spark):
+    with pytest.raises(Exception, match="listing page failed"):
+        paged_listing(spark, BASE, LostPage(), page_size=100, sleep=_no_wait).collect()
+    with_query = paged_listing(spark, f"{BASE}?lang=en", FlakyServer(), page_size=100, sleep=_no_wait)
+    assert with_query.count() == 250
+
+
+def test_bad_urls_are_error_rows(spark):
+    urls = spark.createDataFrame([(u,) for u in ("no url", "ftp://x.test/a", "http://", "http://[bad/", "https://a b.test/ c", None)], "url string")
+    rows = fetch_with_retry(urls, UrllibTransport(_refuse), sleep=_no_wait).collect()
+    assert len(rows) == 6 and all(r.status is None and r.error for r in rows)
+
+
+def _refuse(host, timeout):
+    raise ConnectionRefusedError(host)
+
+
+class Connection:
+    """A made-up connection that answers every path with itself and redirects /old."""
+
+    opened = 0
+
+    def __init__(self, host, timeout):
+        type(self).opened += 1
+
+    def request(self, method, target):
+        self.target = target
+
+    def getresponse(self):
+        moved = self.target == "/old"
+        body = b"\xff" if self.target == "/bytes" else self.target.encode()
+        return SimpleNamespace(status=302 if moved else 200, read=lambda: body, getheader=lambda name: "/new" if moved else None)
+
+    def close(self):
+        pass
+
+
+def test_connections_are_reused_and_redirects_followed():
+    get = UrllibTransport(Connection)
+    assert [get(f"http://a.test{p}", 1, 1)[:2] for p in ("/x?y=1", "/old", "")] == [(200, "/x?y=1"), (200, "/new"), (200, "/")]
+    assert get("http://a.test/bytes", 1, 1)[0] is None
+    assert Connection.opened == 1
+
+
+def test_only_whole_json_counts():
+    assert [is_json(t) for t in ('{"a": 1}', " [1] ", '{"a": 1} x', "{'a': 1}", "<html>", "", '{"a": NaN}')] == [True] * 2 + [False] * 5
