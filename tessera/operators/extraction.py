@@ -66,14 +66,15 @@ class PatternExtractor:
         return df.select(key, pattern_spans(F.col(text)).alias("spans"))
 
 
-def dictionary_from_history(history: DataFrame, labels=("PERSON", "ORG", "GPE")) -> DataFrame:
+def dictionary_from_history(history: DataFrame, rule_labels=("MONEY", "DATE")) -> DataFrame:
     """Known names from stored predictions: each span text with its most frequent label.
 
+    Every label is learned but ``rule_labels``, which the rules find.
     Only spans whose text matches the input at their offsets are used.  A text seen with
     several labels takes the most frequent one, ties to the smallest label.
     """
     spans = (history.select("input_text", F.explode("output").alias("s"))
-             .where(F.col("s.label").isin(list(labels)) & F.col("s.text").isNotNull()
+             .where(~F.col("s.label").isin(list(rule_labels)) & F.col("s.text").isNotNull()
                     & (F.length(F.trim(F.col("s.text"))) > 0)
                     & (F.substring("input_text", F.col("s.start") + 1, F.col("s.end") - F.col("s.start"))
                        == F.col("s.text"))))
@@ -111,24 +112,24 @@ def _word_matches(automaton, t: str):
     return out
 
 
-_AUTOMATA: dict = {}
-
-
 def _dictionary_matcher(entries_bc):
     """A vectorised UDF matching the broadcast dictionary; one automaton per worker and broadcast."""
     token = uuid.uuid4().hex
 
     @F.pandas_udf(SPANS_TYPE)
     def match(texts):
-        import ahocorasick
         import pandas as pd
-        automaton = _AUTOMATA.get(token)
-        if automaton is None:
+        from tessera.operators.worker_cache import kept
+
+        def build():
+            import ahocorasick
             automaton = ahocorasick.Automaton()
             for name, label in entries_bc.value:
                 automaton.add_word(name, (name, label))
             automaton.make_automaton()
-            _AUTOMATA[token] = automaton
+            return automaton
+
+        automaton = kept(token, build)
         empty = len(entries_bc.value) == 0
         return pd.Series([None if t is None else ([] if empty else _word_matches(automaton, t)) for t in texts])
 
@@ -147,7 +148,6 @@ class DictionaryExtractor:
     """
 
     dictionary: DataFrame = field(hash=False, compare=False)
-    max_words: int = 4
     broadcast_entries: int = 200_000
     name: str = "dictionary"
     version: str = "1"
@@ -161,11 +161,8 @@ class DictionaryExtractor:
                 entries = None
         if entries is None:
             return self._extract_by_join(df, key, text)
-        # Names a whole-word candidate can never equal (too many words, surrounding space or
-        # trailing punctuation, which candidates shed) are left out, as the join path would.
-        usable = [(t, lab) for t, lab in entries
-                  if t and len(t.split()) <= self.max_words and t[0] not in _SPACE
-                  and t[-1] not in _SPACE + _TRAIL]
+        # Names with space around them are no whole words.
+        usable = [(t, lab) for t, lab in entries if t and t[0] not in _SPACE and t[-1] not in _SPACE]
         names = _dictionary_matcher(df.sparkSession.sparkContext.broadcast(usable))
         allspans = F.concat(F.coalesce(names(F.col(text)), F.array().cast(SPANS_TYPE)),
                             F.coalesce(pattern_spans(F.col(text)), F.array().cast(SPANS_TYPE)))
@@ -174,7 +171,7 @@ class DictionaryExtractor:
 
     def _extract_by_join(self, df: DataFrame, key: str, text: str) -> DataFrame:
         """Dictionary matching as a join, for dictionaries too large to broadcast."""
-        k = self.max_words
+        k = self.dictionary.agg(F.max(F.size(F.split("text", r"\s+")))).first()[0] or 1
         # Contiguous word and space pieces; a running sum of their lengths gives code-point offsets.
         pieces = F.regexp_extract_all(F.col(text), F.lit(_PIECES), 1)
         exploded = df.select(key, F.posexplode(pieces).alias("pos", "piece"))
@@ -190,7 +187,9 @@ class DictionaryExtractor:
             cand.append(F.concat(F.col("piece"), *[F.col(f"_l{j}") for j in range(1, 2 * n - 1)]))
         cands = (words.select(key, "start", F.explode(F.array(*cand)).alias("c"))
                  .where(F.col("c").isNotNull())
-                 .select(key, "start", F.regexp_replace("c", _TRAILING, "").alias("ctext")))
+                 # A name may end in punctuation itself: try the candidate with all, some and none of it.
+                 .select(key, "start", "c", F.explode(F.sequence(F.length(F.regexp_replace("c", _TRAILING, "")), F.length("c"))).alias("n"))
+                 .select(key, "start", F.substring("c", F.lit(1), F.col("n")).alias("ctext")))
         names = broadcast_if_small(self.dictionary.select(F.col("text").alias("ctext"), "label"))
         hits = cands.join(names, "ctext").select(
             key, F.struct("label", F.col("ctext").alias("text"), F.col("start").cast("int").alias("start"),
@@ -205,9 +204,6 @@ class DictionaryExtractor:
 
 # Python models ---------------------------------------------------------------------------
 
-_MODEL_CACHE: dict = {}
-
-
 @dataclass(frozen=True)
 class BatchModelExtractor:
     """Runs a Python model over Arrow batches of texts.
@@ -227,9 +223,8 @@ class BatchModelExtractor:
 
         def run(batches):
             import pandas as pd
-            model = _MODEL_CACHE.get(cache_key)
-            if model is None:
-                model = _MODEL_CACHE[cache_key] = load()
+            from tessera.operators.worker_cache import kept
+            model = kept(cache_key, load)
             for pdf in batches:
                 texts = pdf[text].tolist()
                 present = [t for t in texts if t is not None]
@@ -239,7 +234,10 @@ class BatchModelExtractor:
                     if t is None:
                         out.append(None)
                         continue
-                    spans = sorted(next(found), key=lambda s: (s[1], -s[2]))
+                    spans = []
+                    for span in sorted(next(found), key=lambda s: (s[1], -s[2])):
+                        if not spans or span[1] >= spans[-1][2]:
+                            spans.append(span)
                     out.append([{"label": lab, "text": t[s:e], "start": int(s), "end": int(e)} for lab, s, e in spans])
                 yield pd.DataFrame({key: pdf[key], "spans": out})
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 from pyspark.sql import functions as F
 
 from tessera.operators.extraction import (BatchModelExtractor, DictionaryExtractor, PatternExtractor,
@@ -47,7 +50,7 @@ def test_batch_model_extractor_and_routing(spark):
 
 
 def test_held_out_recall_on_stored_predictions(spark, sf001):
-    history = prediction_history(spark, sf001).where(F.length("input_text") < 400)
+    history = prediction_history(spark, sf001)
     train, test = history.where(F.col("seq") % 2 == 0), history.where(F.col("seq") % 2 == 1)
     ex = DictionaryExtractor(dictionary_from_history(train))
     pred = ex.extract(test.select(F.col("seq").alias("k"), F.col("input_text").alias("t")), "k", "t")
@@ -55,6 +58,11 @@ def test_held_out_recall_on_stored_predictions(spark, sf001):
     g = test.select(F.col("seq").alias("k"), F.explode("output").alias("s")).select("k", "s.label", "s.start", "s.end")
     hits = p.intersect(g).count()
     assert hits / g.count() >= 0.9
+    # Records of long texts label only their beginning, so what is found further on cannot be judged.
+    short = test.where(F.length("input_text") < 400).select(F.col("seq").alias("k"))
+    p, g = p.join(short, "k", "left_semi"), g.join(short, "k", "left_semi")
+    hits = p.intersect(g).count()
+    assert hits / g.count() >= 0.9
     assert hits / p.count() >= 0.8
 
 
@@ -69,3 +77,28 @@ def test_broadcast_and_join_paths_agree(spark, sf001):
     slow = {r.k: r.spans for r in DictionaryExtractor(names, broadcast_entries=0).extract(texts, "k", "t").collect()}
     assert fast == slow
     assert [(s.text, s.start) for s in fast[-100]] == [("Keldar Bay", 0)]
+
+
+def test_long_and_punctuated_names_are_found_either_way(spark):
+    names = spark.createDataFrame([("Bank of the Outer North Coast", "ORG"), ("Acme Inc.", "ORG"), ("Acme", "ORG"), ("Mount Oru", "LOC")],
+                                  "text string, label string")
+    texts = _texts(spark, ["The Bank of the Outer North Coast lends.", "Acme Inc. pays Acme, not Acme Inc.!", "Up Mount Oru"])
+    for broadcast in (200_000, 0):
+        rows = DictionaryExtractor(names, broadcast_entries=broadcast).extract(texts, "k", "t").collect()
+        got = {r.k: [s.text for s in r.spans] for r in rows}
+        assert got == {0: ["Bank of the Outer North Coast"], 1: ["Acme Inc.", "Acme", "Acme Inc."], 2: ["Mount Oru"]}
+
+
+def test_models_load_once_per_worker_and_give_no_overlaps(spark, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+
+    def load():
+        handle, _ = tempfile.mkstemp(prefix=f"{os.getpid()}-", dir=folder)
+        os.close(handle)
+        return lambda texts: [[("A", 0, 2), ("B", 1, 3), ("C", 2, 3)] for _ in texts]
+
+    df = spark.range(64).selectExpr("id as k", "'abc' as t").repartition(16)
+    rows = BatchModelExtractor(load, name=folder).extract(df, "k", "t").collect()
+    assert all([s.label for s in r.spans] == ["A", "C"] for r in rows)
+    workers = [name.split("-")[0] for name in os.listdir(folder)]
+    assert len(workers) == len(set(workers))
