@@ -43,14 +43,16 @@ def build_session(master: str | None = None, app_name: str = "tessera",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by the session.
 
-    ``spark.checkpoint.dir`` is used when set.  A session without one falls back to a
-    ``_checkpoints`` folder in the SQL warehouse, which a cluster keeps on shared storage; a
-    machine-local temporary folder is never used.
+    ``spark.checkpoint.dir`` is used when set.  Without it a local session uses a ``_checkpoints``
+    folder in the SQL warehouse; a cluster session, whose machines may not share that folder, is refused.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if not path:
+            master = spark.sparkContext.master
+            if master != "local" and not master.startswith("local["):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
             path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(path)
         path = spark.sparkContext.getCheckpointDir() or path

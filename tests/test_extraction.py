@@ -58,7 +58,7 @@ def test_held_out_recall_on_stored_predictions(spark, sf001):
     g = test.select(F.col("seq").alias("k"), F.explode("output").alias("s")).select("k", "s.label", "s.start", "s.end")
     hits = p.intersect(g).count()
     assert hits / g.count() >= 0.9
-    # Records of long texts label only their beginning, so what is found further on cannot be judged.
+    # Records of long texts label few of the names in them, so precision can only be judged on short ones.
     short = test.where(F.length("input_text") < 400).select(F.col("seq").alias("k"))
     p, g = p.join(short, "k", "left_semi"), g.join(short, "k", "left_semi")
     hits = p.intersect(g).count()
