@@ -33,6 +33,7 @@ from tessera.llm.components import connected_components
 ROWS = 5
 MISSED = 1e-6
 NEIGHBOURS = 2
+FULL_BAND = 64
 PAIRS_PER_TASK = 5_000
 _KEY = 10 + 2 * ROWS
 CACHED_WORDS = 1_000_000
@@ -186,6 +187,20 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
     return ordered.sortWithinPartitions("key", "doc_id").mapInArrow(neighbours, "a long, b long").distinct()
 
 
+def pairs_between_components(sketched: DataFrame, groups: DataFrame, seen: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` that share a band of up to ``FULL_BAND`` documents but no component, without ``seen``."""
+    rows = (sketched.join(groups, "doc_id", "left")
+            .select("doc_id", F.coalesce("component_id", "doc_id").alias("component"), F.explode("bands").alias("key"))
+            .withColumn("key", F.substring("key", 1, 9)))
+    mixed = (rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                     F.count(F.lit(1)).alias("n"))
+             .where((F.col("low") != F.col("high")) & (F.col("n") <= FULL_BAND)).select("key"))
+    rows = stored(rows.join(mixed, "key", "left_semi"), "mixed-bands")
+    others = rows.toDF("key", "b", "other")
+    return (rows.join(others, "key").where("doc_id < b and component <> other")
+            .select(F.col("doc_id").alias("a"), "b").distinct().join(seen, ["a", "b"], "left_anti"))
+
+
 def verified_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those ``pairs`` whose full shingle sets are similar enough, as far as components need them.
 
@@ -241,7 +256,12 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
         contents.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     pairs = stored(candidate_pairs(distinct), "pairs")
     links = stored(verified_links(docs, pairs, words, percent), "verified")
-    joined = contents.join(connected_components(links).toDF("first_id", "joined"), "first_id", "left").select(
+    groups = connected_components(links)
+    rest = stored(pairs_between_components(distinct, groups, pairs), "pairs-between")
+    more = stored(verified_links(docs, rest, words, percent), "verified-between")
+    if not more.isEmpty():
+        groups = connected_components(links.union(more))
+    joined = contents.join(groups.toDF("first_id", "joined"), "first_id", "left").select(
         "content", F.coalesce("joined", "first_id").alias("component_id"))
     return (sketched.select("doc_id", "n_shingles", "content").join(joined, "content", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

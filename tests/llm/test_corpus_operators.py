@@ -96,6 +96,16 @@ def test_near_duplicates_equal_all_pairs(docs, texts, empty, words, percent):
     assert near_duplicates.near_duplicate_components(empty).count() == 0
 
 
+def test_every_pair_between_components_of_a_band_is_compared(spark):
+    band, other = b"\0" + b"k" * 8, b"\1" + b"m" * 8
+    rows = [(i, [band + bytes([i])] + ([other] if i in (4, 9) else [])) for i in range(10)]
+    groups = spark.createDataFrame([(0, 0), (1, 0), (2, 0)], "doc_id long, component_id long")
+    seen = spark.createDataFrame([(3, 4)], "a long, b long")
+    found = near_duplicates.pairs_between_components(
+        spark.createDataFrame(rows, "doc_id long, bands array<binary>"), groups, seen).collect()
+    assert sorted(map(tuple, found)) == [(a, b) for a in range(10) for b in range(max(a + 1, 3), 10) if (a, b) != (3, 4)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 90), (7, 7)], "a long, b long")
     found = {r.doc_id: r.component_id for r in connected_components(links).collect()}
