@@ -9,8 +9,8 @@ probability equal to the similarity of the sets.
 Sketches are cut into bands.  Documents that agree on a band are candidates, and every candidate pair
 that is needed to tell components apart is verified on the full sets.  Groups of thousands of copies do
 not turn into all their pairs: equal sets are merged first, and in a band the documents are sorted by
-the sketch from that band on, where each is paired with the next few and with the one most like all
-of them.  Neighbours there agree on the most coordinates, the order differs from band to band, and links join
+the sketch from that band on, where each is paired with the one most like all of
+them and, while they are in different components after that, with the next few.  Neighbours there agree on the most coordinates, the order differs from band to band, and links join
 what they reach.
 """
 
@@ -158,7 +158,7 @@ def _with_centre(bands: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> np.nda
 
 
 def candidate_pairs(sketched: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` of documents that share a band and lie close in its order."""
+    """Distinct pairs ``a < b`` of documents that share a band: with its centre (``central``) or close in its order."""
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, keys = np.empty(0, dtype=np.int64), np.empty(0, dtype=f"S{_KEY}")
@@ -179,12 +179,21 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
                 later = later[own[later] == own[later - step]]
                 found.append(np.stack([owners[later], owners[later - step]]))
             pairs = np.concatenate(found, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0))], ["a", "b"])
+            central = np.arange(pairs.shape[1]) < found[0].shape[1]
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0)),
+                                              pa.array(central)], ["a", "b", "central"])
             ids, keys = owners[-NEIGHBOURS:], full[-NEIGHBOURS:]
 
     rows = sketched.select("doc_id", F.explode("bands").alias("key"))
     ordered = rows.repartitionByRange(shuffle_partitions(sketched.sparkSession), "key", "doc_id")
-    return ordered.sortWithinPartitions("key", "doc_id").mapInArrow(neighbours, "a long, b long").distinct()
+    pairs = ordered.sortWithinPartitions("key", "doc_id").mapInArrow(neighbours, "a long, b long, central boolean")
+    return pairs.groupBy("a", "b").agg(F.max("central").alias("central"))
+
+
+def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose documents are in different components."""
+    return (pairs.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
+            .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
 
 
 def pairs_between_components(sketched: DataFrame, groups: DataFrame, seen: DataFrame) -> DataFrame:
@@ -255,9 +264,11 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     distinct = sketched.select("doc_id", "bands").join(
         contents.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     pairs = stored(candidate_pairs(distinct), "pairs")
-    links = stored(verified_links(docs, pairs, words, percent), "verified")
+    central = pairs.where("central").select("a", "b")
+    links = stored(verified_links(docs, central, words, percent), "verified")
     groups = connected_components(links)
-    rest = stored(pairs_between_components(distinct, groups, pairs), "pairs-between")
+    close = apart(pairs.where("not central"), groups)
+    rest = stored(close.union(pairs_between_components(distinct, groups, central)).distinct(), "pairs-between")
     more = stored(verified_links(docs, rest, words, percent), "verified-between")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
