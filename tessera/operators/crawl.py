@@ -64,6 +64,31 @@ def crawl_coverage(fetches: DataFrame) -> DataFrame:
                  F.sum("sother").alias("status_other"), F.sum("snone").alias("no_status")))
 
 
+def crawl_retry_delays(fetches: DataFrame) -> DataFrame:
+    """Per crawl run and failing status: retries, how many succeeded, and the seconds they waited.
+
+    A retry belongs to the latest failure before it with the attempt number before its own.  Only
+    failures and retries are shuffled, so a URL that is polled without trouble gives no rows.
+    """
+    attempts = _attempts(fetches).select("crawl_run", "url", "fetch_id", "attempt", "status", "fetched_at")
+    failed = F.col("status").isNull() | ~F.col("status").isin(200, 404)
+    nothing = F.lit(None).cast("struct<status:int,fetched_at:timestamp>")
+    failures = attempts.where(failed).withColumn("attempt", F.col("attempt") + 1).withColumn(
+        "failure", F.struct(F.col("status").cast("int").alias("status"), "fetched_at"))
+    rows = failures.unionByName(attempts.where("attempt > 1").withColumn("failure", nothing))
+    earlier = (Window.partitionBy("crawl_run", "url", "attempt").orderBy("fetched_at", "fetch_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    retries = (rows.withColumn("before", F.last("failure", ignorenulls=True).over(earlier))
+               .where("failure is null and before is not null"))
+    delay = (F.unix_micros("fetched_at") - F.unix_micros("before.fetched_at")) / F.lit(1e6)
+    return (retries.select("crawl_run", F.col("before.status").alias("status"), (F.col("status") == 200).alias("ok"),
+                           delay.alias("seconds"))
+            .groupBy("crawl_run", "status")
+            .agg(F.count(F.lit(1)).alias("retries"), F.count_if("ok").alias("recovered"),
+                 F.min("seconds").alias("min_seconds"), F.median("seconds").alias("median_seconds"),
+                 F.avg("seconds").alias("mean_seconds"), F.max("seconds").alias("max_seconds")))
+
+
 # Metric changes between runs -------------------------------------------------------------------
 
 _STATS_SCHEMA = "stats array<variant>"

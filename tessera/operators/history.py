@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F, Window
 
 from tessera.functions.spans import span_labels, spans_to_json
 from tessera.functions.text import code_points
-from tessera.functions.timefmt import iso_utc, parse_iso_offset
+from tessera.functions.timefmt import iso_utc, parse_iso_offset, utc_date
 from tessera.operators.approx import approx_distinct_by
 from tessera.operators.lifecycle import last_events, state_at
 from tessera.operators.payloads import json_int32, json_string, variant_path
@@ -185,6 +185,19 @@ def label_distribution_by_version(history: DataFrame, lifecycle: DataFrame) -> D
             .groupBy("model", "model_version", "label").agg(F.count(F.lit(1)).alias("spans")))
 
 
+def label_volume_daily(history: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    """Span counts per UTC day, model, version in force and label, with the predictions made by that version that day."""
+    versioned = with_version(history.select("seq", "model", "ts", "output"), lifecycle)
+    # One row for each span and one for the prediction itself, counted in a single shuffle.
+    entries = F.concat(F.transform("output.label", lambda label: F.struct(label.alias("label"), F.lit(True).alias("is_span"))),
+                       F.array(F.struct(F.lit(None).cast("string").alias("label"), F.lit(False).alias("is_span"))))
+    counts = (versioned.select(utc_date(F.col("ts")).alias("day"), "model", "model_version", F.inline(entries))
+              .groupBy("day", "model", "model_version", "label", "is_span").agg(F.count(F.lit(1)).alias("spans")))
+    made = F.sum(F.when(~F.col("is_span"), F.col("spans"))).over(Window.partitionBy("day", "model", "model_version"))
+    return (counts.withColumn("predictions", made).where("is_span")
+            .select("day", "model", "model_version", "label", "spans", "predictions"))
+
+
 def prediction_metrics(history: DataFrame, lifecycle: DataFrame) -> DataFrame:
     """What is logged per prediction for tracking: version, labels, span count, input length."""
     versioned = with_version(history.select("seq", "model", "ts", "output", "input_text"), lifecycle)

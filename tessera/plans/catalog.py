@@ -52,6 +52,11 @@ def crawl_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl.crawl_coverage(catalog_fetches(spark, tables_dir))
 
 
+def crawl_retry_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds between a failed attempt and its retry, per crawl run and failing status."""
+    return crawl.crawl_retry_delays(catalog_fetches(spark, tables_dir))
+
+
 def latest_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current payload of every entity URL id across all runs."""
     return P.latest_payloads(catalog_fetches(spark, tables_dir))

@@ -109,6 +109,19 @@ SELECT d.crawl_run, d.url, COUNT(DISTINCT fetch_id) AS attempts, MIN(l.status) A
 FROM d JOIN last l ON d.crawl_run = l.crawl_run AND d.url = l.url
 GROUP BY d.crawl_run, d.url"""
 
+CRAWL_RETRY_DELAYS_SQL = """
+WITH d AS (SELECT DISTINCT crawl_run, url, fetch_id, attempt, status, fetched_at FROM catalog_fetches),
+r AS (SELECT n.crawl_run, n.fetch_id, n.status AS outcome, n.fetched_at AS retried_at,
+             arg_max(struct_pack(status := f.status, at := f.fetched_at), (f.fetched_at, f.fetch_id)) AS f
+      FROM d n JOIN d f ON f.crawl_run = n.crawl_run AND f.url = n.url AND f.attempt = n.attempt - 1
+       AND (f.fetched_at < n.fetched_at OR (f.fetched_at = n.fetched_at AND f.fetch_id < n.fetch_id))
+       AND (f.status IS NULL OR f.status NOT IN (200, 404))
+      WHERE n.attempt > 1 GROUP BY ALL),
+s AS (SELECT crawl_run, f.status AS status, outcome, (epoch_us(retried_at) - epoch_us(f.at)) / 1e6 AS seconds FROM r)
+SELECT crawl_run, status, COUNT(*) AS retries, COUNT(*) FILTER (WHERE outcome = 200) AS recovered, MIN(seconds) AS min_seconds,
+       median(seconds) AS median_seconds, AVG(seconds) AS mean_seconds, MAX(seconds) AS max_seconds
+FROM s GROUP BY crawl_run, status"""
+
 CRAWL_COVERAGE_SQL = """
 WITH d AS (SELECT DISTINCT * FROM catalog_fetches),
 u AS (SELECT crawl_run, url, COUNT(DISTINCT fetch_id) AS n,

@@ -116,6 +116,11 @@ def label_distribution_by_version(spark: SparkSession, tables_dir: str) -> DataF
     return H.label_distribution_by_version(prediction_history(spark, tables_dir), model_lifecycle(spark, tables_dir))
 
 
+def label_volume_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily span counts per model version and label, to watch for drift after a new version."""
+    return H.label_volume_daily(prediction_history(spark, tables_dir), model_lifecycle(spark, tables_dir))
+
+
 def prediction_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.prediction_metrics(prediction_history(spark, tables_dir), model_lifecycle(spark, tables_dir))
 

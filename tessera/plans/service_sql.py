@@ -163,6 +163,12 @@ LABEL_DISTRIBUTION_BY_VERSION_SQL = _VERSIONED + """
 SELECT model, model_version, label, COUNT(*) AS spans
 FROM (SELECT model, model_version, unnest(output).label AS label FROM hv2) GROUP BY ALL"""
 
+LABEL_VOLUME_DAILY_SQL = _VERSIONED + """,
+p AS (SELECT CAST(ts AS DATE) AS day, model, model_version, COUNT(*) AS predictions FROM hv2 GROUP BY ALL),
+s AS (SELECT day, model, model_version, label, COUNT(*) AS spans
+      FROM (SELECT CAST(ts AS DATE) AS day, model, model_version, unnest(output).label AS label FROM hv2) GROUP BY ALL)
+SELECT day, model, model_version, label, spans, predictions FROM s JOIN p USING (day, model, model_version)"""
+
 PREDICTION_METRICS_SQL = _VERSIONED + """
 SELECT seq, model AS model_name, model_version,
        CASE WHEN len(output) = 0 THEN 'none' ELSE array_to_string(list_transform(output, lambda s: s.label), ',') END AS entity_labels,
