@@ -6,12 +6,11 @@ smallest value of its earliest round, and from a certain round on each round ser
 coordinate gets filled however small the set is.  Two sketches agree at a coordinate with a
 probability equal to the similarity of the sets.
 
-Sketches are cut into bands.  Documents that agree on a band are candidates, and every candidate pair
-that is needed to tell components apart is verified on the full sets.  Groups of thousands of copies do
-not turn into all their pairs: equal sets are merged first, and in a band the documents are sorted by
-the sketch from that band on, where each is paired with the one most like all of
-them and, while they are in different components after that, with the next few.  Neighbours there agree on the most coordinates, the order differs from band to band, and links join
-what they reach.
+Sketches are cut into bands; documents that agree on a band are candidates.  Groups of thousands of
+copies do not turn into all their pairs: equal sets are merged first, then each document is verified
+against the centre of its band, the one most like all of them.  That joins most copies.  Bands that
+still hold several components are then compared in full, in blocks of bounded size: the shared shingles of a
+block are counted by matrix products, and only links between different components leave the task.
 """
 
 from __future__ import annotations
@@ -32,9 +31,12 @@ from tessera.llm.components import connected_components
 
 ROWS = 5
 MISSED = 1e-6
-NEIGHBOURS = 2
-FULL_BAND = 64
 PAIRS_PER_TASK = 5_000
+#: Bounds of a block and of a task that compare bands in full, in shingles; each document counts ``EACH`` more.
+BLOCK = 1 << 18
+TASK = 1 << 20
+EACH = 128
+COLUMNS = 4_096
 _KEY = 10 + 2 * ROWS
 CACHED_WORDS = 1_000_000
 _SKETCHES = "doc_id long, n_shingles long, content binary, bands array<binary>"
@@ -157,57 +159,37 @@ def _with_centre(bands: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> np.nda
     return np.stack([ids[apart], centre[apart]])
 
 
-def candidate_pairs(sketched: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` of documents that share a band: with its centre (``central``) or close in its order."""
+def central_pairs(sketched: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` of a document and the centre of a band that it is in."""
 
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, keys = np.empty(0, dtype=np.int64), np.empty(0, dtype=f"S{_KEY}")
+    def with_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # numpy drops zero bytes at the end, hence the closing 1.
-            own = np.array([k + b"\1" for k in batch.column("key").to_pylist()], dtype=f"S{_KEY}")
-            if len(keys):
-                own, owners = np.concatenate([keys, own]), np.concatenate([ids, batch.column("doc_id").to_numpy()])
-            else:
-                owners = batch.column("doc_id").to_numpy()
-            if not len(own):
+            if not batch.num_rows:
                 continue
-            old, found = len(ids), []
-            full, own = own, np.array([k[:9] + b"\1" for k in own.tolist()], dtype="S10")
-            found.append(_with_centre(own, full, owners))
-            for step in range(1, NEIGHBOURS + 1):
-                later = np.arange(max(step, old), len(own))
-                later = later[own[later] == own[later - step]]
-                found.append(np.stack([owners[later], owners[later - step]]))
-            pairs = np.concatenate(found, axis=1)
-            central = np.arange(pairs.shape[1]) < found[0].shape[1]
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0)),
-                                              pa.array(central)], ["a", "b", "central"])
-            ids, keys = owners[-NEIGHBOURS:], full[-NEIGHBOURS:]
+            # numpy drops zero bytes at the end, hence the closing 1.
+            keys = [k + b"\1" for k in batch.column("key").to_pylist()]
+            pairs = _with_centre(np.array([k[:9] + b"\1" for k in keys], dtype="S10"),
+                                 np.array(keys, dtype=f"S{_KEY}"), batch.column("doc_id").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0))], ["a", "b"])
 
     rows = sketched.select("doc_id", F.explode("bands").alias("key"))
     ordered = rows.repartitionByRange(shuffle_partitions(sketched.sparkSession), "key", "doc_id")
-    pairs = ordered.sortWithinPartitions("key", "doc_id").mapInArrow(neighbours, "a long, b long, central boolean")
-    return pairs.groupBy("a", "b").agg(F.max("central").alias("central"))
+    return ordered.sortWithinPartitions("key", "doc_id").mapInArrow(with_centres, "a long, b long").distinct()
 
 
-def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose documents are in different components."""
-    return (pairs.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
-            .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
+class Forest(dict):
+    """Which ids are joined so far."""
 
+    def root(self, x: int) -> int:
+        while self.setdefault(x, x) != x:
+            self[x] = x = self[self[x]]
+        return x
 
-def pairs_between_components(sketched: DataFrame, groups: DataFrame, seen: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` that share a band of up to ``FULL_BAND`` documents but no component, without ``seen``."""
-    rows = (sketched.join(groups, "doc_id", "left")
-            .select("doc_id", F.coalesce("component_id", "doc_id").alias("component"), F.explode("bands").alias("key"))
-            .withColumn("key", F.substring("key", 1, 9)))
-    mixed = (rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                     F.count(F.lit(1)).alias("n"))
-             .where((F.col("low") != F.col("high")) & (F.col("n") <= FULL_BAND)).select("key"))
-    rows = stored(rows.join(mixed, "key", "left_semi"), "mixed-bands")
-    others = rows.toDF("key", "b", "other")
-    return (rows.join(others, "key").where("doc_id < b and component <> other")
-            .select(F.col("doc_id").alias("a"), "b").distinct().join(seen, ["a", "b"], "left_anti"))
+    def join(self, x: int, y: int) -> bool:
+        """Join two ids; whether they were apart."""
+        x, y = self.root(x), self.root(y)
+        self[y] = x
+        return x != y
 
 
 def verified_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -219,23 +201,16 @@ def verified_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int)
 
     def check(pairs: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
         sets = {i: shingle_set(t, words) for i, t in zip(texts["doc_id"], texts["text"])}
-        parent: dict[int, int] = {}
-
-        def root(x: int) -> int:
-            while parent.setdefault(x, x) != x:
-                parent[x] = x = parent[parent[x]]
-            return x
-
-        links = []
+        forest, links = Forest(), []
         for a, b in zip(pairs["a"], pairs["b"]):
             x, y = sets[a], sets[b]
-            if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)) or root(a) == root(b):
+            if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)) or forest.root(a) == forest.root(b):
                 continue
             places = np.searchsorted(x, y)
             both = int((x[np.minimum(places, len(x) - 1)] == y).sum())
             if 100 * both >= percent * (len(x) + len(y) - both):
                 links.append((a, b))
-                parent[root(b)] = root(a)
+                forest.join(a, b)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     # A pair is filed under the smallest id two steps away; a name with very many pairs is split.
@@ -250,6 +225,83 @@ def verified_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int)
     return filed.groupBy("task").cogroup(texts.groupBy("file")).applyInPandas(check, "a long, b long")
 
 
+def similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each set numbered in ``left`` is similar enough to each numbered in ``right``."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    often = times > 1  # a shingle of one set alone is in no intersection
+    owner, column = owner[often[column]], (np.cumsum(often) - 1)[column[often[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(left), len(right)), dtype=np.int64)
+    for first in range(0, int(often.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        holds = np.zeros((len(sets), min(COLUMNS, int(often.sum()) - first)), dtype=np.float32)
+        holds[owner[part], column[part] - first] = 1
+        both += (holds[left] @ holds[right].T).astype(np.int64)
+    return 100 * both >= percent * (sizes[left][:, None] + sizes[right] - both)
+
+
+def mixed_blocks(sketched: DataFrame, groups: DataFrame) -> DataFrame:
+    """The bands that hold several components, in blocks: ``near, block, doc_id, component, weight, is_left, is_right``.
+
+    In a block, the left documents are to be compared with the right ones.  Any two documents of a band that are
+    in different components meet in one of its blocks.  Blocks with the same ``near`` have documents in common.
+    """
+    rows = (sketched.join(groups, "doc_id", "left")
+            .select("doc_id", F.coalesce("component_id", "doc_id").alias("component"),
+                    (F.col("n_shingles") + EACH).alias("weight"), F.explode("bands").alias("key"))
+            .withColumn("key", F.substring("key", 1, 9)))
+    mixed = (rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low <> high").select("key", "low"))
+    rows = stored(rows.join(mixed, "key"), "mixed-bands")
+    # A band too large for one block is cut into parts.  Its largest component has parts of its own, which need no
+    # comparison with each other.
+    shares = rows.groupBy("key", "component").agg(F.sum("weight").alias("weight"))
+    bands = (shares.groupBy("key").agg(F.max(F.struct("weight", "component")).alias("top"), F.sum("weight").alias("all"))
+             .withColumn("cut", F.col("all") > BLOCK)
+             .select("key", F.when(F.col("cut"), F.col("top.component")).alias("top"),
+                     F.when(F.col("cut"), F.ceil(F.col("top.weight") / BLOCK)).otherwise(0).alias("own"),
+                     F.when(F.col("cut"), F.ceil((F.col("all") - F.col("top.weight")) / BLOCK)).otherwise(1).alias("rest")))
+    drawn, in_top = F.xxhash64("doc_id"), F.col("component").eqNullSafe(F.col("top"))
+    return (rows.join(bands, "key")
+            .withColumn("part", F.when(in_top, F.pmod(drawn, "own")).otherwise(F.col("own") + F.pmod(drawn, "rest")))
+            .withColumn("other", F.explode(F.sequence(F.when(in_top, F.col("own")).otherwise(0), F.col("own") + F.col("rest") - 1)))
+            .select(F.col("low").alias("near"), F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
+                    "doc_id", "component", "weight", (F.col("part") <= F.col("other")).alias("is_left"),
+                    (F.col("part") >= F.col("other")).alias("is_right")))
+
+
+def links_between_components(docs: DataFrame, sketched: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of components that hold similar documents which share a band, as far as components need them."""
+
+    def compare(members: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
+        sets = {i: shingle_set(t, words) for i, t in zip(texts["doc_id"], texts["text"])}
+        forest, links = Forest(), []
+        for own in members.groupby("block").indices.values():
+            ids, component = members["id"].to_numpy()[own], members["component"].to_numpy()[own]
+            left, right = (np.flatnonzero(members[side].to_numpy()[own]) for side in ("is_left", "is_right"))
+            if len({forest.root(c) for c in np.unique(component).tolist()}) < 2 or not (len(left) and len(right)):
+                continue
+            similar = similar_pairs([sets[i] for i in ids.tolist()], left, right, percent)
+            a, b = np.nonzero(similar & (component[left][:, None] != component[right]))
+            found = np.unique(np.stack([component[left[a]], component[right[b]]]), axis=1)
+            links += [(x, y) for x, y in found.T.tolist() if forest.join(x, y)]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    blocks = stored(mixed_blocks(sketched, groups), "blocks")
+    loads = blocks.groupBy("near").agg(F.sum("weight").alias("load"))
+    total = loads.agg(F.sum("load")).first()[0] or 0
+    tasks = max(shuffle_partitions(docs.sparkSession), total // TASK)
+    split = F.pmod("block", F.ceil(F.col("load") / TASK))
+    filed = blocks.join(loads, "near").withColumn("task", F.pmod(F.xxhash64("near", split), F.lit(tasks)))
+    filed = filed.select("task", "block", F.col("doc_id").alias("id"), "component", "is_left", "is_right")
+    needed = filed.select(F.col("task").alias("file"), F.col("id").alias("doc_id")).distinct()
+    texts = needed.join(whole_texts(docs).dropDuplicates(["doc_id"]), "doc_id")
+    return filed.groupBy("task").cogroup(texts.groupBy("file")).applyInPandas(compare, "a long, b long")
+
+
 def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -261,15 +313,12 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     sketched = stored(sketch_documents(docs, words, percent), "sketches")
     contents = stored(sketched.where("n_shingles > 0 and doc_id is not null").groupBy("content")
                       .agg(F.min("doc_id").alias("first_id")), "contents")
-    distinct = sketched.select("doc_id", "bands").join(
+    distinct = sketched.select("doc_id", "n_shingles", "bands").join(
         contents.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    pairs = stored(candidate_pairs(distinct), "pairs")
-    central = pairs.where("central").select("a", "b")
-    links = stored(verified_links(docs, central, words, percent), "verified")
+    pairs = stored(central_pairs(distinct), "pairs")
+    links = stored(verified_links(docs, pairs, words, percent), "verified")
     groups = connected_components(links)
-    close = apart(pairs.where("not central"), groups)
-    rest = stored(close.union(pairs_between_components(distinct, groups, central)).distinct(), "pairs-between")
-    more = stored(verified_links(docs, rest, words, percent), "verified-between")
+    more = stored(links_between_components(docs, distinct, groups, words, percent), "verified-between")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
     joined = contents.join(groups.toDF("first_id", "joined"), "first_id", "left").select(

@@ -96,14 +96,32 @@ def test_near_duplicates_equal_all_pairs(docs, texts, empty, words, percent):
     assert near_duplicates.near_duplicate_components(empty).count() == 0
 
 
-def test_every_pair_between_components_of_a_band_is_compared(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 3 * near_duplicates.EACH])
+def test_every_pair_between_components_of_a_band_meets_in_a_block(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     band, other = b"\0" + b"k" * 8, b"\1" + b"m" * 8
-    rows = [(i, [band + bytes([i])] + ([other] if i in (4, 9) else [])) for i in range(10)]
-    groups = spark.createDataFrame([(0, 0), (1, 0), (2, 0)], "doc_id long, component_id long")
-    seen = spark.createDataFrame([(3, 4)], "a long, b long")
-    found = near_duplicates.pairs_between_components(
-        spark.createDataFrame(rows, "doc_id long, bands array<binary>"), groups, seen).collect()
-    assert sorted(map(tuple, found)) == [(a, b) for a in range(10) for b in range(max(a + 1, 3), 10) if (a, b) != (3, 4)]
+    rows = [(i, 1, [band + bytes([i])] + ([other] if i in (4, 9) else [])) for i in range(40)]
+    groups = spark.createDataFrame([(i, 0) for i in range(20)], "doc_id long, component_id long")
+    found = near_duplicates.mixed_blocks(
+        spark.createDataFrame(rows, "doc_id long, n_shingles long, bands array<binary>"), groups).collect()
+    blocks = defaultdict(list)
+    for r in found:
+        blocks[r.block].append(r)
+    met = {frozenset((x.doc_id, y.doc_id)) for own in blocks.values() for x in own for y in own
+           if x.is_left and y.is_right and x.component != y.component}
+    assert met == {frozenset((a, b)) for a in range(40) for b in range(max(a + 1, 20), 40)}
+
+
+def test_similar_sets_are_found_by_counting_shared_shingles(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "COLUMNS", 7)
+    draw = np.random.default_rng(3)
+    sets = [np.unique(draw.integers(0, 30, n).astype(np.uint64)) for n in draw.integers(1, 60, 50)]
+    left, right = np.arange(0, 30), np.arange(20, 50)
+    found = near_duplicates.similar_pairs(sets, left, right, 60)
+    for i, a in enumerate(left):
+        for j, b in enumerate(right):
+            x, y = set(sets[a].tolist()), set(sets[b].tolist())
+            assert found[i, j] == (100 * len(x & y) >= 60 * len(x | y))
 
 
 def test_components_of_a_long_chain(spark):
