@@ -47,7 +47,8 @@ def fetch_outcomes(fetches: DataFrame) -> DataFrame:
 
 def crawl_coverage(fetches: DataFrame) -> DataFrame:
     """Per crawl run: URLs tried, fetched, failed for good, retried, and attempts by status."""
-    per_url = (_attempts(fetches).groupBy("crawl_run", "url")
+    attempts = fetches.select("crawl_run", "url", "fetch_id", "status", _success().alias("ok")).distinct()
+    per_url = (attempts.groupBy("crawl_run", "url")
                .agg(F.count(F.lit(1)).alias("attempts"),
                     F.bool_or("ok").alias("fetched"),
                     F.count_if(F.col("status") == 200).alias("s200"),

@@ -112,12 +112,25 @@ def _word_matches(automaton, t: str):
     return out
 
 
+def _leftmost_longest(candidates: list) -> list:
+    """Spans in order of their start, longer first, without those that overlap the last one kept."""
+    kept, stop = [], 0
+    for s in sorted(candidates, key=lambda s: (s["start"], -s["end"])):
+        if s["start"] >= stop:
+            kept.append({name: s[name] for name in ("label", "text", "start", "end")})
+            stop = s["end"]
+    return kept
+
+
 def _dictionary_matcher(entries_bc):
-    """A vectorised UDF matching the broadcast dictionary; one automaton per worker and broadcast."""
+    """A vectorised UDF from texts and their rule spans to all spans without overlaps.
+
+    It matches the broadcast dictionary, with one automaton per worker and broadcast.
+    """
     token = uuid.uuid4().hex
 
     @F.pandas_udf(SPANS_TYPE)
-    def match(texts):
+    def match(texts, rules):
         import pandas as pd
         from tessera.operators.worker_cache import kept
 
@@ -131,7 +144,9 @@ def _dictionary_matcher(entries_bc):
 
         automaton = kept(token, build)
         empty = len(entries_bc.value) == 0
-        return pd.Series([None if t is None else ([] if empty else _word_matches(automaton, t)) for t in texts])
+        return pd.Series([None if t is None else _leftmost_longest(
+            [*([] if empty else _word_matches(automaton, t)), *(() if found is None else found)])
+            for t, found in zip(texts, rules)])
 
     return match
 
@@ -163,11 +178,8 @@ class DictionaryExtractor:
             return self._extract_by_join(df, key, text)
         # Names with space around them are no whole words.
         usable = [(t, lab) for t, lab in entries if t and t[0] not in _SPACE and t[-1] not in _SPACE]
-        names = _dictionary_matcher(df.sparkSession.sparkContext.broadcast(usable))
-        allspans = F.concat(F.coalesce(names(F.col(text)), F.array().cast(SPANS_TYPE)),
-                            F.coalesce(pattern_spans(F.col(text)), F.array().cast(SPANS_TYPE)))
-        return df.select(key, F.when(F.col(text).isNull(), F.lit(None).cast(SPANS_TYPE))
-                         .otherwise(_sorted_without_overlaps(allspans)).alias("spans"))
+        spans = _dictionary_matcher(df.sparkSession.sparkContext.broadcast(usable))
+        return df.select(key, spans(F.col(text), pattern_spans(F.col(text))).alias("spans"))
 
     def _extract_by_join(self, df: DataFrame, key: str, text: str) -> DataFrame:
         """Dictionary matching as a join, for dictionaries too large to broadcast."""

@@ -51,7 +51,8 @@ def instant_micros(instant: str) -> int:
 def _live(ts_col: str, ttl_seconds: int, as_of: str):
     if ttl_seconds <= 0:
         return F.lit(True)
-    return F.unix_micros(F.col(ts_col)) + F.lit(ttl_seconds * 1_000_000) > F.lit(instant_micros(as_of))
+    # The time column stands alone, so that the scan can skip expired row groups.
+    return F.col(ts_col) > F.timestamp_micros(F.lit(instant_micros(as_of) - ttl_seconds * 1_000_000))
 
 
 def history_retention(history: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS,

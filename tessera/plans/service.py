@@ -34,7 +34,7 @@ def active_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def version_at_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The version and availability in force at each request's time."""
-    req = R.distinct_requests(ner_requests(spark, tables_dir)).select("request_id", "model", "ts")
+    req = ner_requests(spark, tables_dir).select("request_id", "model", "ts").distinct()
     return L.state_at(req, model_lifecycle(spark, tables_dir)).select(
         "request_id", "model", "model_version", "available")
 

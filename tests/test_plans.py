@@ -26,3 +26,13 @@ def test_catalog_and_history_queries_stay_in_the_jvm(spark, sf001):
 
 def test_top_k_does_not_sort_everything(spark, sf001):
     assert "TakeOrderedAndProject" in _plan(catalog.weighted_top_k(spark, sf001))
+
+
+def test_live_records_are_found_by_a_pushed_time_filter(spark, sf001):
+    assert "GreaterThan(ts," in _plan(service.history_retention(spark, sf001))
+
+
+def test_versions_and_coverage_shuffle_no_long_columns(spark, sf001):
+    read = lambda df: _plan(df).split("ReadSchema:")
+    assert all("text" not in part.split("\n")[0] for part in read(service.version_at_request(spark, sf001))[1:])
+    assert all("error" not in part.split("\n")[0] for part in read(catalog.crawl_coverage(spark, sf001))[1:])
