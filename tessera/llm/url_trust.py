@@ -1,10 +1,11 @@
-"""Judge URLs by rules, and hosts that no rule covers by how they are linked.
-
-Rules name a host and the beginning of a path; they cover the host's subdomains, and the longest wins.  Every
-other URL gets the verdict of its host: trust spreads from hosts that rules allow along the links between
-hosts (personalised PageRank), distrust spreads from blocked hosts against the links, since a
-site that links to a bad one is suspect.  A host with more distrust than trust is blocked.
-All steps are joins and aggregates over one row per host or per link between hosts.
+"""Judge URLs by rules, and sites that no rule covers by how they are linked.
+
+Rules name a host and the beginning of a path; they cover the host's subdomains, and the longest wins.  A *site*
+is the part of a host that one rule covers, or the part that none does, so a rule for one path says nothing
+about the rest of its host.  URLs without a rule get the verdict of their site: trust spreads from allowed sites
+along the links that pages hold to other hosts (personalised PageRank), distrust spreads from blocked sites
+against the links, since a site that links to a bad one is suspect.  A site with more distrust than trust is blocked.
+All steps are joins and aggregates over one row per site or per link between sites.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from tessera.llm.common import stored
 
 ROUNDS = 8
 DAMPING = 0.85
-_LINK = r"""(?i)href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
+_LINK = r"""(?i)href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>][^?#"'\s>]*)"""
 
 
 @dataclass(frozen=True)
@@ -62,58 +63,54 @@ def matching_rule(rules: Sequence[UrlRule], host: Column, path: Column) -> Colum
     return chosen
 
 
-def host_links(pages: DataFrame) -> DataFrame:
-    """Links between hosts (``source``, ``target``, ``weight``).
+def site_of(rules: Sequence[UrlRule], host: Column, path: Column) -> Column:
+    """The site that a URL belongs to, as a struct of ``site`` and the ``verdict`` of its rule, if any; no path means ``/``."""
+    found = matching_rule(rules, host, F.when(path == "", "/").otherwise(path))
+    return F.struct(F.concat_ws("/", host, found["rule"]).alias("site"), found["verdict"].alias("verdict"))
 
-    They are the links in the pages' HTML to other hosts, and one link each way between a host and the domain
-    above it, through which sites of one owner share their standing.
-    """
-    hosts = pages.select(url_host(F.col("url")).alias("source"), "html")
-    outward = hosts.select("source", F.explode(F.regexp_extract_all("html", F.lit(_LINK), 1)).alias("target"))
-    outward = outward.select("source", ascii_lower(F.col("target")).alias("target"))
-    above = hosts.select("source").distinct()
-    # A name with n dots has n domains above it: one row for each step upwards.
-    steps = above.select(F.split("source", r"\.").alias("labels")).select(
-        "labels", F.explode(F.sequence(F.lit(1), F.greatest(F.size("labels") - 1, F.lit(1)))).alias("at"))
-    name = lambda start: F.array_join(F.slice("labels", start, F.greatest(F.size("labels") - start + 1, F.lit(0))), ".")
-    upwards = steps.select(name(F.col("at")).alias("source"), name(F.col("at") + 1).alias("target")).distinct()
-    links = outward.union(upwards).union(upwards.select("target", "source"))
-    return (links.where("source <> '' and target <> '' and source <> target")
-            .groupBy("source", "target").agg(F.count(F.lit(1)).cast("double").alias("weight")))
+
+def site_links(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+    """Links in the pages' HTML to other hosts, as ``source`` and ``target`` site and ``weight``."""
+    links = pages.select("url", F.explode(F.regexp_extract_all("html", F.lit(_LINK), 1)).alias("link")).select(
+        "url", F.concat(F.lit("://"), "link").alias("link"))
+    ends = links.select(*[part(F.col(url)).alias(f"{url}_{name}") for url in ("url", "link")
+                          for name, part in (("host", url_host), ("path", url_path))])
+    return (ends.where("url_host <> '' and link_host <> '' and url_host <> link_host")
+            .groupBy(site_of(rules, F.col("url_host"), F.col("url_path"))["site"].alias("source"),
+                     site_of(rules, F.col("link_host"), F.col("link_path"))["site"].alias("target"))
+            .agg(F.count(F.lit(1)).cast("double").alias("weight")))
 
 
 def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Personalised PageRank: ``host`` and ``rank`` after ``rounds`` steps from ``seeds`` (``host``, ``seed``)."""
+    """Personalised PageRank: ``site`` and ``rank`` after ``rounds`` steps from ``seeds`` (``site``, ``seed``)."""
     total = F.sum("weight").alias("total")
     shares = links.join(links.groupBy("source").agg(total), "source").select(
-        F.col("source").alias("host"), "target", (F.col("weight") / F.col("total")).alias("share"))
-    ranks = seeds.select("host", F.col("seed").alias("rank"))
+        F.col("source").alias("site"), "target", (F.col("weight") / F.col("total")).alias("share"))
+    ranks = seeds.select("site", F.col("seed").alias("rank"))
     for _ in range(rounds):
-        moved = ranks.join(shares, "host").select(F.col("target").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
-        back = seeds.select("host", ((1 - DAMPING) * F.col("seed")).alias("rank"))
-        ranks = stored(moved.union(back).groupBy("host").agg(F.sum("rank").alias("rank")), "ranks")
+        moved = ranks.join(shares, "site").select(F.col("target").alias("site"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
+        back = seeds.select("site", ((1 - DAMPING) * F.col("seed")).alias("rank"))
+        ranks = stored(moved.union(back).groupBy("site").agg(F.sum("rank").alias("rank")), "ranks")
     return ranks
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` for every row of ``pages``.
 
-    A null URL or one without ``://`` has an empty host and path.  Hosts that neither trust nor distrust
+    A null URL or one without ``://`` has an empty host and path.  Sites that neither trust nor distrust
     reaches are allowed.  Repeated rows are judged alike; null HTML has no links.
     """
+    host, path = F.col("host"), F.col("path")
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    judged = parts.withColumn("found", matching_rule(rules, F.col("host"), F.col("path")))
-    links = stored(host_links(pages), "host-links")
-    standing = judged.where("found is not null").groupBy("host").agg(
-        F.avg((F.col("found.verdict") == "allow").cast("double")).alias("allowed"), F.count(F.lit(1)).alias("urls"))
-    standing = stored(standing, "seeds")
-    sums = standing.agg(F.sum("allowed").alias("allow"), F.sum(1 - F.col("allowed")).alias("block")).first()
-    seeds = lambda value, whole: standing.select("host", (value / F.lit(whole or 1.0)).alias("seed")).where("seed > 0")
-    trust = spread(links, seeds(F.col("allowed"), sums["allow"]))
-    distrust = spread(links.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight"),
-                      seeds(1 - F.col("allowed"), sums["block"]))
-    verdicts = trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "host", "full").select(
-        "host", (F.coalesce("distrust", F.lit(0.0)) > F.coalesce("trust", F.lit(0.0))).alias("suspect"))
-    return judged.join(verdicts, "host", "left").select(
+    judged = parts.withColumn("found", matching_rule(rules, host, path)).withColumn("own", site_of(rules, host, path))
+    links = stored(site_links(pages, rules), "site-links")
+    ruled = stored(judged.where("own.verdict is not null").select("own.site", "own.verdict").distinct(), "seeds")
+    sites = {r["verdict"]: r["count"] for r in ruled.groupBy("verdict").count().collect()}
+    seeds = lambda verdict: ruled.where(F.col("verdict") == verdict).select("site", F.lit(1 / sites.get(verdict, 1)).alias("seed"))
+    trust = spread(links, seeds("allow"))
+    distrust = spread(links.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight"), seeds("block"))
+    verdicts = trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "site", "full").select(
+        "site", (F.coalesce("distrust", F.lit(0.0)) > F.coalesce("trust", F.lit(0.0))).alias("suspect"))
+    return judged.withColumn("site", F.col("own.site")).join(verdicts, "site", "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", F.when(F.col("suspect"), "block").otherwise("allow")).alias("verdict"))

@@ -238,6 +238,15 @@ def test_url_rules_and_trust(spark):
     assert url_trust.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_a_blocked_path_does_not_condemn_its_host_or_domain(spark):
+    html = '<a href="https://shop.test/de/x">x</a>'
+    urls = [("https://shop.test/de/1", ""), ("https://shop.test/en/1", ""), ("https://other.test/", ""), ("https://fan.test/", html),
+            ("https://sub.shop.test/fr/", "")]
+    pages = spark.createDataFrame([(i, *u) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    found = url_trust.judge_urls(pages, [url_trust.UrlRule("block", "shop.test", "/de/")]).collect()
+    assert {r.page_id: r.verdict for r in found} == {0: "block", 1: "allow", 2: "allow", 3: "block", 4: "allow"}
+
+
 def test_secrets_are_masked_and_numbers_stay(spark, empty):
     # Made-up credentials and numbers.
     rows = [(i, f'note {i} token = "{hashlib.sha1(str(i).encode()).hexdigest()}" and card 41111111111111{i:02}', "v", "k") for i in range(40)]
