@@ -1,9 +1,10 @@
 """Score the quality of texts with random-indexing word vectors and a small neural network.
 
 *Random indexing*: every term has a fixed sparse random vector; a term's word vector is that vector plus
-the average of its neighbours' vectors, summed over the whole corpus.  A text is the mean of its terms' vectors.
-Terms are word shapes, with the letters of short words and a mark for a word that repeats the one
-before it, so that words never seen before have vectors too, and the table has a fixed size.
+the average of its neighbours' vectors, summed over the whole corpus.  Each word counts as two terms: the word
+itself, without case and outer punctuation, and its shape, with the letters of short words and a mark for a word that
+repeats the one before it.  A text is the mean of its words' vectors beside the mean of its shapes' vectors; a word that the
+corpus does not hold is known by its shape alone.  Terms are hashed into a table of fixed size, where rare words may share a row.
 
 The network has one hidden layer and is trained on the driver from a bounded sample of labelled texts
 (``TRAINING_TEXTS`` vectors).  A temperature, fitted on texts kept out of training, makes its scores
@@ -14,6 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import product
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +27,22 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import text_slices, whole_texts
 
-TERMS = 1 << 13
+SHAPES = 1 << 13
+WORDS = 1 << 16
+TERMS = SHAPES + WORDS
 SIZE = 64
 MARKS = 4
 REACH = 2
 TRAINING_TEXTS = 20_000
 HIDDEN = 32
 CACHED_WORDS = 1_000_000
+#: Neighbouring terms are counted for so many words at a time, which bounds the memory for a very long text.
+BLOCK = 1 << 16
 _LOWER, _UPPER, _DIGIT = (regex.compile(p) for p in (r"\p{Ll}+|\p{Lo}+", r"\p{Lu}+", r"\d+"))
 
 
 class _Terms(dict):
-    """Number of the term that each word belongs to."""
+    """Numbers of the two terms of each word, as word * SHAPES + shape."""
 
     def __missing__(self, word: str) -> int:
         if len(self) >= CACHED_WORDS:
@@ -43,7 +50,10 @@ class _Terms(dict):
         shape = _DIGIT.sub("9", _UPPER.sub("A", _LOWER.sub("a", word)))[:12]
         term = shape + ":" + word.lower() if len(word) <= 3 else shape
         # Number 0 marks a repeated word.
-        found = self[word] = 1 + xxhash.xxh3_64_intdigest(term) % (TERMS - 1)
+        number = 1 + xxhash.xxh3_64_intdigest(term) % (SHAPES - 1)
+        plain = word.lower()
+        own = SHAPES + xxhash.xxh3_64_intdigest(plain.strip(punctuation) or plain) % WORDS
+        found = self[word] = own * SHAPES + number
         return found
 
 
@@ -53,19 +63,20 @@ def _terms() -> _Terms:
     return _Terms()
 
 
-def text_terms(text: str) -> np.ndarray:
-    """The term numbers of a text's words, in order."""
+def text_terms(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The term numbers of a text's words and of their shapes, in order."""
     parts = []
     for piece in text_slices(text):
         words = piece.split()
         own = np.fromiter(map(_terms().__getitem__, words), dtype=np.int64, count=len(words))
         # Equal neighbours are looked up as words, not as terms, which many words share.
         same = np.fromiter(map(str.__eq__, words[1:], words), dtype=bool, count=max(0, len(words) - 1))
-        own[1:][same] = 0
+        own[1:][same] -= own[1:][same] % SHAPES
         parts.append(own)
-    return np.concatenate(parts)
+    return np.divmod(np.concatenate(parts), SHAPES)
 
 
+@lru_cache(maxsize=1)
 def index_vectors() -> tuple[np.ndarray, np.ndarray]:
     """For each term the places and signs of the marks in its random vector."""
     draw = np.random.default_rng(20_240_501)
@@ -81,14 +92,15 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
         total, seen = np.zeros(TERMS * SIZE), np.zeros(TERMS, dtype=np.int64)
         for batch in batches:
             for text in batch.column("text"):
-                own = text_terms(text.as_py())
-                seen += np.bincount(own, minlength=TERMS)
-                # Count each pair of neighbouring terms once, then add up vectors for distinct pairs.
-                for step in range(1, REACH + 1):
-                    pairs, times = np.unique(own[step:] * TERMS + own[:-step], return_counts=True)
-                    for term, other in (np.divmod(pairs, TERMS), np.divmod(pairs, TERMS)[::-1]):
-                        np.add.at(total, (term[:, None] * SIZE + places[other]).ravel(),
-                                  (signs[other] * times[:, None]).ravel())
+                for own in text_terms(text.as_py()):
+                    np.add.at(seen, own, 1)
+                    # Count each pair of neighbouring terms once, then add up vectors for distinct pairs.
+                    for at, step in product(range(0, len(own), BLOCK), range(1, REACH + 1)):
+                        some = own[at:at + BLOCK + step]
+                        pairs, times = np.unique(some[step:] * TERMS + some[:-step], return_counts=True)
+                        for term, other in (np.divmod(pairs, TERMS), np.divmod(pairs, TERMS)[::-1]):
+                            np.add.at(total, (term[:, None] * SIZE + places[other]).ravel(),
+                                      (signs[other] * times[:, None]).ravel())
         used = np.flatnonzero(seen)
         if len(used):
             yield pa.RecordBatch.from_arrays(
@@ -103,14 +115,19 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
     table = found.to_numpy(dtype=np.float64)
     if len(table):
         vectors[table[:, 0].astype(int)] += table[:, 2:] / (2 * REACH * table[:, 1:2])
+    vectors[np.setdiff1d(np.arange(SHAPES, TERMS), table[:, 0].astype(int))] = 0
     return vectors.astype(np.float32)
 
 
 def text_vector(text: str, vectors: np.ndarray) -> np.ndarray:
-    """Mean of the word vectors; zeros for a text without words."""
-    counts = np.bincount(text_terms(text), minlength=TERMS)
-    used = np.flatnonzero(counts)
-    return counts[used].astype(np.float32) @ vectors[used] / max(1, counts.sum())
+    """Mean vector of the known words, then that of the shapes; zeros for a text without words."""
+    means = []
+    for own in text_terms(text):
+        used, counts = np.unique(own, return_counts=True)
+        known = vectors[used]
+        counts = counts * known.any(axis=1)
+        means.append(counts.astype(np.float32) @ known / max(1, counts.sum()))
+    return np.concatenate(means)
 
 
 class QualityNetwork:
@@ -120,7 +137,7 @@ class QualityNetwork:
         draw = np.random.default_rng(7)
         self.centre, self.scale = inputs.mean(axis=0), inputs.std(axis=0) + 1e-3
         self.temperature = 1.0
-        self.weights = [draw.normal(0, SIZE ** -0.5, (SIZE, HIDDEN)), np.zeros(HIDDEN),
+        self.weights = [draw.normal(0, inputs.shape[1] ** -0.5, (inputs.shape[1], HIDDEN)), np.zeros(HIDDEN),
                         np.zeros(HIDDEN), np.array(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))]
         if len(set(labels.tolist())) < 2:
             return
@@ -180,7 +197,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray,
         "doc_id is not null and label in (0, 1)").where(~is_held_out(F.col("doc_id")))
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(TRAINING_TEXTS)
     known = _vectors_of(texts.join(F.broadcast(sample), "doc_id"), vectors).toPandas()
-    inputs = np.stack(known["vector"]) if len(known) else np.zeros((1, SIZE))
+    inputs = np.stack(known["vector"]) if len(known) else np.zeros((1, 2 * SIZE))
     # Spark returns the rows in any order; sorting them makes training repeatable.
     truth = known["label"].to_numpy(np.float64)
     order = np.lexsort([*inputs.T[:8], truth]) if len(known) else np.zeros(0, dtype=int)

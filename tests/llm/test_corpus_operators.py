@@ -216,6 +216,16 @@ def test_quality_learners_cope_with_odd_rows(spark, docs, labels, empty, texts):
     assert quality_rules.apply_quality_rules(empty, labels).count() == 0
 
 
+def test_quality_tells_texts_apart_by_their_words(spark):
+    # Made-up words of one shape: good and bad texts differ in nothing else.
+    draw = random.Random(2)
+    words = [["".join(draw.choices("abcdefgh", k=6)) for _ in range(50)] for _ in range(2)]
+    rows = [(i, " ".join(draw.choices(words[i % 2], k=40)), i % 2) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    held = quality_model.score_quality(docs, docs, keep_from=0.5).where("held_out").collect()
+    assert len(held) > 20 and np.mean([r.predicted == r.doc_id % 2 for r in held]) > 0.95
+
+
 def test_quality_on_held_out_texts(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     held = quality_model.score_quality(docs, labels).where("held_out").join(labels, "doc_id").collect()
