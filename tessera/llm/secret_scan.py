@@ -1,6 +1,7 @@
 """Find credentials in texts: cheap patterns propose, a random forest throws out the false alarms.
 
-A candidate is an unbroken run of 16 or more key characters with a digit in it.  The forest looks at its
+A candidate is an unbroken run of 16 or more key characters with a digit in it, a key of a known format, a bearer token, or
+any value of four characters or more that is assigned to a name for secrets.  The forest looks at its
 length, how often it changes between small letters, capitals and digits, how much of it is
 words from a dictionary, whether it is part of a path, and the words around it.  It is trained on findings that are
 labelled (:func:`label_findings` labels those whose surroundings leave no doubt).  Everything is built
@@ -16,10 +17,22 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import stored
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
-SECRET_WORDS = r"(?i)(token|secret|passw|api.?key|access.?key|auth|credential|private.?key)"
-ASSIGNED = r"""[=:]\s*["']?$"""
+KNOWN_KEY = (r"(?:A[KS]IA[A-Z0-9]{16}|gh[oprsu]_[A-Za-z0-9]{36,}+|xox[abprs]-[A-Za-z0-9-]{10,}+"
+             r"|sk[-_](?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+|AIza[A-Za-z0-9_-]{35})(?![A-Za-z0-9])")
+# The short look back comes first: it spares most places the long one.
+_NAMED = (r"""(?<=[=:>"'\s])(?<=[=:>]["'\s]{0,4})(?<=(?i:token|secret|passw(?:or)?d|passphrase|pwd|(?:api|access|private)[ _-]?key|credential)s?"""
+          r"""(?:[_-]\w{1,12})?["']?\s{0,3}(?:[=:]{1,2}|=>)\s{0,3}""")
+CANDIDATE = "|".join([
+    _NAMED + r'''")[^"\r\n]{4,}+(?=")''',
+    _NAMED + r"""')[^'\r\n]{4,}+(?=')""",
+    _NAMED + r""")(?!//|[=:])[^\s"'`,;<>(){}\[\]$]{4,}+(?![(\[{])""",
+    r"(?<=\s)(?<=(?i:bearer)\s{1,3})[A-Za-z0-9._~+/-]{16,}+={0,2}",
+    r"(?<![A-Za-z0-9+/_-])" + KNOWN_KEY,
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"])
+SECRET_WORDS = r"(?i)(token|secret|passw|passphrase|pwd|api.?key|access.?key|auth|credential|private.?key)"
+ASSIGNED = r"""(?:[=:]|=>)\s*["']?$"""
 IN_A_PATH = r"""(://\S*|[./@\\]|[?&]\w+=)$"""
+BEARER = r"(?i)bearer\s+$"
 DICTIONARY_WORDS = 2_000
 TRAINING_FINDINGS = 20_000
 MASK = "[SECRET]"
@@ -58,22 +71,28 @@ def features(dictionary: list[str]) -> Column:
     return F.array(*[v.cast("double") for v in values])
 
 
-def label_findings(findings: DataFrame) -> DataFrame:
-    """Add ``label`` where the surroundings settle the matter, and leave out the other findings.
+def settled_label() -> Column:
+    """What the surroundings of a finding settle, else null.
 
-    1: a value with letters and digits that is assigned to a name for secrets.  0: a plain number, part of a path,
-    or text that nothing assigns.
+    1: a key of a known format, a bearer token, or a value that is assigned to a name for secrets and is no plain
+    number.  0: any other plain number, or part of a path.
     """
-    assigned, named = F.col("before").rlike(ASSIGNED), F.right("before", F.lit(24)).rlike(SECRET_WORDS)
-    number, path = ~F.col("candidate").rlike("[A-Za-z]"), F.col("before").rlike(IN_A_PATH)
-    label = F.when(assigned & named & ~number, 1.0).when(number | path | ~assigned, 0.0)
-    return findings.withColumn("label", label).where("label is not null")
+    named = F.col("before").rlike(ASSIGNED) & F.right("before", F.lit(24)).rlike(SECRET_WORDS)
+    number, path = ~F.col("candidate").rlike("[^0-9+/_=-]"), F.col("before").rlike(IN_A_PATH)
+    known = F.col("candidate").rlike("^" + KNOWN_KEY) | F.col("before").rlike(BEARER)
+    return F.when(known | (named & ~number), 1.0).when((number & ~named) | path, 0.0)
+
+
+def label_findings(findings: DataFrame) -> DataFrame:
+    """Add ``label`` where :func:`settled_label` has one, and leave out the other findings."""
+    return findings.withColumn("label", settled_label()).where("label is not null")
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """One row per candidate with its ``probability`` and ``is_secret``.
 
-    ``labelled`` holds findings with a ``label``; without it :func:`label_findings` labels those of ``docs``.  At most
+    ``labelled`` holds findings with a ``label``; without it :func:`label_findings` labels those of ``docs``, which keep
+    their labels, and the forest judges the others.  At most
     ``TRAINING_FINDINGS`` are used.  If they are all alike, that label stands for every candidate; if
     there are none, no candidate is a secret.  Null and empty texts have no candidates; each repeated row has its own.
     """
@@ -88,7 +107,8 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
         return findings.withColumn("probability", F.lit(float(sum(kinds)))).withColumn("is_secret", F.col("probability") > 0.5)
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=11, featuresCol="features", labelCol="label").fit(sample)
     scored = forest.transform(findings.withColumn("features", array_to_vector(seen)))
-    return scored.select(*findings.columns, vector_to_array("probability")[1].alias("probability")).withColumn(
+    settled = settled_label() if labelled is None else F.lit(None).cast("double")
+    return scored.select(*findings.columns, F.coalesce(settled, vector_to_array("probability")[1]).alias("probability")).withColumn(
         "is_secret", F.col("probability") > 0.5)
 
 

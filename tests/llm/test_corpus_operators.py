@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -265,3 +266,14 @@ def test_secrets_are_masked_and_numbers_stay(spark, empty):
     assert masked[50] is None and masked[51] == ""
     assert all(masked[i] == f'note {i} token = "[SECRET]" and card 41111111111111{i:02}' for i in range(40))
     assert secret_scan.mask_secrets(empty).count() == 0
+
+
+def test_short_passwords_letter_keys_and_bearer_tokens_are_masked(spark):
+    # Made-up credentials and numbers.
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    cases = ['password = "{hunter}" ok', "PASSWORD={swordfish}", "api_key: '{abcdefghijklmnopqrstuvwx}'", '"passwd": "{a b!c}"',
+             "tokenizer: fast, token = getToken(4)", *[f"Authorization: Bearer {{{key(i)}}} 41111111111111{i:02}" for i in range(40)]]
+    plain = lambda c: c.replace("{", "").replace("}", "")
+    docs = spark.createDataFrame([(i, plain(c), "v", "k") for i, c in enumerate(cases)], SCHEMA)
+    masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs).collect()}
+    assert masked == {i: re.sub(r"\{.*?\}", "[SECRET]", c) for i, c in enumerate(cases)}
