@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tessera.llm import byte_bpe, packing, token_files
 from tessera.llm.common import tokenizer_file
+from tessera.llm.fill_in_middle import fill_in_middle, restore_texts
 from tessera.llm.fingerprints import fingerprint_versions
+from tessera.llm.language_model import score_texts
 from tessera.llm.near_duplicates import near_duplicate_components
 from tessera.llm.quality_model import score_quality
 from tessera.llm.quality_rules import apply_quality_rules
+from tessera.llm.ranked_search import rank_documents
 from tessera.llm.secret_scan import scan_secrets
 from tessera.llm.shared_substrings import remove_repeated_passages
 from tessera.llm.url_trust import UrlRule, judge_urls
@@ -81,3 +84,20 @@ def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
     found = scan_secrets(read_table(spark, tables, "documents"))
     return found.select("doc_id", "place", F.left("candidate", F.lit(4)).alias("starts_with"),
                         F.length("candidate").alias("length"), "probability", "is_secret")
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely every document is under a model of the others; a seventh of all documents is held out of training."""
+    return score_texts(read_table(spark, tables, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that match each benchmark text best."""
+    return rank_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def middle_filling(spark: SparkSession, tables: str) -> DataFrame:
+    """Rearrange all documents for fill-in-the-middle training, restore them, and describe both texts."""
+    parts = restore_texts(fill_in_middle(read_table(spark, tables, "documents")))
+    return parts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2("restored", 256).alias("restored_sha256"))
