@@ -41,8 +41,9 @@ class WordEncoder(dict):
         if len(self) >= CACHED_WORDS:
             self.clear()
         stem = word.rstrip(MARKS)
-        if stem != word and stem.isalpha():
-            # Letters and the marks after them are encoded apart, so they can be looked up apart.
+        if stem != word and stem.lower().isalpha():
+            # Letters and the marks after them are encoded apart, so they can be looked up apart, unless
+            # the small form of a letter ends in a combining mark, which joins them.
             found = self[stem] + self[word[len(stem):]]
         elif (small := word.lower()) != word and small.isalpha() and "\u03a3" not in word:
             # Capital sigma has two small forms, between which the tokenizer does not choose as Python does.
