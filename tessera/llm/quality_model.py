@@ -47,7 +47,7 @@ class _Terms(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        shape = _DIGIT.sub("9", _UPPER.sub("A", _LOWER.sub("a", word)))[:12]
+        shape = _DIGIT.sub("9", _UPPER.sub("A", _LOWER.sub("a", word)))
         term = shape + ":" + word.lower() if len(word) <= 3 else shape
         # Number 0 marks a repeated word.
         number = 1 + xxhash.xxh3_64_intdigest(term) % (SHAPES - 1)
@@ -80,8 +80,10 @@ def text_terms(text: str) -> tuple[np.ndarray, np.ndarray]:
 def index_vectors() -> tuple[np.ndarray, np.ndarray]:
     """For each term the places and signs of the marks in its random vector."""
     draw = np.random.default_rng(20_240_501)
-    places = np.argsort(draw.random((TERMS, SIZE)), axis=1)[:, :MARKS]
-    return places, draw.choice([-1.0, 1.0], size=(TERMS, MARKS))
+    # A copy of its own, as a slice would keep the whole array in memory.
+    places = np.concatenate([np.argsort(draw.random((rows, SIZE), dtype=np.float32), axis=1)[:, :MARKS].astype(np.int16)
+                             for rows in [SHAPES] * (TERMS // SHAPES)])
+    return places, draw.choice(np.array([-1, 1], dtype=np.int8), size=(TERMS, MARKS))
 
 
 def word_vectors(texts: DataFrame) -> np.ndarray:
@@ -89,6 +91,7 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, signs = index_vectors()
+        signs = signs.astype(np.float64)
         total, seen = np.zeros(TERMS * SIZE), np.zeros(TERMS, dtype=np.int64)
         for batch in batches:
             for text in batch.column("text"):
@@ -107,16 +110,23 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
                 [pa.array(used), pa.array(seen[used]), pa.array(list(total.reshape(TERMS, SIZE)[used]), pa.list_(pa.float64()))],
                 ["term", "seen", "context"])
 
-    found = (texts.select("text").mapInArrow(contexts, "term long, seen long, context array<double>").groupBy("term")
-             .agg(F.sum("seen").alias("seen"), *[F.sum(F.col("context")[i]).alias(f"v{i}") for i in range(SIZE)]).toPandas())
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, signs = index_vectors()
+        for batch in batches:
+            term, seen = (batch.column(c).to_numpy() for c in ("term", "seen"))
+            own = np.stack([batch.column(f"v{i}").to_numpy() for i in range(SIZE)], axis=1) / (2 * REACH * seen[:, None])
+            own[np.arange(len(term))[:, None], places[term]] += signs[term]
+            yield pa.RecordBatch.from_arrays([pa.array([term.astype("<i4").tobytes()]), pa.array([own.astype("<f4").tobytes()])], ["terms", "vectors"])
+
+    summed = texts.select("text").mapInArrow(contexts, "term long, seen long, context array<double>").groupBy("term").agg(
+        F.sum("seen").alias("seen"), *[F.sum(F.col("context")[i]).alias(f"v{i}") for i in range(SIZE)])
+    vectors = np.zeros((TERMS, SIZE), dtype=np.float32)
     places, signs = index_vectors()
-    vectors = np.zeros((TERMS, SIZE))
-    np.put_along_axis(vectors, places, signs, axis=1)
-    table = found.to_numpy(dtype=np.float64)
-    if len(table):
-        vectors[table[:, 0].astype(int)] += table[:, 2:] / (2 * REACH * table[:, 1:2])
-    vectors[np.setdiff1d(np.arange(SHAPES, TERMS), table[:, 0].astype(int))] = 0
-    return vectors.astype(np.float32)
+    np.put_along_axis(vectors[:SHAPES], places[:SHAPES].astype(np.int64), signs[:SHAPES].astype(np.float32), axis=1)
+    # The finished vectors come packed: 19 MB in all, whatever the corpus.
+    for row in summed.mapInArrow(finish, "terms binary, vectors binary").collect():
+        vectors[np.frombuffer(row["terms"], "<i4")] = np.frombuffer(row["vectors"], "<f4").reshape(-1, SIZE)
+    return vectors
 
 
 def text_vector(text: str, vectors: np.ndarray) -> np.ndarray:
