@@ -3,14 +3,14 @@
 A candidate is an unbroken run of 16 or more key characters with a digit in it, a key of a known format, a bearer token, or
 any value of four characters or more that is assigned to a name for secrets.  The forest looks at its
 length, how often it changes between small letters, capitals and digits, how much of it is
-words from a dictionary, whether it is part of a path, and the words around it.  It is trained on findings that are
-labelled (:func:`label_findings` labels those whose surroundings leave no doubt).  Everything is built
-from DataFrame functions and Spark's own random forest.
+words from a dictionary, whether it starts like a known key or is part of a path, and the words around it.  It is trained on findings that are
+labelled (:func:`label_findings` labels those whose surroundings leave no doubt) and judges every finding; :func:`held_back_results` measures
+it on labelled findings that it has not seen.  Everything is built from DataFrame functions and Spark's own random forest.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,49 +67,78 @@ def features(dictionary: list[str]) -> Column:
                            lambda total, w: total + F.when(F.array_contains(words, w), F.length(w)).otherwise(0))
     values = [size, share("[a-z](?=[A-Z0-9])|[A-Z](?=[a-z0-9])|[0-9](?=[A-Za-z])"), share("[0-9]"), share("[A-Z]"),
               F.size(F.array_distinct(F.split(found, ""))) / size, in_words / size, share("[/_-]"), before.rlike(IN_A_PATH),
-              before.rlike(ASSIGNED), before.rlike(SECRET_WORDS), after.rlike("""^["']""")]
+              before.rlike(ASSIGNED), F.right(before, F.lit(24)).rlike(SECRET_WORDS), before.rlike(BEARER), found.rlike("^" + KNOWN_KEY),
+              found.rlike("[^0-9+/_=-]"), after.rlike("""^["']""")]
     return F.array(*[v.cast("double") for v in values])
 
 
-def settled_label() -> Column:
-    """What the surroundings of a finding settle, else null.
+def evidence() -> Column:
+    """What settles a finding by its surroundings, else null.
 
-    1: a key of a known format, a bearer token, or a value that is assigned to a name for secrets and is no plain
-    number.  0: any other plain number, or part of a path.
+    ``format`` (a key of a known format), ``bearer`` (a bearer token) and ``named`` (a value that is assigned to a name for secrets and is no plain
+    number) speak for a secret; ``path`` (part of a path) and ``number`` (any other plain number) against it.
     """
     named = F.col("before").rlike(ASSIGNED) & F.right("before", F.lit(24)).rlike(SECRET_WORDS)
-    number, path = ~F.col("candidate").rlike("[^0-9+/_=-]"), F.col("before").rlike(IN_A_PATH)
-    known = F.col("candidate").rlike("^" + KNOWN_KEY) | F.col("before").rlike(BEARER)
-    return F.when(known | (named & ~number), 1.0).when((number & ~named) | path, 0.0)
+    number = ~F.col("candidate").rlike("[^0-9+/_=-]")
+    return (F.when(F.col("candidate").rlike("^" + KNOWN_KEY), "format").when(F.col("before").rlike(BEARER), "bearer").when(named & ~number, "named")
+            .when(F.col("before").rlike(IN_A_PATH), "path").when(number & ~named, "number"))
 
 
 def label_findings(findings: DataFrame) -> DataFrame:
-    """Add ``label`` where :func:`settled_label` has one, and leave out the other findings."""
-    return findings.withColumn("label", settled_label()).where("label is not null")
+    """Add ``evidence`` and the ``label`` that follows from it, and leave out findings without any."""
+    return findings.withColumn("evidence", evidence()).where("evidence is not null").withColumn(
+        "label", F.col("evidence").isin("format", "bearer", "named").cast("double"))
+
+
+def _training_findings(findings: DataFrame, labelled: DataFrame | None, seen: Column) -> DataFrame:
+    """At most ``TRAINING_FINDINGS`` labelled findings with their features.  Equal findings, as in copies of a text, count once."""
+    known = labelled if labelled is not None else label_findings(findings)
+    kind = F.col("evidence") if "evidence" in known.columns else F.col("label").cast("string")
+    return stored(known.select(array_to_vector(seen).alias("features"), F.col("label").cast("double").alias("label"), kind.alias("evidence"),
+                               F.xxhash64("candidate", "before").alias("draw"))
+                  .dropDuplicates(["draw", "label"]).orderBy("draw", "label").limit(TRAINING_FINDINGS), "training")
+
+
+def _forest(sample: DataFrame) -> RandomForestClassificationModel | float:
+    """A forest in which every kind of evidence weighs the same, or the only label if all are alike (0 without any)."""
+    kinds = sample.groupBy("evidence", "label").count().collect()
+    if len({k["label"] for k in kinds}) < 2:
+        return float(sum({k["label"] for k in kinds}))
+    weight = F.lit(0.0)
+    for k in kinds:
+        weight = F.when((F.col("evidence") == k["evidence"]) & (F.col("label") == k["label"]), 1_000 / k["count"]).otherwise(weight)
+    return RandomForestClassifier(numTrees=20, maxDepth=6, seed=11, featuresCol="features", labelCol="label", weightCol="weight").fit(
+        sample.withColumn("weight", weight))
+
+
+def _judged(findings: DataFrame, forest: RandomForestClassificationModel | float) -> DataFrame:
+    if isinstance(forest, float):
+        judged = findings.withColumn("probability", F.lit(forest))
+    else:
+        judged = forest.transform(findings).withColumn("probability", vector_to_array("probability")[1])
+    return judged.withColumn("is_secret", F.col("probability") > 0.5)
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
-    """One row per candidate with its ``probability`` and ``is_secret``.
+    """One row per candidate with its ``probability`` and ``is_secret``, as the forest judges it.
 
-    ``labelled`` holds findings with a ``label``; without it :func:`label_findings` labels those of ``docs``, which keep
-    their labels, and the forest judges the others.  At most
+    ``labelled`` holds findings with a ``label`` to train on; without it :func:`label_findings` labels those of ``docs``.  At most
     ``TRAINING_FINDINGS`` are used.  If they are all alike, that label stands for every candidate; if
     there are none, no candidate is a secret.  Null and empty texts have no candidates; each repeated row has its own.
     """
     findings = stored(find_candidates(docs), "findings")
-    known = labelled if labelled is not None else label_findings(findings)
     seen = features(frequent_words(findings))
-    # Equal findings, as in copies of a text, count once.
-    sample = stored(known.select(array_to_vector(seen).alias("features"), "label", F.xxhash64("candidate", "before").alias("draw"))
-                    .dropDuplicates(["draw", "label"]).orderBy("draw", "label").limit(TRAINING_FINDINGS), "training")
-    kinds = [r["label"] for r in sample.select("label").distinct().collect()]
-    if len(kinds) < 2:
-        return findings.withColumn("probability", F.lit(float(sum(kinds)))).withColumn("is_secret", F.col("probability") > 0.5)
-    forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=11, featuresCol="features", labelCol="label").fit(sample)
-    scored = forest.transform(findings.withColumn("features", array_to_vector(seen)))
-    settled = settled_label() if labelled is None else F.lit(None).cast("double")
-    return scored.select(*findings.columns, F.coalesce(settled, vector_to_array("probability")[1]).alias("probability")).withColumn(
-        "is_secret", F.col("probability") > 0.5)
+    forest = _forest(_training_findings(findings, labelled, seen))
+    return _judged(findings.withColumn("features", array_to_vector(seen)), forest).select(*findings.columns, "probability", "is_secret")
+
+
+def held_back_results(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
+    """How a forest trained on four fifths of the labelled findings judges the last fifth: ``evidence``, ``label``, ``is_secret``, ``findings``."""
+    findings = stored(find_candidates(docs), "findings")
+    sample = _training_findings(findings, labelled, features(frequent_words(findings)))
+    held_back = F.pmod("draw", F.lit(5)) == 0
+    judged = _judged(sample.where(held_back), _forest(sample.where(~held_back)))
+    return judged.groupBy("evidence", "label", "is_secret").agg(F.count(F.lit(1)).alias("findings"))
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
