@@ -7,8 +7,10 @@ id.  Finding the equal windows is a suffix sort, cut down to the suffixes that m
   windows have equal anchors, and neighbouring windows mostly share theirs, so one suffix for about
   twenty windows stands for all of them.  It travels with the bytes of its windows.
 * *Sampled splitters* cut the suffixes into ranges by their leading eight bytes.  A range border never
-  separates equal leading bytes, so equal strings meet in one range.  A leading string so frequent that it
-  would overload its range is sent window by window instead, spread by the windows' content.
+  separates equal leading bytes, so equal strings meet in one range.  Where a leading string is so frequent that it
+  would overload its range, its windows are compared one by one and in two rounds: first those that come from the same
+  input partition, then what is left of all of them.  So no task meets more copies of a passage than one partition holds, or
+  than there are partitions.
 * Each range is sorted by a *multikey* sort, eight bytes at a time, which drops a string as soon as no
   other is equal so far.  First whole stretches are compared; only where stretches around the
   same anchor differ are their windows compared one by one.
@@ -24,6 +26,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -39,7 +42,7 @@ SLICE = 1 << 18
 FLUSH = 150_000
 RANGE_BYTES = 4 << 20
 SAMPLED_TEXTS = 2_000
-_REMOVED = "doc_id long, version long, starts array<long>, stops array<long>"
+_REMOVED = "doc_id long, version long, starts array<long>, stops array<long>, range int, packed binary"
 _RESULT = [StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")] + [
     StructField(n, StringType()) for n in ("kept_sha256", "kept")]
 
@@ -208,6 +211,46 @@ def repeated_spans(own: Stretches) -> Iterator[tuple[np.ndarray, ...]]:
         yield own.doc[source], own.version[source], own.start[source] + step[first], own.start[source] + step[last] + WINDOW
 
 
+def split_repeated(windows: Stretches) -> tuple[tuple[np.ndarray, ...], Stretches]:
+    """(doc, version, start, stop) of single windows that a smaller document also holds, side by side ones joined, and the others."""
+    words, steps = np.append(leading_words(windows.data), np.zeros(1, dtype=np.uint64)), [0, 16, 32, 42, 8, 24, 40]
+    rows, group = equal_groups(len(windows.doc), len(steps), lambda k, r: words[windows.at[r] + steps[k]])
+    gone = np.zeros(len(windows.doc), dtype=bool)
+    if len(rows):
+        gone[rows[windows.doc[rows] > first_doc(rows, group, windows.doc)]] = True
+    order = np.flatnonzero(gone)
+    order = order[np.lexsort((windows.start[order], windows.version[order], windows.doc[order]))]
+    doc, version, start = windows.doc[order], windows.version[order], windows.start[order]
+    apart = (np.diff(start) > 1) | (np.diff(start) < 0) | (np.diff(doc) != 0) | (np.diff(version) != 0)
+    first, last = (order[np.append(True, apart)], order[np.append(apart, True)]) if len(order) else (order, order)
+    return (windows.doc[first], windows.version[first], windows.start[first], windows.start[last] + WINDOW), windows.take(np.flatnonzero(~gone))
+
+
+def _content(windows: Stretches) -> np.ndarray:
+    """A number for each single window that equal ones share."""
+    words = leading_words(windows.data)
+    content = words[windows.at] ^ words[windows.at + 21] * np.uint64(3) ^ words[windows.at + 42] * np.uint64(5)
+    return content * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+
+
+def _dealt(own: Stretches, target: np.ndarray) -> tuple[list[int], list[bytes]]:
+    """The ranges that stretches go to, and what goes there."""
+    order = np.argsort(target, kind="stable")
+    used, starts = np.unique(target[order], return_index=True)
+    return used.tolist(), [own.take(rows).pack() for rows in np.split(order, starts[1:])] if len(used) else []
+
+
+def _removed_rows(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """One row for each document with removed stretches."""
+    doc, version, start, stop = (np.concatenate(x) for x in zip(*found))
+    doc, version, start, stop = (x[np.lexsort((version, doc))] for x in (doc, version, start, stop))
+    first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (version[1:] != version[:-1]))) if len(doc) else np.zeros(0, dtype=int)
+    bounds = pa.array(np.append(first, len(doc)), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(doc[first]), pa.array(version[first]), pa.ListArray.from_arrays(bounds, pa.array(start)), pa.ListArray.from_arrays(bounds, pa.array(stop)),
+         pa.nulls(len(first), pa.int32()), pa.nulls(len(first), pa.binary())], ["doc_id", "version", "starts", "stops", "range", "packed"])
+
+
 def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     column = batch.column("text").cast(pa.large_string())
     _, offsets, data = column.buffers()
@@ -258,18 +301,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             own = Stretches.join(held)
             lead = leading_words(own.data)[own.at + own.anchor]
             hot = np.isin(lead, frequent)
-            target = np.searchsorted(splitters, lead, side="right")
-            if hot.any():
-                spread = single_windows(own.take(np.flatnonzero(hot)))
-                words = leading_words(spread.data)
-                content = words[spread.at] ^ words[spread.at + 21] * np.uint64(3) ^ words[spread.at + 42] * np.uint64(5)
-                content *= np.uint64(0x9E3779B97F4A7C15)
-                own = Stretches.join([own.take(np.flatnonzero(~hot)), spread])
-                target = np.concatenate([target[~hot], (content >> np.uint64(33)) % np.uint64(ranges)]).astype(np.int64)
-            order = np.argsort(target, kind="stable")
-            used, starts = np.unique(target[order], return_index=True)
-            packed = [own.take(rows).pack() for rows in np.split(order, starts[1:])]
-            return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(packed, pa.binary())], ["range", "packed"])
+            used, packed = _dealt(own.take(np.flatnonzero(~hot)), np.searchsorted(splitters, lead[~hot], side="right"))
+            spread = single_windows(own.take(np.flatnonzero(hot)))
+            # Windows of one partition meet; those of different ones are dealt apart.
+            places = (_content(spread) + np.uint64(TaskContext.get().partitionId() * 7919)) % np.uint64(ranges)
+            used_hot, packed_hot = _dealt(spread, places.astype(np.int64))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(used + used_hot, pa.int32()), pa.array([False] * len(used) + [True] * len(used_hot)), pa.array(packed + packed_hot, pa.binary())],
+                ["range", "single", "packed"])
 
         for batch in batches:
             if not batch.num_rows:
@@ -283,19 +322,33 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             yield flush()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[bool, list[Stretches]] = {False: [], True: []}
+        for batch in batches:
+            for single, packed in zip(batch.column("single"), batch.column("packed")):
+                parts[single.as_py()].append(Stretches.unpack(packed.as_py()))
+        if parts[False]:
+            if found := list(repeated_spans(Stretches.join(parts.pop(False)))):
+                yield _removed_rows(found)
+        if parts[True]:
+            found, left = split_repeated(Stretches.join(parts.pop(True)))
+            yield _removed_rows([found])
+            used, packed = _dealt(left, (_content(left) % np.uint64(ranges)).astype(np.int64))
+            nothing = [pa.nulls(len(used), t) for t in (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*nothing, pa.array(used, pa.int32()), pa.array(packed, pa.binary())],
+                                             ["doc_id", "version", "starts", "stops", "range", "packed"])
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [Stretches.unpack(p.as_py()) for batch in batches for p in batch.column("packed")]
         if parts:
-            found = [np.concatenate(x) for x in zip(*repeated_spans(Stretches.join(parts)))]
-            if found and len(found[0]):
-                doc, version, start, stop = (x[np.lexsort(found[:2])] for x in found)
-                first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (version[1:] != version[:-1])))
-                bounds = pa.array(np.append(first, len(doc)), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc[first]), pa.array(version[first]), pa.ListArray.from_arrays(bounds, pa.array(start)),
-                     pa.ListArray.from_arrays(bounds, pa.array(stop))], ["doc_id", "version", "starts", "stops"])
+            yield _removed_rows([split_repeated(Stretches.join(parts))[0]])
 
-    sent = texts.mapInArrow(send, "range int, packed binary")
-    return sent.repartitionById(ranges, "range").mapInArrow(compare, _REMOVED)
+    sent = texts.mapInArrow(send, "range int, single boolean, packed binary")
+    first = stored(sent.repartitionById(ranges, "range").mapInArrow(compare, _REMOVED), "passages")
+    spans = first.where("packed is null")
+    if len(frequent):
+        left = first.where("packed is not null").select("range", "packed")
+        spans = spans.unionByName(left.repartitionById(ranges, "range").mapInArrow(finish, _REMOVED))
+    return spans.select("doc_id", "version", "starts", "stops")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -330,7 +383,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("row"), *[pa.array(c, t) for c, t in zip(zip(*found), types)]],
                                              ["row", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    spans = stored(repeated_passages(texts.select("doc_id", "version", "text")), "passages")
+    spans = repeated_passages(texts.select("doc_id", "version", "text"))
     # One entry per document, as long as the document at most.
     spans = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("starts", "stops")).alias("spans"))
     joined = texts.join(spans, ["doc_id", "version"], "left").select(
