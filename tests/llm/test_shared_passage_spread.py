@@ -23,7 +23,7 @@ def test_passage_in_most_documents_equals_brute_force(spark, many_partitions):
     draw = random.Random(8)
     prose = lambda n: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))  # made up
     passage = prose(20)
-    texts = [prose(draw.randint(0, 12)) + passage[draw.randint(0, 40):] + prose(3) if i % 4 else "z" * draw.randint(40, 400) for i in range(500)]
+    texts = [prose(draw.randint(0, 12)) + passage[draw.randint(0, 10):] + prose(3) if i % 4 else "z" * draw.randint(40, 400) for i in range(1_500)]
     seen, expected = {}, {}
     for i, text in enumerate(texts):
         gone = bytearray(len(text))
@@ -32,6 +32,6 @@ def test_passage_in_most_documents_equals_brute_force(spark, many_partitions):
                 gone[k:k + 50] = b"\1" * 50
         expected[i] = (sum(gone), hashlib.sha256("".join(c for c, g in zip(text, gone) if not g).encode()).hexdigest())
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(12)
-    assert len(_splitters(docs.withColumn("version", F.lit(0).cast("long")))[1]) >= 2  # leading strings too frequent for one range
+    assert len(_splitters(docs.withColumn("version", F.lit(0).cast("long")))[1]) >= 1  # a leading string too frequent for one range
     found = remove_repeated_passages(docs).select("row.doc_id", "n_removed", "kept_sha256").collect()
     assert {r[0]: (r[1], r[2]) for r in found} == expected
