@@ -38,7 +38,7 @@ TASK = 1 << 20
 EACH = 128
 COLUMNS = 4_096
 _KEY = 10 + 2 * ROWS
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 _SKETCHES = "doc_id long, n_shingles long, content binary, bands array<binary>"
 
 

@@ -35,7 +35,7 @@ MARKS = 4
 REACH = 2
 TRAINING_TEXTS = 20_000
 HIDDEN = 32
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 #: Neighbouring terms are counted for so many words at a time, which bounds the memory for a very long text.
 BLOCK = 1 << 16
 _LOWER, _UPPER, _DIGIT = (regex.compile(p) for p in (r"\p{Ll}+|\p{Lo}+", r"\p{Lu}+", r"\d+"))

@@ -18,7 +18,7 @@ from tessera.llm.common import text_slices
 _LETTERS = {byte: letter for letter, byte in byte_letters().items()}
 
 #: Some 200 bytes each.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 #: ASCII punctuation without the apostrophe, which may belong to a word.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
