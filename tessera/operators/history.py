@@ -7,6 +7,7 @@ span array.  Rows are never ordered by the ``id`` string.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Window
@@ -17,7 +18,7 @@ from tessera.functions.text import code_points
 from tessera.functions.timefmt import iso_utc, parse_iso_offset, utc_date
 from tessera.operators.approx import approx_distinct_by
 from tessera.operators.lifecycle import last_events, state_at
-from tessera.operators.payloads import json_int32, json_string, variant_path
+from tessera.operators.payloads import json_array, json_int32, json_string, variant_path
 from tessera.operators.sequence import consecutive_ids
 from tessera.operators.topk import top_k_per_group
 
@@ -86,32 +87,29 @@ def _typed_span(e):
                     json_int32(variant_path(e, "$.end")).alias("end"))
 
 
-def _decode_columns(dump: DataFrame) -> DataFrame:
-    elements = F.from_json(F.col("output"), "array<variant>")
-    spans = F.transform(elements, _typed_span)
+def decoded_records(dump: DataFrame, order: Sequence[str] = ("id", "input_text", "model", "output", "timestamp")) -> DataFrame:
+    """Distinct rows of an export with ``seq``, ``ts`` and ``spans``, and in ``fault`` the first column in ``order`` that does not decode."""
+    spans = F.transform(json_array(F.col("output")), _typed_span)
     complete = F.forall(spans, lambda s: s["label"].isNotNull() & s["text"].isNotNull()
                         & s["start"].isNotNull() & s["end"].isNotNull())
     ts = parse_iso_offset(F.col("timestamp"))
     seq = F.when(F.col("id").rlike(r"^[0-9]+\z"), F.col("id").try_cast("bigint"))
-    fault = (F.when(seq.isNull(), F.lit("id"))
-             .when(F.col("input_text").isNull(), F.lit("input_text"))
-             .when(F.col("model").isNull(), F.lit("model"))
-             .when(spans.isNull() | ~complete, F.lit("output"))
-             .when(ts.isNull(), F.lit("timestamp")))
+    faults = {"id": seq.isNull(), "input_text": F.col("input_text").isNull(), "model": F.col("model").isNull(),
+              "output": spans.isNull() | ~complete, "timestamp": ts.isNull()}
+    fault = F.coalesce(*[F.when(faults[c], F.lit(c)) for c in order])
     # Rows sharing a record key are exact copies: distinct is a hash aggregate, no sort.
-    return dump.distinct().select(
-        seq.alias("seq"), "id", "input_text", "model", ts.alias("ts"), spans.alias("spans"), fault.alias("fault"))
+    return dump.distinct().select("*", seq.alias("seq"), ts.alias("ts"), spans.alias("spans"), fault.alias("fault"))
 
 
 def history_decode(dump: DataFrame) -> DataFrame:
     """Typed records from the serialised export; records that fail to decode are skipped."""
-    return (_decode_columns(dump).where(F.col("fault").isNull())
+    return (decoded_records(dump).where(F.col("fault").isNull())
             .select("seq", "id", "input_text", "model", "ts", F.col("spans").alias("output")))
 
 
 def history_decode_faults(dump: DataFrame) -> DataFrame:
     """Skipped records per first column at fault."""
-    return (_decode_columns(dump).where(F.col("fault").isNotNull())
+    return (decoded_records(dump).where(F.col("fault").isNotNull())
             .groupBy(F.col("fault").alias("column")).agg(F.count(F.lit(1)).alias("records")))
 
 

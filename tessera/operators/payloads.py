@@ -57,41 +57,52 @@ def variant_path(v: Column, path: str) -> Column:
     return F.variant_get(v, path, "variant")
 
 
+# Follows a text inside brackets; a text that closes the brackets itself keeps it from being read.
+_END = "tessera:end"
+
+
 def json_object(text: Column, fields: str) -> Column:
     """``fields`` of a text that is one JSON object and nothing else, else NULL.
 
-    Spark stops reading at the end of the first value.  Inside brackets, whatever follows it makes the
-    array invalid or longer than one.
+    Spark stops reading at the end of the first value.  So the text is read as the first of two array elements; whatever
+    follows its value makes the array invalid, or the second element is not the expected one.
     """
     schema = ", ".join(":".join(f.split(" ", 1)) for f in fields.split(", "))
-    inside = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(inside) == 1, inside[0])
+    inside = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')), f"array<struct<{schema}, `{_END}`:boolean>>",
+                         {"allowSingleQuotes": "false"})
+    return F.when((F.size(inside) == 2) & inside[1][_END] & inside[0][_END].isNull(), inside[0])
 
 
-def parse_payloads(selected: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Typed nested record per payload; a payload that is not a JSON object gives all-NULL fields.
+def json_array(text: Column) -> Column:
+    """The elements of a text that is one JSON array and nothing else, as variants, else NULL."""
+    inside = F.from_json(F.concat(F.lit("["), text, F.lit(f',["{_END}"]]')), "array<array<variant>>", {"allowSingleQuotes": "false"})
+    return F.when((F.size(inside) == 2) & (json_string(F.get(inside[1], F.lit(0))) == _END), inside[0])
+
+
+def typed_fields(j: Column) -> dict[str, Column]:
+    """The columns of a typed record from a payload read with ``PAYLOAD_SCHEMA``.
 
     ``entity_id`` is the payload's ``id`` when it is a JSON integer; ``name`` only when it is a
     JSON string; height, weight and base experience only when they are integers within 32 bits.
     Array order and repeats are kept; a missing or NULL array is NULL.
     """
-    j = json_object(F.col(payload_col), PAYLOAD_SCHEMA).alias("j")
-    return (selected.select("url_id", j)
-            .select(
-                "url_id",
-                F.col("j.id").alias("entity_id"),
-                json_string(F.col("j.name")).alias("name"),
-                F.col("j.height").alias("height"),
-                F.col("j.weight").alias("weight"),
-                F.col("j.base_experience").alias("base_experience"),
-                F.transform("j.types", lambda e: json_string(variant_path(e, "$.type.name"))).alias("categories"),
-                F.transform("j.stats", lambda e: F.struct(
-                    json_string(variant_path(e, "$.stat.name")).alias("name"),
-                    json_int32(variant_path(e, "$.base_stat")).alias("value"))).alias("metrics"),
-                F.transform("j.abilities", lambda e: F.struct(
-                    json_string(variant_path(e, "$.ability.name")).alias("name"),
-                    json_bool(variant_path(e, "$.is_hidden")).alias("is_hidden"))).alias("traits"),
-            ))
+    return {
+        "entity_id": j["id"], "name": json_string(j["name"]), "height": j["height"], "weight": j["weight"],
+        "base_experience": j["base_experience"],
+        "categories": F.transform(j["types"], lambda e: json_string(variant_path(e, "$.type.name"))),
+        "metrics": F.transform(j["stats"], lambda e: F.struct(
+            json_string(variant_path(e, "$.stat.name")).alias("name"),
+            json_int32(variant_path(e, "$.base_stat")).alias("value"))),
+        "traits": F.transform(j["abilities"], lambda e: F.struct(
+            json_string(variant_path(e, "$.ability.name")).alias("name"),
+            json_bool(variant_path(e, "$.is_hidden")).alias("is_hidden"))),
+    }
+
+
+def parse_payloads(selected: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Typed nested record per payload (see :func:`typed_fields`); a payload that is not a JSON object gives all-NULL fields."""
+    parsed = selected.select("url_id", json_object(F.col(payload_col), PAYLOAD_SCHEMA).alias("j"))
+    return parsed.select("url_id", *[c.alias(name) for name, c in typed_fields(F.col("j")).items()])
 
 
 def entity_table(parsed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import catalog as C
-from tessera.operators import crawl
+from tessera.operators import crawl, record_history
 from tessera.operators import payloads as P
 from tessera.operators.rollups import entity_rollup
 from tessera.session import shared_dir
@@ -210,3 +210,8 @@ def display_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metric_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entities more than three standard deviations from a metric's mean."""
     return C.metric_outliers(_parsed(spark, tables_dir))
+
+
+def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of each catalog record with the period it was valid."""
+    return record_history.catalog_history(catalog_fetches(spark, tables_dir))

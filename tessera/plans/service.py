@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tessera.functions.spans import pattern_spans
 from tessera.operators import history as H
 from tessera.operators import lifecycle as L
+from tessera.operators import mentions
 from tessera.operators import requests as R
 from tessera.sources.tables import model_lifecycle, ner_requests, prediction_dump, prediction_history
 
@@ -133,3 +134,13 @@ def history_decode_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_unavailable_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model, each interval from a delete to the next load, with the requests it rejected."""
     return L.unavailable_windows(model_lifecycle(spark, tables_dir), _assessed(spark, tables_dir))
+
+
+def mention_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People, organisations and places that the same texts mention, with the strength of their link."""
+    return mentions.mention_network(prediction_history(spark, tables_dir))
+
+
+def redact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored texts with all names of recorded people masked."""
+    return mentions.redact_history(prediction_history(spark, tables_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 import uuid
 
@@ -27,6 +28,10 @@ class SharedFile:
         """Whether the folder holds anything whose name starts with ``prefix``."""
         return bool(self._fs.globStatus(self._hadoop.fs.Path(self._path, prefix + "*")))
 
+    def children(self, prefix: str) -> list[str]:
+        """Names in the folder that start with ``prefix``."""
+        return [status.getPath().getName() for status in self._fs.globStatus(self._hadoop.fs.Path(self._path, prefix + "*")) or ()]
+
     def read(self) -> str | None:
         if not self.exists():
             return None
@@ -44,7 +49,16 @@ class SharedFile:
             stream.close()
 
     def create(self, text: str) -> bool:
-        """Write a new file; False if there is one already."""
+        """Write a new file; False if there is one already.  Of several writers at once, one succeeds."""
+        if self._fs.getUri().getScheme() == "file":
+            # Spark's local file system looks first and creates afterwards, which leaves room for two writers.
+            try:
+                os.makedirs(os.path.dirname(self._path.toUri().getPath()), exist_ok=True)
+                with open(self._path.toUri().getPath(), "x", encoding="utf-8") as stream:
+                    stream.write(text)
+            except FileExistsError:
+                return False
+            return True
         try:
             self._write(self._path, text, overwrite=False)
         except Py4JJavaError:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import threading
+import time
 import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -106,6 +107,11 @@ class HistoryStore:
         self._file("_state.json").replace(json.dumps(state))
         return before
 
+    def is_finished(self, spark: SparkSession, batch_id: str) -> bool:
+        """Whether a batch is stored and not being written."""
+        open_batch = self._state(spark)["open"]
+        return SharedFile(spark, self.batch_path(batch_id)).exists() and not (open_batch and open_batch["batch"] == batch_id)
+
     def write_batch(self, records: DataFrame, batch_id: str) -> str:
         """Write (or replace) a batch whose numbers were reserved, then mark it as finished."""
         path = self.batch_path(batch_id)
@@ -115,17 +121,34 @@ class HistoryStore:
         self._file("_state.json").replace(json.dumps(state | {"open": None}))
         return path
 
+    def _take(self, token: str) -> bool:
+        """Lock the store for ``token`` unless another writer holds the lock."""
+        file = self._file("_writer.lock")
+        if file.create(token):
+            return True
+        # The holder is read before the age: if the lock changes hands in between, the claim below is on the old holder.
+        holder, age = file.read(), file.age_seconds()
+        if holder is None or age is None or age < self.lock_seconds:
+            return False
+        # Several writers may find the same lapsed lock; only one can create the claim on it.
+        if not self._file(f"_lapsed.{holder}").create(token):
+            return False
+        file.replace(token)
+        return True
+
     @contextmanager
     def lock(self):
-        """Exclusive writer lock.  Its holder renews it; unrenewed for ``lock_seconds``, it may be taken over."""
+        """Exclusive writer lock.
+
+        Its holder renews it; unrenewed for ``lock_seconds``, it lapses.  A writer waits that long for a lock, so that a job can be started
+        again right after it was killed, and gives up if the holder is still alive then.
+        """
         file, token = self._file("_writer.lock"), uuid.uuid4().hex
-        if not file.create(token):
-            age = file.age_seconds()
-            if age is not None and age < self.lock_seconds:
+        give_up = time.monotonic() + 1.5 * self.lock_seconds
+        while not self._take(token):
+            if time.monotonic() > give_up:
                 raise StoreBusyError(f"history store {self.root} is locked by another writer")
-            file.replace(token)
-            if file.read() != token:
-                raise StoreBusyError(f"history store {self.root} was just locked by another writer")
+            time.sleep(min(1.0, self.lock_seconds / 10))
         done = threading.Event()
 
         def renew() -> None:

@@ -17,7 +17,7 @@ from tessera.plans.predict import RESULT_COLUMNS, default_extractors, predict_re
 from tessera.session import new_work_dir
 from tessera.sources.history_store import HistoryStore
 from tessera.sources.tables import model_lifecycle, table_path
-from tessera.streaming.requests_stream import new_requests, request_stream
+from tessera.streaming.requests_stream import request_stream
 
 
 def run_predict_stream(spark: SparkSession, requests_path: str, lifecycle: DataFrame | Callable[[], DataFrame], store: HistoryStore,
@@ -32,8 +32,7 @@ def run_predict_stream(spark: SparkSession, requests_path: str, lifecycle: DataF
         extractors = default_extractors(store.read(spark), allowed)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_requests(batch, batch_id, f"{out_root}/seen")
-        predict_requests(batch.sparkSession, fresh, lifecycle() if callable(lifecycle) else lifecycle, store, f"stream-{batch_id:09d}", out_root,
+        predict_requests(batch.sparkSession, batch, lifecycle() if callable(lifecycle) else lifecycle, store, f"stream-{batch_id:09d}", out_root,
                          extractors=extractors, allowed=allowed, dedupe=False)
 
     writer = (request_stream(spark, requests_path, max_files_per_trigger).writeStream

@@ -1,7 +1,7 @@
 """Streaming count of accepted requests per model and UTC hour of request time.
 
-Late rows still count in their own hour, however late.  Each micro-batch writes the hourly counts of its new
-requests, and the sum over all micro-batches, one row per model and hour, is rewritten after each.
+Late rows still count in their own hour, however late.  Each micro-batch adds its hourly counts to the totals before it
+(:mod:`tessera.streaming.running_totals`).
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from tessera.operators.lifecycle import DEFAULT_MODELS
 from tessera.operators.requests import assess_requests
 from tessera.session import new_work_dir
 from tessera.sources.tables import model_lifecycle, table_path
-from tessera.streaming.requests_stream import new_requests, request_stream
+from tessera.streaming.requests_stream import request_stream
+from tessera.streaming.running_totals import add_to_totals, read_totals
 
 
 def hourly_accepted(requests: DataFrame, lifecycle: DataFrame, allowed: Sequence[str] = DEFAULT_MODELS) -> DataFrame:
@@ -28,13 +29,8 @@ def hourly_accepted(requests: DataFrame, lifecycle: DataFrame, allowed: Sequence
 
 def run_request_rate(spark: SparkSession, requests_path: str, lifecycle: DataFrame, out_path: str,
                      checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True):
-    parts = f"{out_path}-parts"
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_requests(batch, batch_id, f"{out_path}-seen")
-        hourly_accepted(fresh, lifecycle).write.mode("overwrite").parquet(f"{parts}/batch={batch_id}")
-        (batch.sparkSession.read.parquet(f"{parts}/batch=*").groupBy("model", "window_start")
-         .agg(F.sum("requests").alias("requests")).write.mode("overwrite").parquet(out_path))
+        add_to_totals(hourly_accepted(batch, lifecycle), ["model", "window_start"], ["requests"], out_path, batch_id)
 
     writer = (request_stream(spark, requests_path, max_files_per_trigger).writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))
@@ -50,4 +46,4 @@ def request_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "rate")
     run_request_rate(spark, table_path(tables_dir, "ner_requests"), model_lifecycle(spark, tables_dir),
                      f"{work}/counts", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/counts")
+    return read_totals(spark, f"{work}/counts")

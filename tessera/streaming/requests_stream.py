@@ -1,24 +1,20 @@
 """Reading the request table as a stream that counts every request once, however late it comes.
 
-A queue may deliver a request again, as an exact copy and so with the same ``received_at``.  Each micro-batch
-drops copies of requests that earlier ones have recorded; the record is kept by day of arrival, and only the
-days that occur in the micro-batch are read.  No watermark drops late rows.
+A queue may deliver a request again, as an exact copy.  Spark's streaming state remembers the ids of all requests, so that the cost of a
+micro-batch does not depend on how many came before it; it is part of the stream's checkpoint.  No watermark drops late rows.
+Sessions of :func:`tessera.session.build_session` keep that state on disk, not in memory.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tessera.operators.requests import distinct_requests
-from tessera.sources.files import SharedFile
 
 REQUEST_SCHEMA = "request_id bigint, ts timestamp, received_at timestamp, model string, text string"
 
 
-def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a folder of request files, or one ``.parquet`` file (its folder, filtered by name)."""
-    reader = spark.readStream.schema(REQUEST_SCHEMA)
+def file_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a folder of Parquet files, or one ``.parquet`` file (its folder, filtered by name)."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.rstrip("/").endswith(".parquet"):
@@ -27,19 +23,6 @@ def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def new_requests(batch: DataFrame, batch_id: int, record: str) -> DataFrame:
-    """Requests of a micro-batch that no earlier one had; they are added to the folder ``record``.
-
-    Replaying a micro-batch gives the same requests and replaces its part of the record.
-    """
-    spark = batch.sparkSession
-    day = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("none"))
-    requests = distinct_requests(batch).withColumn("received_day", day)
-    if SharedFile(spark, record).any_child("batch="):
-        days = [r[0] for r in requests.select("received_day").distinct().collect()]
-        earlier = (spark.read.schema("request_id bigint, batch bigint, received_day string").option("basePath", record)
-                   .parquet(f"{record}/batch=*").where(F.col("received_day").isin(days) & (F.col("batch") < batch_id)))
-        requests = requests.join(earlier.select("received_day", "request_id"), ["received_day", "request_id"], "left_anti")
-    path = f"{record}/batch={batch_id}"
-    requests.select("request_id", "received_day").write.mode("overwrite").partitionBy("received_day").parquet(path)
-    return requests.drop("received_day")
+def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream requests, each id once."""
+    return file_stream(spark, path, REQUEST_SCHEMA, max_files_per_trigger).dropDuplicates(["request_id"])

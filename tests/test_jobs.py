@@ -73,7 +73,7 @@ def test_predictions_rerun_and_continue(spark, scratch):
 
 
 def test_store_allows_one_writer(spark, scratch):
-    store = HistoryStore(root=_fresh(scratch, "lock"))
+    store = HistoryStore(root=_fresh(scratch, "lock"), lock_seconds=1.0)
     with store.lock():
         with pytest.raises(StoreBusyError):
             with store.lock():
@@ -113,17 +113,27 @@ def test_ids_stay_unique_without_gaps_through_reruns_and_crashes(spark, scratch)
 def test_lock_of_a_dead_writer_lapses(spark, scratch):
     store = HistoryStore(root=_fresh(scratch, "dead"), lock_seconds=1.0)
     store._file("_writer.lock").create("left behind")
-    with pytest.raises(StoreBusyError):
-        with store.lock():
-            pass
-    time.sleep(1.5)
-    with store.lock():
+    begun = time.monotonic()
+    with store.lock():  # waits until the lock lapses
+        assert time.monotonic() - begun > 0.5
         time.sleep(1.5)
         with pytest.raises(StoreBusyError):
             with store.lock():
                 pass
 
 
+def test_one_of_many_writers_takes_over_a_lapsed_lock(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+    for attempt in range(5):
+        store = HistoryStore(root=_fresh(scratch, "race"), lock_seconds=1.0)
+        store._file("_writer.lock").create("left behind")
+        time.sleep(1.2)
+        with ThreadPoolExecutor(8) as pool:
+            taken = list(pool.map(store._take, [f"writer-{n}" for n in range(8)]))
+        assert taken.count(True) == 1
+        assert store._file("_writer.lock").read() == f"writer-{taken.index(True)}"
+
+
 def test_stream_counts_requests_from_any_file_order_and_sees_new_deletes(spark, scratch):
     from tessera.streaming.requests_stream import REQUEST_SCHEMA
     work = _fresh(scratch, "order")
@@ -195,6 +205,7 @@ def test_rate_stream_restart_does_not_double_count(spark, scratch):
     from tessera.functions.timefmt import utc_hour
     from tessera.operators.requests import assess_requests
     from tessera.streaming.request_rate import run_request_rate
+    from tessera.streaming.running_totals import read_totals
     from pyspark.sql import functions as F
     work = _fresh(scratch, "rate")
     rows = sorted(request_rows(), key=lambda r: r[2])
@@ -203,7 +214,7 @@ def test_rate_stream_restart_does_not_double_count(spark, scratch):
     spark.createDataFrame(rows[15:], REQUEST_DDL).coalesce(1).write.parquet(f"{work}/in/part1")
     run_request_rate(spark, f"{work}/in/*", lifecycle(spark), f"{work}/out", f"{work}/ckpt")
     run_request_rate(spark, f"{work}/in/*", lifecycle(spark), f"{work}/out", f"{work}/ckpt")
-    got = sorted((r.model, r.window_start, r.requests) for r in spark.read.parquet(f"{work}/out").collect())
+    got = sorted((r.model, r.window_start, r.requests) for r in read_totals(spark, f"{work}/out").collect())
     want = (assess_requests(requests(spark), lifecycle(spark)).where("outcome = 'ok'")
             .groupBy("model", utc_hour(F.col("ts")).alias("w")).count().collect())
     assert got == sorted((r.model, r.w, r["count"]) for r in want)
