@@ -13,7 +13,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators.lifecycle import DEFAULT_MODELS
-from tessera.plans.predict import RESULT_COLUMNS, default_extractors, predict_requests
+from tessera.operators.span_model import train_span_models
+from tessera.plans.predict import RESULT_COLUMNS, predict_requests
 from tessera.session import new_work_dir
 from tessera.sources.history_store import HistoryStore
 from tessera.sources.tables import model_lifecycle, table_path
@@ -29,7 +30,7 @@ def run_predict_stream(spark: SparkSession, requests_path: str, lifecycle: DataF
     Pass ``lifecycle`` as a function that reads the table to see events added while the stream runs.
     """
     if extractors is None:
-        extractors = default_extractors(store.read(spark), allowed)
+        extractors = train_span_models(store.read(spark))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         predict_requests(batch.sparkSession, batch, lifecycle() if callable(lifecycle) else lifecycle, store, f"stream-{batch_id:09d}", out_root,
