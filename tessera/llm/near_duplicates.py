@@ -39,6 +39,7 @@ EACH = 128
 COLUMNS = 4_096
 _KEY = 10 + 2 * ROWS
 CACHED_WORDS = 300_000
+SPREAD = 32
 _SKETCHES = "doc_id long, n_shingles long, content binary, bands array<binary>"
 
 
@@ -295,7 +296,10 @@ def links_between_components(docs: DataFrame, sketched: DataFrame, groups: DataF
     total = loads.agg(F.sum("load")).first()[0] or 0
     tasks = max(shuffle_partitions(docs.sparkSession), total // TASK)
     split = F.pmod("block", F.ceil(F.col("load") / TASK))
-    filed = blocks.join(loads, "near").withColumn("task", F.pmod(F.xxhash64("near", split), F.lit(tasks)))
+    # One component may have a large share of all blocks: its rows are spread over ``SPREAD`` keys, each with the load.
+    loads = loads.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    blocks = blocks.withColumn("salt", F.pmod(F.xxhash64("doc_id", "block"), F.lit(SPREAD)).cast("int"))
+    filed = blocks.join(loads, ["near", "salt"]).withColumn("task", F.pmod(F.xxhash64("near", split), F.lit(tasks)))
     filed = filed.select("task", "block", F.col("doc_id").alias("id"), "component", "is_left", "is_right")
     needed = filed.select(F.col("task").alias("file"), F.col("id").alias("doc_id")).distinct()
     texts = needed.join(whole_texts(docs).dropDuplicates(["doc_id"]), "doc_id")
