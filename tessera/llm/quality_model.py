@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ WORDS = 1 << 16
 TERMS = SHAPES + WORDS
 SIZE = 64
 MARKS = 4
+#: Terms are added up in so many parts.
+PARTS = 16
 REACH = 2
 TRAINING_TEXTS = 20_000
 HIDDEN = 32
@@ -86,8 +89,8 @@ def index_vectors() -> tuple[np.ndarray, np.ndarray]:
     return places, draw.choice(np.array([-1, 1], dtype=np.int8), size=(TERMS, MARKS))
 
 
-def word_vectors(texts: DataFrame) -> np.ndarray:
-    """One row per term, learnt from every text; ``TERMS`` rows reach the driver at most."""
+def word_vectors(texts: DataFrame) -> Broadcast[np.ndarray]:
+    """One row per term, learnt from every text and sent to all workers; ``TERMS`` rows reach the driver at most."""
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, signs = index_vectors()
@@ -104,29 +107,35 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
                         for term, other in (np.divmod(pairs, TERMS), np.divmod(pairs, TERMS)[::-1]):
                             np.add.at(total, (term[:, None] * SIZE + places[other]).ravel(),
                                       (signs[other] * times[:, None]).ravel())
-        used = np.flatnonzero(seen)
-        if len(used):
+        for part in range(PARTS):
+            own = part + PARTS * np.flatnonzero(seen[part::PARTS])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(used), pa.array(seen[used]), pa.array(list(total.reshape(TERMS, SIZE)[used]), pa.list_(pa.float64()))],
-                ["term", "seen", "context"])
+                [pa.array([part], pa.int32()), *[pa.array([x.tobytes()], pa.binary()) for x in (own, seen[own], total.reshape(TERMS, SIZE)[own])]],
+                ["part", "terms", "seen", "sums"])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, signs = index_vectors()
+        parts: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            term, seen = (batch.column(c).to_numpy() for c in ("term", "seen"))
-            own = np.stack([batch.column(f"v{i}").to_numpy() for i in range(SIZE)], axis=1) / (2 * REACH * seen[:, None])
-            own[np.arange(len(term))[:, None], places[term]] += signs[term]
-            yield pa.RecordBatch.from_arrays([pa.array([term.astype("<i4").tobytes()]), pa.array([own.astype("<f4").tobytes()])], ["terms", "vectors"])
-
-    summed = texts.select("text").mapInArrow(contexts, "term long, seen long, context array<double>").groupBy("term").agg(
-        F.sum("seen").alias("seen"), *[F.sum(F.col("context")[i]).alias(f"v{i}") for i in range(SIZE)])
-    vectors = np.zeros((TERMS, SIZE), dtype=np.float32)
+            for part, *packed in zip(*batch.columns):
+                terms, seen, sums = (np.frombuffer(p.as_buffer(), kind) for p, kind in zip(packed, (np.int64, np.int64, np.float64)))
+                all_seen, all_sums = parts.setdefault(part.as_py(), (np.zeros(TERMS // PARTS, dtype=np.int64), np.zeros((TERMS // PARTS, SIZE))))
+                all_seen[terms // PARTS] += seen
+                all_sums[terms // PARTS] += sums.reshape(-1, SIZE)
+        places, signs = index_vectors()
+        for part, (seen, sums) in parts.items():
+            used = np.flatnonzero(seen)
+            terms, own = part + PARTS * used, sums[used] / (2 * REACH * seen[used, None])
+            own[np.arange(len(terms))[:, None], places[terms]] += signs[terms]
+            yield pa.RecordBatch.from_arrays([pa.array([terms.astype("<i4").tobytes()]), pa.array([own.astype("<f2").tobytes()])], ["terms", "vectors"])
+
+    sums = texts.select("text").mapInArrow(contexts, "part int, terms binary, seen binary, sums binary").repartitionById(PARTS, "part")
+    vectors = np.zeros((TERMS, SIZE), dtype=np.float16)
     places, signs = index_vectors()
-    np.put_along_axis(vectors[:SHAPES], places[:SHAPES].astype(np.int64), signs[:SHAPES].astype(np.float32), axis=1)
-    # The finished vectors come packed: 19 MB in all, whatever the corpus.
-    for row in summed.mapInArrow(finish, "terms binary, vectors binary").collect():
-        vectors[np.frombuffer(row["terms"], "<i4")] = np.frombuffer(row["vectors"], "<f4").reshape(-1, SIZE)
-    return vectors
+    np.put_along_axis(vectors[:SHAPES], places[:SHAPES].astype(np.int64), signs[:SHAPES].astype(np.float16), axis=1)
+    # The finished vectors come packed: 10 MB in all, whatever the corpus.
+    for row in sums.mapInArrow(finish, "terms binary, vectors binary").collect():
+        vectors[np.frombuffer(row["terms"], "<i4")] = np.frombuffer(row["vectors"], "<f2").reshape(-1, SIZE)
+    return texts.sparkSession.sparkContext.broadcast(vectors)
 
 
 def text_vector(text: str, vectors: np.ndarray) -> np.ndarray:
@@ -157,11 +166,10 @@ class QualityNetwork:
         self._calibrate(self.logits(inputs[check]), labels[check])
 
     def _train(self, inputs: np.ndarray, labels: np.ndarray, steps: int, draw: np.random.Generator) -> None:
-        inputs = (inputs - self.centre) / self.scale
         means, squares = ([np.zeros_like(w) for w in self.weights] for _ in range(2))
         for step in range(1, steps + 1):
             some = draw.integers(0, len(labels), min(256, len(labels)))
-            x, (first, first_bias, second, second_bias) = inputs[some], self.weights
+            x, (first, first_bias, second, second_bias) = (inputs[some] - self.centre) / self.scale, self.weights
             hidden = np.tanh(x @ first + first_bias)
             error = (1 / (1 + np.exp(-(hidden @ second + second_bias))) - labels[some]) / len(some)
             back = np.outer(error, second) * (1 - hidden ** 2)
@@ -190,28 +198,31 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def _vectors_of(texts: DataFrame, vectors: np.ndarray) -> DataFrame:
+def _vectors_of(texts: DataFrame, shared: Broadcast[np.ndarray]) -> DataFrame:
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors = shared.value.astype(np.float32)
         for batch in batches:
             pooled = [text_vector(t.as_py(), vectors) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(pooled, pa.list_(pa.float32()))], ["label", "vector"])
+            if pooled:
+                packed = [batch.column("label").to_numpy().astype("<i4").tobytes(), np.stack(pooled).astype("<f4").tobytes()]
+                yield pa.RecordBatch.from_arrays([pa.array([p]) for p in packed], ["labels", "vectors"])
 
-    return texts.select("label", "text").mapInArrow(pool, "label int, vector array<float>")
+    return texts.select("label", "text").mapInArrow(pool, "labels binary, vectors binary")
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, QualityNetwork]:
+def train_quality_model(docs: DataFrame, labels: DataFrame) -> tuple[Broadcast[np.ndarray], QualityNetwork]:
     """Word vectors from all of ``docs``, and a network from rows of ``labels`` that are not held out."""
     texts = whole_texts(docs)
     vectors = word_vectors(texts)
     usable = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int").alias("label")).where(
         "doc_id is not null and label in (0, 1)").where(~is_held_out(F.col("doc_id")))
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(TRAINING_TEXTS)
-    known = _vectors_of(texts.join(F.broadcast(sample), "doc_id"), vectors).toPandas()
-    inputs = np.stack(known["vector"]) if len(known) else np.zeros((1, 2 * SIZE))
+    known = _vectors_of(texts.join(F.broadcast(sample), "doc_id"), vectors).collect()
+    inputs = np.concatenate([np.frombuffer(r["vectors"], "<f4") for r in known] or [np.zeros(2 * SIZE, dtype=np.float32)]).reshape(-1, 2 * SIZE)
+    truth = np.concatenate([np.frombuffer(r["labels"], "<i4") for r in known] or [np.zeros(0, dtype=np.int32)]).astype(np.float64)
     # Spark returns the rows in any order; sorting them makes training repeatable.
-    truth = known["label"].to_numpy(np.float64)
-    order = np.lexsort([*inputs.T[:8], truth]) if len(known) else np.zeros(0, dtype=int)
-    return vectors, QualityNetwork(inputs[order] if len(known) else inputs, truth[order])
+    order = np.lexsort([*inputs[:len(truth)].T[:8], truth])
+    return vectors, QualityNetwork(inputs[order] if len(order) else inputs, truth[order])
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, keep_from: float = 0.3) -> DataFrame:
@@ -220,9 +231,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, keep_from: float = 0.3) ->
     Only the text enters a score.  Null and empty texts get the network's score for no words; without
     usable labels every text gets one half.  Equal texts have equal scores.
     """
-    vectors, network = train_quality_model(docs, labels)
+    shared, network = train_quality_model(docs, labels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors = shared.value.astype(np.float32)
         for batch in batches:
             if batch.num_rows:
                 scores = network.score(np.stack([text_vector(t.as_py(), vectors) for t in batch.column("text")]))
@@ -235,9 +247,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, keep_from: float = 0.3) ->
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, keep_from: float = 0.3) -> DataFrame:
     """The rows of ``docs``, unchanged, whose text scores ``keep_from`` or more."""
-    vectors, network = train_quality_model(docs, labels)
+    shared, network = train_quality_model(docs, labels)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors = shared.value.astype(np.float32)
         for batch in batches:
             if batch.num_rows:
                 pooled = np.stack([text_vector(t.as_py() or "", vectors) for t in batch.column("text")])
