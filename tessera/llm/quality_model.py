@@ -6,13 +6,14 @@ itself, without case and outer punctuation, and its shape, with the letters of s
 repeats the one before it.  A text is the mean of its words' vectors beside the mean of its shapes' vectors; a word that the
 corpus does not hold is known by its shape alone.  Terms are hashed into a table of fixed size, where rare words may share a row.
 
-The network has one hidden layer and is trained on the driver from a bounded sample of labelled texts
-(``TRAINING_TEXTS`` vectors).  A temperature, fitted on texts kept out of training, makes its scores
+The network has one hidden layer and is trained in one task from a bounded sample of labelled texts
+(``TRAINING_TEXTS`` vectors); only its weights reach the driver.  A temperature, fitted on texts kept out of training, makes its scores
 honest probabilities.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import product
@@ -217,12 +218,26 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> tuple[Broadcast[n
     usable = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int").alias("label")).where(
         "doc_id is not null and label in (0, 1)").where(~is_held_out(F.col("doc_id")))
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(TRAINING_TEXTS)
-    known = _vectors_of(texts.join(F.broadcast(sample), "doc_id"), vectors).collect()
-    inputs = np.concatenate([np.frombuffer(r["vectors"], "<f4") for r in known] or [np.zeros(2 * SIZE, dtype=np.float32)]).reshape(-1, 2 * SIZE)
-    truth = np.concatenate([np.frombuffer(r["labels"], "<i4") for r in known] or [np.zeros(0, dtype=np.int32)]).astype(np.float64)
+    known = _vectors_of(texts.join(F.broadcast(sample), "doc_id"), vectors)
+    trained = known.repartition(1).mapInArrow(_train_network, "network binary").collect()
+    return vectors, pickle.loads(trained[0]["network"]) if trained else _network([], [])
+
+
+def _network(inputs: list[bytes], labels: list[bytes]) -> QualityNetwork:
+    """A network from packed text vectors and their labels."""
+    x = np.frombuffer(b"".join(inputs), "<f4").reshape(-1, 2 * SIZE)
+    truth = np.frombuffer(b"".join(labels), "<i4").astype(np.float64)
+    if not len(truth):
+        return QualityNetwork(np.zeros((1, 2 * SIZE), dtype=np.float32), truth)
     # Spark returns the rows in any order; sorting them makes training repeatable.
-    order = np.lexsort([*inputs[:len(truth)].T[:8], truth])
-    return vectors, QualityNetwork(inputs[order] if len(order) else inputs, truth[order])
+    order = np.lexsort([*x.T[:8], truth])
+    return QualityNetwork(x[order], truth[order])
+
+
+def _train_network(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    packed = [row for batch in batches for row in batch.to_pylist()]
+    network = _network([r["vectors"] for r in packed], [r["labels"] for r in packed])
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(network)], pa.binary())], ["network"])
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, keep_from: float = 0.3) -> DataFrame:
