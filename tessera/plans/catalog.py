@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import catalog as C
-from tessera.operators import crawl, record_history
+from tessera.operators import crawl, item_rules, metric_space, neighbours, record_history
 from tessera.operators import payloads as P
 from tessera.operators.rollups import entity_rollup
 from tessera.session import shared_dir
@@ -215,3 +215,18 @@ def metric_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every state of each catalog record with the period it was valid."""
     return record_history.catalog_history(catalog_fetches(spark, tables_dir))
+
+
+def undominated_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The candidates for the best entity, whatever weight each metric gets."""
+    return metric_space.undominated_entities(_parsed(spark, tables_dir))
+
+
+def similar_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each entity the five others with the most similar metrics."""
+    return neighbours.similar_entities(_parsed(spark, tables_dir))
+
+
+def trait_category_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which categories and traits occur together in entities, as rules."""
+    return item_rules.association_rules(item_rules.entity_items(_parsed(spark, tables_dir)))

@@ -293,3 +293,25 @@ METRIC_OUTLIERS_SQL = PARSED_CTE + """, ev AS (
 SELECT ev.entity_id, ev.metric, ev.value, st.mean_value, st.stddev, (ev.value - st.mean_value) / st.stddev AS z_score
 FROM ev JOIN st ON ev.metric IS NOT DISTINCT FROM st.metric
 WHERE st.stddev > 0 AND abs((ev.value - st.mean_value) / st.stddev) > 3"""
+
+_METRIC_NAMES = ("vigor", "power", "guard", "focus", "resolve", "agility")
+
+_POINTS_CTE = PARSED_CTE + f""", points AS (
+  SELECT e.entity_id, e.name, {", ".join(f"COALESCE(MAX(m.value) FILTER (WHERE m.metric = '{m}'), 0) AS {m}" for m in _METRIC_NAMES)}
+  FROM names e LEFT JOIN metric_table m ON m.entity_id = e.entity_id GROUP BY e.entity_id, e.name
+)"""
+
+UNDOMINATED_ENTITIES_SQL = _POINTS_CTE + f"""
+SELECT * FROM points p WHERE NOT EXISTS (
+  SELECT 1 FROM points o WHERE {" AND ".join(f"o.{m} >= p.{m}" for m in _METRIC_NAMES)}
+    AND ({" OR ".join(f"o.{m} > p.{m}" for m in _METRIC_NAMES)}))"""
+
+SIMILAR_ENTITIES_SQL = PARSED_CTE + f""", points AS (
+  SELECT entity_id, {", ".join(f"MAX(value) FILTER (WHERE metric = '{m}') AS {m}" for m in _METRIC_NAMES)}
+  FROM metric_table WHERE entity_id IS NOT NULL GROUP BY entity_id
+), whole AS (SELECT * FROM points WHERE {" AND ".join(f"{m} IS NOT NULL" for m in _METRIC_NAMES)}),
+pairs AS (
+  SELECT a.entity_id, b.entity_id AS similar_id, sqrt({" + ".join(f"(a.{m} - b.{m}) ** 2" for m in _METRIC_NAMES)}) AS distance
+  FROM whole a JOIN whole b ON a.entity_id <> b.entity_id)
+SELECT entity_id, CAST(row_number() OVER (PARTITION BY entity_id ORDER BY distance, similar_id) AS INTEGER) AS rank, similar_id, distance
+FROM pairs QUALIFY rank <= 5"""

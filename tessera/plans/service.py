@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tessera.functions.spans import pattern_spans
 from tessera.operators import history as H
 from tessera.operators import lifecycle as L
-from tessera.operators import mentions
+from tessera.operators import label_drift, mentions, reuse
 from tessera.operators import requests as R
+from tessera.session import new_work_dir
 from tessera.sources.tables import model_lifecycle, ner_requests, prediction_dump, prediction_history
 
 
@@ -144,3 +145,18 @@ def mention_network(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored texts with all names of recorded people masked."""
     return mentions.redact_history(prediction_history(spark, tables_dir))
+
+
+def label_drift_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a model found a label at a steady rate."""
+    return label_drift.label_drift_periods(prediction_history(spark, tables_dir))
+
+
+def extraction_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted requests whose text the same model version has already analysed, and those that are new."""
+    return reuse.extraction_reuse(_assessed(spark, tables_dir), prediction_history(spark, tables_dir), model_lifecycle(spark, tables_dir))
+
+
+def reference_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans that most predictions of a text agree on, written as a table."""
+    return reuse.write_reference_spans(prediction_history(spark, tables_dir), new_work_dir(spark, "reference-spans"))

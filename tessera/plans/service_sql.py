@@ -202,3 +202,21 @@ f AS (
       OR TRY_CAST(timestamp AS TIMESTAMPTZ) IS NULL THEN 'timestamp'
   END AS "column" FROM j)
 SELECT "column", COUNT(*) AS records FROM f WHERE "column" IS NOT NULL GROUP BY 1"""
+
+EXTRACTION_REUSE_SQL = REQUESTS_CTE + """, w AS (
+  SELECT request_id, first_value(request_id) OVER (PARTITION BY stripped, model, model_version ORDER BY ts, request_id) AS first_id,
+         (SELECT MIN(h.seq) FROM prediction_history h WHERE h.input_text = v.stripped AND h.model = v.model
+          AND CAST((SELECT COUNT(*) FROM e WHERE e.model = h.model AND e.action = 'load' AND e.ts <= h.ts) AS VARCHAR) = v.model_version) AS seq
+  FROM v WHERE outcome = 'ok')
+SELECT request_id, CASE WHEN seq IS NOT NULL THEN 'history' WHEN first_id = request_id THEN 'new' ELSE 'request' END AS source,
+       CASE WHEN seq IS NOT NULL THEN seq WHEN first_id <> request_id THEN first_id END AS source_id
+FROM w"""
+
+REFERENCE_SPANS_SQL = """
+WITH p AS (SELECT input_text, COUNT(*) AS predictions FROM prediction_history GROUP BY input_text HAVING COUNT(*) > 1),
+s AS (SELECT DISTINCT seq, input_text, s.label AS label, s.text AS text, s.start AS start, s."end" AS "end"
+      FROM (SELECT seq, input_text, unnest(output) AS s FROM prediction_history)
+      WHERE s.label IS NOT NULL AND s.text IS NOT NULL AND s.start IS NOT NULL AND s."end" IS NOT NULL)
+SELECT s.input_text, s.label, s.text, s.start, s."end", COUNT(*) AS votes, p.predictions
+FROM s JOIN p USING (input_text) GROUP BY s.input_text, s.label, s.text, s.start, s."end", p.predictions
+HAVING 2 * COUNT(*) > p.predictions"""
