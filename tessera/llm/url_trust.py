@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import stored
 
-ROUNDS = 8
 DAMPING = 0.85
+#: Ranks are final once a round adds no more than this to their sum, which the seeds' ranks bring to 1 at most.
+TOLERANCE = 1e-6
 _LINK = r"""(?i)href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>][^?#"'\s>]*)"""
 
 
@@ -81,16 +82,21 @@ def site_links(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("double").alias("weight")))
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Personalised PageRank: ``site`` and ``rank`` after ``rounds`` steps from ``seeds`` (``site``, ``seed``)."""
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Personalised PageRank: ``site`` and ``rank`` of all that links reach from ``seeds`` (``site``, ``seed``).
+
+    Ranks start at what the seeds give in every round and only grow, so the growth of their sum tells how far they are from final.
+    """
     total = F.sum("weight").alias("total")
     shares = links.join(links.groupBy("source").agg(total), "source").select(
         F.col("source").alias("site"), "target", (F.col("weight") / F.col("total")).alias("share"))
-    ranks = seeds.select("site", F.col("seed").alias("rank"))
-    for _ in range(rounds):
+    back = seeds.select("site", ((1 - DAMPING) * F.col("seed")).alias("rank"))
+    ranks, known, grown = back, back.agg(F.sum("rank")).first()[0] or 0.0, 1.0
+    while grown > tolerance:
         moved = ranks.join(shares, "site").select(F.col("target").alias("site"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
-        back = seeds.select("site", ((1 - DAMPING) * F.col("seed")).alias("rank"))
         ranks = stored(moved.union(back).groupBy("site").agg(F.sum("rank").alias("rank")), "ranks")
+        total_rank = ranks.agg(F.sum("rank")).first()[0] or 0.0
+        known, grown = total_rank, total_rank - known
     return ranks
 
 
