@@ -85,7 +85,7 @@ def shingle_set(text: str, words: int) -> np.ndarray:
 
 def sketches(sets: list[np.ndarray], bins: int) -> np.ndarray:
     """One row of ``bins`` coordinates for each non-empty set."""
-    counts = np.array([len(s) for s in sets])
+    counts = np.array([len(s) for s in sets], dtype=np.int64)
     owner = np.repeat(np.arange(len(sets)), counts)
     shingles = np.concatenate(sets) if sets else np.empty(0, dtype=np.uint64)
     table = np.full((len(sets), bins), np.iinfo(np.uint64).max, dtype=np.uint64)
@@ -333,9 +333,15 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row for each component of near duplicates: that with the smallest ``doc_id``; nothing else changes."""
-    ids = docs.where("doc_id is not null").select("doc_id")
-    if not ids.groupBy("doc_id").count().where("count > 1").isEmpty():
-        docs = docs.dropDuplicates(["doc_id", "text"])
-    copies = near_duplicate_components(docs, words, percent).where("doc_id is not null and not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row for each component of near duplicates: that with the smallest ``doc_id``; nothing else changes.
+
+    Where ids are missing or repeated, rows are told apart by their place in ``doc_id`` and text order, rows
+    without an id last, so that a text is never judged by another one that has the same id.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        copies = near_duplicate_components(docs, words, percent).where("not kept").select("doc_id")
+        return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    ordered = docs.select(F.struct("*").alias("row")).orderBy(F.col("row.doc_id").asc_nulls_last(), "row.text")
+    numbered = stored(ordered.select("row", F.monotonically_increasing_id().alias("doc_id")), "numbered")
+    copies = near_duplicate_components(numbered.select("doc_id", "row.text"), words, percent).where("not kept").select("doc_id")
+    return numbered.join(copies, "doc_id", "left_anti").select("row.*")
