@@ -25,13 +25,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tessera.llm.common import stored
+from tessera.llm.common import release_shuffles, stored
 
 WINDOW = 50
 GRAM = 8
@@ -338,17 +339,21 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                                              ["doc_id", "version", "starts", "stops", "range", "packed"])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [Stretches.unpack(p.as_py()) for batch in batches for p in batch.column("packed")]
+        parts = []
+        for batch in batches:
+            windows = batch.column("packed").is_valid()
+            yield batch.filter(pc.invert(windows))
+            parts += [Stretches.unpack(p.as_py()) for p in batch.column("packed").filter(windows)]
         if parts:
             yield _removed_rows([split_repeated(Stretches.join(parts))[0]])
 
     sent = texts.mapInArrow(send, "range int, single boolean, packed binary")
-    first = stored(sent.repartitionById(ranges, "range").mapInArrow(compare, _REMOVED), "passages")
-    spans = first.where("packed is null")
+    spans = sent.repartitionById(ranges, "range").mapInArrow(compare, _REMOVED)
     if len(frequent):
-        left = first.where("packed is not null").select("range", "packed")
-        spans = spans.unionByName(left.repartitionById(ranges, "range").mapInArrow(finish, _REMOVED))
-    return spans.select("doc_id", "version", "starts", "stops")
+        # What is found already travels along, so that nothing has to be written or compared twice.
+        place = F.coalesce("range", F.pmod(F.xxhash64("doc_id"), F.lit(ranges)).cast("int"))
+        spans = spans.withColumn("range", place).repartitionById(ranges, "range").mapInArrow(finish, _REMOVED)
+    return stored(spans.select("doc_id", "version", "starts", "stops"), "passages")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -384,6 +389,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                                              ["row", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     spans = repeated_passages(texts.select("doc_id", "version", "text"))
+    release_shuffles(docs.sparkSession)
     # One entry per document, as long as the document at most.
     spans = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("starts", "stops")).alias("spans"))
     joined = texts.join(spans, ["doc_id", "version"], "left").select(
