@@ -24,6 +24,9 @@ class SharedFile:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
+
     def any_child(self, prefix: str) -> bool:
         """Whether the folder holds anything whose name starts with ``prefix``."""
         return bool(self._fs.globStatus(self._hadoop.fs.Path(self._path, prefix + "*")))

@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.sources.files import SharedFile
+
 REQUEST_SCHEMA = "request_id bigint, ts timestamp, received_at timestamp, model string, text string"
 
 
 def file_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a folder of Parquet files, or one ``.parquet`` file (its folder, filtered by name)."""
+    """Stream a folder of Parquet files, whatever its name, or one ``.parquet`` file (its folder, filtered by name)."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.rstrip("/").endswith(".parquet"):
+    if path.rstrip("/").endswith(".parquet") and not SharedFile(spark, path).is_folder():
         folder, name = path.rstrip("/").rsplit("/", 1)
         reader, path = reader.option("pathGlobFilter", name), folder
     return reader.parquet(path)
