@@ -7,8 +7,10 @@ import uuid
 
 import pytest
 
+from tessera.plans.service import validate_requests
 from tessera.sources.tables import read_table
 from tessera.streaming.lifecycle_impact import lifecycle_impact_stream
+from tessera.streaming.predict_stream import predict_stream
 
 
 @pytest.fixture(scope="module")
@@ -23,3 +25,9 @@ def folders(spark, sf001, scratch):
 def test_lifecycle_impact_of_folders(spark, sf001, folders):
     want = {tuple(r) for r in lifecycle_impact_stream(spark, sf001).collect()}
     assert {tuple(r) for r in lifecycle_impact_stream(spark, folders).collect()} == want
+
+
+def test_predictions_of_folders(spark, folders):
+    results = predict_stream(spark, folders)
+    want = {(r["request_id"], r["outcome"]) for r in validate_requests(spark, folders).collect()}
+    assert {(r["request_id"], r["outcome"]) for r in results.collect()} == want and results.count() == len(want)
