@@ -11,6 +11,7 @@ from tessera.plans.service import validate_requests
 from tessera.sources.tables import read_table
 from tessera.streaming.lifecycle_impact import lifecycle_impact_stream
 from tessera.streaming.predict_stream import predict_stream
+from tessera.streaming.request_rate import request_rate_stream
 
 
 @pytest.fixture(scope="module")
@@ -31,3 +32,8 @@ def test_predictions_of_folders(spark, folders):
     results = predict_stream(spark, folders)
     want = {(r["request_id"], r["outcome"]) for r in validate_requests(spark, folders).collect()}
     assert {(r["request_id"], r["outcome"]) for r in results.collect()} == want and results.count() == len(want)
+
+
+def test_request_rate_of_folders(spark, sf001, folders):
+    want = {tuple(r) for r in request_rate_stream(spark, sf001).collect()}
+    assert want and {tuple(r) for r in request_rate_stream(spark, folders).collect()} == want
