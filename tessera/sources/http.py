@@ -1,6 +1,6 @@
 """Parallel HTTP fetching of a paginated catalog, as DataFrame operators.
 
-Requests run inside ``mapInPandas`` tasks: the number of partitions is the number of
+Requests run inside ``mapInArrow`` tasks: the number of partitions is the number of
 concurrent connections, so it also caps the request rate.  A *transport* does one GET; it is a
 picklable callable ``transport(url, timeout, attempt, context) -> (status, body, error)`` where
 ``status`` is NULL for a timeout or reset, and ``context`` is the value of an optional column of
@@ -18,8 +18,9 @@ import json
 import sys
 import time
 import urllib.parse
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ from tessera.session import shared_dir
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FETCH_SCHEMA = "url string, status int, payload string, attempts int, waited_seconds double, error string"
+_FETCHED = pa.schema([("url", pa.string()), ("status", pa.int32()), ("payload", pa.string()), ("attempts", pa.int32()),
+                      ("waited_seconds", pa.float64()), ("error", pa.string())])
+#: Responses that a task holds at once before it hands them on.
+HELD_RESPONSES = 100
 LISTING_SCHEMA = "struct<count:bigint, next:string, results:array<struct<url:string>>>"
 
 
@@ -113,39 +118,38 @@ def get_with_retry(transport, url: str, context=None, attempts: int = 3, backoff
 
 def fetch_with_retry(urls: DataFrame, transport, url_col: str = "url", context_col: str | None = None,
                      attempts: int = 3, backoff: float = 2.0, timeout: float = 10.0,
-                     sleep: Callable[[float], None] = time.sleep, partitions: int | None = None) -> DataFrame:
-    """Fetch every URL with retries; one row per URL with the outcome, failures included."""
+                     sleep: Callable[[float], None] = time.sleep, partitions: int | None = None,
+                     keep: Callable[[int | None, str | None], bool] | None = None) -> DataFrame:
+    """Fetch every URL with retries; one row per URL with the outcome, failures included.
+
+    ``keep(status, payload)`` may choose the responses to return.
+    """
     cols = [F.col(url_col).alias("url")] + ([F.col(context_col).alias("context")] if context_col else [])
     df = urls.select(*cols)
     if partitions:
         df = df.repartition(partitions)
 
-    def run(batches):
-        import pandas as pd
-        for pdf in batches:
-            contexts = pdf["context"].tolist() if "context" in pdf else [None] * len(pdf)
-            out = [get_with_retry(transport, u, c, attempts, backoff, timeout, sleep)
-                   for u, c in zip(pdf["url"].tolist(), contexts)]
-            yield pd.DataFrame({"url": pdf["url"],
-                                "status": pd.array([o[0] for o in out], dtype="Int32"),
-                                "payload": [o[1] for o in out],
-                                "attempts": pd.array([o[2] for o in out], dtype="Int32"),
-                                "waited_seconds": [float(o[3]) for o in out],
-                                "error": [o[4] for o in out]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, HELD_RESPONSES):
+                found = []
+                for row in batch.slice(at, HELD_RESPONSES).to_pylist():
+                    status, payload, made, waited, error = get_with_retry(transport, row["url"], row.get("context"), attempts, backoff, timeout, sleep)
+                    if keep is None or keep(status, payload):
+                        found.append({"url": row["url"], "status": status, "payload": payload, "attempts": made, "waited_seconds": float(waited), "error": error})
+                yield pa.RecordBatch.from_pylist(found, _FETCHED)
 
-    return df.mapInPandas(run, FETCH_SCHEMA)
+    return df.mapInArrow(run, FETCH_SCHEMA)
 
 
 def fetch_payloads(urls: DataFrame, transport, **options) -> DataFrame:
     """Status-200 JSON bodies as ``(url, payload)``, materialised once so that no request repeats."""
     shared_dir(urls.sparkSession)
 
-    def only_json(batches):
-        for pdf in batches:
-            yield pdf[[p is not None and is_json(p) for p in pdf["payload"]]]
+    def is_record(status: int | None, payload: str | None) -> bool:
+        return status == 200 and payload is not None and is_json(payload)
 
-    fetched = fetch_with_retry(urls, transport, **options).where(F.col("status") == 200).select("url", "payload")
-    return fetched.mapInPandas(only_json, "url string, payload string").checkpoint(eager=True)
+    return fetch_with_retry(urls, transport, keep=is_record, **options).select("url", "payload").checkpoint(eager=True)
 
 
 def page_urls(spark: SparkSession, base_url: str, total: int, page_size: int = 100) -> DataFrame:

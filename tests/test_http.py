@@ -112,3 +112,9 @@ def test_connections_are_reused_and_redirects_followed():
 
 def test_only_whole_json_counts():
     assert [is_json(t) for t in ('{"a": 1}', " [1] ", '{"a": 1} x', "{'a': 1}", "<html>", "", '{"a": NaN}')] == [True] * 2 + [False] * 5
+
+
+def test_only_wanted_responses_are_returned(spark):
+    urls = spark.createDataFrame([(f"{BASE}/{i}/",) for i in (1, 2, 97, 300)], "url string")
+    kept = fetch_with_retry(urls, FlakyServer(), sleep=_no_wait, keep=lambda status, payload: status != 200 or '"id": 2' in payload)
+    assert {(r.url.split("/")[-2], r.status) for r in kept.collect()} == {("2", 200), ("97", 503), ("300", 404)}
