@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
 import sys
+import uuid
 from types import SimpleNamespace
 
 import pytest
@@ -118,3 +120,16 @@ def test_only_wanted_responses_are_returned(spark):
     urls = spark.createDataFrame([(f"{BASE}/{i}/",) for i in (1, 2, 97, 300)], "url string")
     kept = fetch_with_retry(urls, FlakyServer(), sleep=_no_wait, keep=lambda status, payload: status != 200 or '"id": 2' in payload)
     assert {(r.url.split("/")[-2], r.status) for r in kept.collect()} == {("2", 200), ("97", 503), ("300", 404)}
+
+
+def test_responses_are_handed_on_while_others_are_fetched(spark, scratch):
+    log = os.path.join(scratch, f"requests-{uuid.uuid4().hex[:8]}")
+
+    def large_body(url, timeout, attempt, context=None):
+        with open(log, "a", encoding="utf-8") as out:
+            out.write("x")
+        return 200, "made up " * 5_000, None
+
+    urls = spark.range(0, 3_000, 1, 1).select(F.col("id").cast("string").alias("url"))
+    assert len(fetch_with_retry(urls, large_body).take(1)) == 1
+    assert os.path.getsize(log) < 1_500
