@@ -5,10 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.shared_substrings import _splitters, remove_repeated_passages
+from tessera.llm.shared_substrings import Stretches, _dealt, _splitters, remove_repeated_passages, stretches_of
 
 
 @pytest.fixture
@@ -35,3 +36,13 @@ def test_passage_in_most_documents_equals_brute_force(spark, many_partitions):
     assert len(_splitters(docs.withColumn("version", F.lit(0).cast("long")))[1]) >= 1  # a leading string too frequent for one range
     found = remove_repeated_passages(docs).select("row.doc_id", "n_removed", "kept_sha256").collect()
     assert {r[0]: (r[1], r[2]) for r in found} == expected
+
+
+def test_only_chosen_stretches_are_dealt():
+    text = np.frombuffer(bytes(range(256)), np.uint8)
+    own = Stretches.join(list(stretches_of(text, np.array([0, 256]), np.array([1]), np.array([0]))))
+    target, chosen = np.arange(len(own.doc)) % 2, np.arange(len(own.doc)) > 1
+    used, packed = _dealt(own, target, chosen)
+    found = np.concatenate([Stretches.unpack(p).start for p in packed])
+    assert used == sorted(set(target[chosen].tolist())) and sorted(found) == sorted(own.start[chosen])
+    assert _dealt(own, target, np.zeros(len(own.doc), dtype=bool)) == ([], [])
