@@ -6,9 +6,10 @@ import os
 import random
 import uuid
 
+import numpy as np
 import pytest
 
-from tessera.operators.span_model import SpanModel, add_spans, load_span_models, save_span_models, train_span_models
+from tessera.operators.span_model import SIZE, SpanModel, add_spans, cut, cut_all, load_span_models, save_span_models, train_span_models
 from tessera.plans import extractors
 from tessera.sources.tables import prediction_history
 
@@ -54,6 +55,18 @@ def test_spans_end_where_the_model_used_to_stop():
     assert [s["text"] for s in model.spans("a b c d")] == ["a", "b"]
 
 
+def test_texts_read_side_by_side_get_the_same_tags():
+    draw = np.random.default_rng(3)
+    model = SpanModel(["A", "B"], None, draw.normal(size=(SIZE, 5)).astype("f4"), draw.normal(size=(5, 5)).astype("f4"))
+    texts = [" ".join(draw.choice(["Ann", "went", "to", "Rome", "12.5", "."], n)) for n in (3, 0, 40, 1, 0, 40, 1_203, 7)]
+    for some in (texts, texts[1:2], texts[:1], []):
+        each = [cut(text) for text in some]
+        for alone, together in zip(each, cut_all(some), strict=True):
+            assert all((a == b).all() for a, b in zip(alone, together))
+        for (_, _, features), tags in zip(each, model.tags_of_all([f for _, _, f in each]), strict=True):
+            assert (tags == model.tags(features)).all()
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_evaluation_on_held_out_records(spark, folder, request):
     tables = request.getfixturevalue(folder)
