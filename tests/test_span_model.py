@@ -97,3 +97,14 @@ def test_texts_are_searched_for_parts_of_words(spark):
     wanted = spark.createDataFrame([("ana",), ("zz",)], "s string")
     assert sorted(r[0] for r in extractors.texts_that_hold(texts, "k", "t", wanted).collect()) == [1, 4]
     assert extractors.texts_that_hold(texts, "k", "t", wanted.where("false")).count() == 0
+
+
+def test_each_row_gets_the_spans_of_its_own_text(spark):
+    model = SpanModel(["X"])
+    model.weights[:, 1] = 1  # every word is a span
+    texts = [(i, ["x", "y", None][i % 3], "word " * (i * 7 % 11)) for i in range(60)] + [(60, "x", None)]
+    rows = add_spans(spark.createDataFrame(texts, "n long, model string, input_text string").coalesce(1), {"x": model, "y": model}).collect()
+    assert [(r["n"], r["input_text"]) for r in rows] == [(n, text) for n, _, text in texts]
+    for row in rows:
+        want = None if row["model"] is None or row["input_text"] is None else row["input_text"].split()
+        assert want == (None if row["spans"] is None else [s["text"] for s in row["spans"]])
