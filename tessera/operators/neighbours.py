@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,8 @@ CELL = 2_000
 LAYOUT_POINTS = 100_000
 #: Searches of one box that one task makes.
 SEARCHES = 20_000
-_NEAR = pa.list_(pa.struct([("squared", pa.float64()), ("id", pa.int64())]))
+#: Distances that are worked out together.
+TOGETHER = 200_000
 
 
 def boxes(points: np.ndarray, size: int) -> np.ndarray:
@@ -53,15 +55,33 @@ def squared_distances(points: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return total
 
 
-def nearest(queries: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> Iterator[list[dict]]:
-    """For each query the ``k`` nearest points, equal distances by smaller id."""
+def nearest(queries: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int, within: np.ndarray | None = None) -> pa.ListArray:
+    """For each query the ``k`` nearest points, equal distances by smaller id; ``within`` holds squared distances beyond which nothing counts."""
     order = np.argsort(ids)
-    points, ids = points[order], ids[order]
-    for query in queries:
-        squared = ((points - query) ** 2).sum(axis=1)
-        near = np.flatnonzero(squared <= np.partition(squared, k - 1)[k - 1]) if len(ids) > k else np.arange(len(ids))
-        best = near[np.argsort(squared[near], kind="stable")[:k]]
-        yield [{"squared": float(squared[i]), "id": int(ids[i])} for i in best]
+    axes, ids = np.ascontiguousarray(points[order].T), ids[order]
+    found = [(np.zeros(0, dtype=np.int64), np.zeros(0), np.zeros(0, dtype=np.int64))]
+    step = max(1, TOGETHER // max(1, len(ids)))
+    for at in range(0, len(queries), step):
+        own = queries[at:at + step]
+        squared = np.zeros((len(own), len(ids)))
+        for axis, values in enumerate(axes):
+            apart = own[:, axis, None] - values
+            apart *= apart
+            squared += apart
+        if within is not None:
+            limit = within[at:at + step, None]
+        else:
+            limit = np.partition(squared, k - 1, axis=1)[:, k - 1:k] if len(ids) > k else np.inf
+        row, point = np.nonzero(squared <= limit)
+        near = squared[row, point]
+        # Points are in the order of their ids, and this keeps it where distances are equal.
+        order = np.lexsort((near, row))
+        row, point, near = row[order], point[order], near[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        found.append((row[best] + at, near[best], ids[point[best]]))
+    row, near, neighbour = (np.concatenate(x) for x in zip(*found))
+    bounds = np.searchsorted(row, np.arange(len(queries) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays([pa.array(near), pa.array(neighbour, pa.int64())], ["squared", "id"]))
 
 
 def nearest_neighbours(points: DataFrame, k: int, cell: int = CELL) -> DataFrame:
@@ -96,23 +116,22 @@ def nearest_neighbours(points: DataFrame, k: int, cell: int = CELL) -> DataFrame
         all_points = matrix(rows)
         _, first = np.unique(all_points, axis=0, return_index=True)
         found = nearest(all_points[first], all_points, rows.column("id").to_numpy(), k + 1)
-        return rows.take(pa.array(first)).select(axes).append_column("near", pa.array(list(found), _NEAR))
+        return rows.take(pa.array(first)).select(axes).append_column("near", found)
 
     def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                limit = np.array([near[-1]["squared"] if len(near) > k else np.inf for near in part.column("near").to_pylist()])
+                count, near = part.column("near").value_lengths().to_numpy(), part.column("near").flatten().field("squared").to_numpy()
+                limit = np.where(count > k, near[np.cumsum(count) - 1], np.inf)
                 away = squared_distances(matrix(part), shared.value)
                 row, other = np.nonzero((away > 0) & (away <= limit[:, None]))
                 yield (part.select(axes).take(pa.array(row)).append_column("within", pa.array(limit[row]))
                        .append_column("cell", pa.array(other, pa.int32())))
 
     def search_other(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        found = [[n for n in near if n["squared"] <= within] for near, within in zip(
-            nearest(matrix(queries), matrix(rows), rows.column("id").to_numpy(), k + 1) if rows.num_rows else [[]] * queries.num_rows,
-            queries.column("within").to_pylist())]
-        return queries.select(axes).append_column("near", pa.array(found, _NEAR)).filter(pa.array([bool(f) for f in found], pa.bool_()))
+        found = nearest(matrix(queries), matrix(rows), rows.column("id").to_numpy(), k + 1, queries.column("within").to_numpy())
+        return queries.select(axes).append_column("near", found).filter(pc.greater(found.value_lengths(), 0))
 
     near_type = f"{point_type}, near array<struct<squared:double,id:bigint>>"
     placed = few.mapInArrow(place, f"id long, {point_type}, cell int")

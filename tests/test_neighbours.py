@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tessera.operators.neighbours import boxes, nearest_neighbours, squared_distances
+from tessera.operators.neighbours import boxes, nearest, nearest_neighbours, squared_distances
 
 
 def test_every_point_lies_in_one_box():
@@ -30,6 +30,17 @@ def test_neighbours_equal_brute_force(spark, cell):
     assert len(rows) == len(want) and set(rows) == want
 
 
+def test_searches_of_one_box_together():
+    draw = np.random.default_rng(6)
+    queries, points = draw.integers(0, 9, (300, 3)).astype(float), draw.integers(0, 9, (1_500, 3)).astype(float)
+    ids, within = draw.permutation(1_500), draw.integers(0, 4, 300).astype(float)
+    for limit in (None, within):
+        found = nearest(queries, points, ids, 4, limit).to_pylist()
+        for n, query in enumerate(queries):
+            near = sorted(zip(((points - query) ** 2).sum(axis=1).tolist(), ids.tolist()))[:4]
+            assert [(f["squared"], f["id"]) for f in found[n]] == [pair for pair in near if limit is None or pair[0] <= limit[n]]
+
+
 def test_neighbours_of_few_rows(spark):
     df = spark.createDataFrame([(7, 1), (3, 1), (5, 4)], "id long, a int")
     assert {tuple(r) for r in nearest_neighbours(df, 5).collect()} == {(7, 1, 3, 0.0), (7, 2, 5, 3.0), (3, 1, 7, 0.0), (3, 2, 5, 3.0), (5, 1, 3, 3.0), (5, 2, 7, 3.0)}
