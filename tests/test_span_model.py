@@ -67,6 +67,28 @@ def test_texts_read_side_by_side_get_the_same_tags():
             assert (tags == model.tags(features)).all()
 
 
+def test_names_far_into_a_long_text_are_found():
+    model = SpanModel(["X"])
+    model.weights.setflags(write=True)
+    common, name = (cut(word)[2][0, 0] for word in ("word", "Rome"))
+    model.weights[common] = 50_000, 0, 0
+    model.weights[name] = 0, 0.5, 0  # less than what can be told apart in the sum over all words
+    text = "word " * 2_000 + "Rome" + " word" * 200
+    assert [(s["text"], s["start"]) for s in model.spans(text)] == [("Rome", 10_000)]
+
+
+def test_models_learn_in_tasks_of_their_own(spark):
+    history, group = made_up_history(spark).coalesce(1).localCheckpoint(), uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "learning")
+    try:
+        assert set(train_span_models(history, epochs=1)) == {"places", "people", "none"}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    assert 3 in {stage.numTasks for stage in stages if stage}
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_evaluation_on_held_out_records(spark, folder, request):
     tables = request.getfixturevalue(folder)
