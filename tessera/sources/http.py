@@ -1,7 +1,8 @@
 """Parallel HTTP fetching of a paginated catalog, as DataFrame operators.
 
-Requests run inside ``mapInArrow`` tasks: the number of partitions is the number of
-concurrent connections, so it also caps the request rate.  A *transport* does one GET; it is a
+Requests run inside the tasks of a Python function: the number of partitions is the number of
+concurrent connections, so it also caps the request rate.  Spark passes it about a hundred rows at a time, so
+that a task holds few responses however many it fetches.  A *transport* does one GET; it is a
 picklable callable ``transport(url, timeout, attempt, context) -> (status, body, error)`` where
 ``status`` is NULL for a timeout or reset, and ``context`` is the value of an optional column of
 the input (for example a recorded response to replay).  The retry policy waits
@@ -18,9 +19,8 @@ import json
 import sys
 import time
 import urllib.parse
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +31,7 @@ from tessera.session import shared_dir
 # need not have the package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FETCH_SCHEMA = "url string, status int, payload string, attempts int, waited_seconds double, error string"
-_FETCHED = pa.schema([("url", pa.string()), ("status", pa.int32()), ("payload", pa.string()), ("attempts", pa.int32()),
-                      ("waited_seconds", pa.float64()), ("error", pa.string())])
-#: Responses that a task holds at once before it hands them on.
-HELD_RESPONSES = 100
+RESPONSE_SCHEMA = "status int, payload string, attempts int, waited_seconds double, error string"
 LISTING_SCHEMA = "struct<count:bigint, next:string, results:array<struct<url:string>>>"
 
 
@@ -129,17 +125,16 @@ def fetch_with_retry(urls: DataFrame, transport, url_col: str = "url", context_c
     if partitions:
         df = df.repartition(partitions)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, HELD_RESPONSES):
-                found = []
-                for row in batch.slice(at, HELD_RESPONSES).to_pylist():
-                    status, payload, made, waited, error = get_with_retry(transport, row["url"], row.get("context"), attempts, backoff, timeout, sleep)
-                    if keep is None or keep(status, payload):
-                        found.append({"url": row["url"], "status": status, "payload": payload, "attempts": made, "waited_seconds": float(waited), "error": error})
-                yield pa.RecordBatch.from_pylist(found, _FETCHED)
-
-    return df.mapInArrow(run, FETCH_SCHEMA)
+    def fetch(url: str | None, context=None):
+        status, payload, made, waited, error = get_with_retry(transport, url, context, attempts, backoff, timeout, sleep)
+        if keep is None or keep(status, payload):
+            return status, payload, made, float(waited), error
+        return None
+
+    # Arrow would pass up to 10,000 rows at once; as it is not deterministic, Spark calls it once for each row.
+    response = F.udf(fetch, RESPONSE_SCHEMA, useArrow=False).asNondeterministic()
+    fetched = df.select("url", response(*df.columns).alias("response"))
+    return fetched.where("response is not null").select("url", "response.*")
 
 
 def fetch_payloads(urls: DataFrame, transport, **options) -> DataFrame:

@@ -133,3 +133,15 @@ def test_responses_are_handed_on_while_others_are_fetched(spark, scratch):
     urls = spark.range(0, 3_000, 1, 1).select(F.col("id").cast("string").alias("url"))
     assert len(fetch_with_retry(urls, large_body).take(1)) == 1
     assert os.path.getsize(log) < 1_500
+
+
+def test_a_task_holds_few_of_the_bodies_it_is_given(spark):
+    def memory(url, timeout, attempt, context=None):
+        with open("/proc/self/statm", encoding="ascii") as sizes:
+            return 200, str(int(sizes.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") // 1_000_000), None
+
+    # Made-up bodies: 10,000 empty ones, then 60 MB.
+    urls = spark.range(0, 13_000, 1, 1).select(
+        F.col("id").cast("string").alias("url"), F.when(F.col("id") >= 10_000, F.repeat(F.lit("made up "), 2_500)).otherwise("").alias("body"))
+    used = [int(r.payload) for r in fetch_with_retry(urls, memory, context_col="body").collect()]
+    assert len(used) == 13_000 and max(used) - used[0] < 30
